@@ -35,6 +35,8 @@ HISTOGRAM_BUCKETS = 1024
 #: Band tables up to this many rows are broadcast and brought back through
 #: the driver; larger ones stay distributed and are joined by shuffle.
 SMALL_BANDS = 100000
+#: Most in-band count rows brought to the driver for the final pick.
+COLLECT_LIMIT = 200000
 
 _GROUP = "_grp"
 
@@ -78,6 +80,7 @@ def select_ranks(values: DataFrame, key: str, targets: Sequence[Target], by: Seq
     """
     groups = _groups(by)
     vals = _with_group(values.select(*by, F.col(key).cast("double").alias("_k")), by)
+    spark = values.sparkSession
 
     delta = 3.0 / accuracy
     fractions: list[float] = []
@@ -96,23 +99,19 @@ def select_ranks(values: DataFrame, key: str, targets: Sequence[Target], by: Seq
                  F.col("_sk")[2 * i].alias("a"), F.col("_sk")[2 * i + 1].alias("b"))
         for i, t in enumerate(targets)])).alias("_t")).select(*groups, "n", "_kmin", "_kmax", "_t.*")
     bands = bands.where((F.col("r") >= 0) & (F.col("r") < F.col("n")))
-    bands = bands.persist(StorageLevel.MEMORY_AND_DISK)
-    n_bands = bands.count()
-    small = n_bands <= SMALL_BANDS
-    bands = _materialize(bands, small)
 
-    def attach(df: DataFrame, b: DataFrame) -> DataFrame:
-        return df.join(F.broadcast(b) if small else b, groups)
+    # Scan 1: sketch bands. A bounded number of them comes to the driver.
+    head = bands.limit(SMALL_BANDS + 1).collect()
+    small = len(head) <= SMALL_BANDS
+    if small:
+        if not head:
+            out = spark.createDataFrame([], _output_schema(vals, groups))
+            return out.drop(_GROUP) if not by else out
+        bands = spark.createDataFrame(head, bands.schema)
+    else:
+        bands = bands.checkpoint(eager=True)
 
-    # Scan 2: per band, the count below it and each distinct value inside it.
-    slotted = attach(vals, bands.select(*groups, "t", "a", "b")).select(
-        *groups, "t",
-        F.when(F.col("_k") < F.col("a"), F.lit(-1))
-         .when(F.col("_k") > F.col("b"), F.lit(1)).otherwise(F.lit(0)).alias("_side"),
-        F.when((F.col("_k") >= F.col("a")) & (F.col("_k") <= F.col("b")), F.col("_k")).alias("_k"),
-    )
-    inband = slotted.groupBy(*groups, "t", "_side", "_k").agg(F.count(F.lit(1)).alias("c"))
-    inband = inband.persist(StorageLevel.MEMORY_AND_DISK)
+    inband = _band_counts(vals, bands, groups, small)
     summary = inband.groupBy(*groups, "t").agg(
         F.sum(F.when(F.col("_side") == -1, F.col("c")).otherwise(0)).alias("below"),
         F.sum(F.when(F.col("_side") == 0, F.col("c")).otherwise(0)).alias("inside"),
@@ -122,22 +121,103 @@ def select_ranks(values: DataFrame, key: str, targets: Sequence[Target], by: Seq
     checked = checked.withColumn(
         "ok", (F.col("below") <= F.col("r")) & (F.col("r") < F.col("below") + F.col("inside"))
         & (F.col("distinct_inside") <= band_limit))
-    checked = _materialize(checked, small)
-
-    good = checked.where("ok").select(*groups, "t", "r", "n", "below")
-    picked = _pick(inband.where(F.col("_side") == 0).select(*groups, "t", "_k", "c"), good, groups)
-    bad = checked.where(~F.col("ok"))
-    if bad.limit(1).count() > 0:
-        start = bad.select(*groups, "t", "r", "n", F.col("_kmin").alias("a"), F.col("_kmax").alias("b"),
-                           F.lit(0).cast("long").alias("below"))
-        picked = picked.unionByName(_narrow_and_pick(vals, start, groups, band_limit, small))
-    result = _materialize(picked, small)
-    inband.unpersist()
+
+    if small:
+        # Scan 2: the in-band distinct values come back under a checked limit
+        # and the pick runs on the driver; beyond the limit it stays distributed.
+        counts = inband.limit(COLLECT_LIMIT + 1).collect()
+        if len(counts) <= COLLECT_LIMIT:
+            result_rows, failed = _pick_local(head, counts, groups, band_limit)
+        else:
+            result_rows, failed = _pick_distributed(inband, checked, groups)
+        schema = _output_schema(vals, groups)
+        if failed:
+            start = spark.createDataFrame(
+                [tuple(s[g] for g in groups) + (s["t"], s["r"], s["n"], s["_kmin"], s["_kmax"], 0)
+                 for s in failed], _state_schema(vals, groups))
+            result_rows += [tuple(r) for r in
+                            _narrow_and_pick(vals, start, groups, band_limit, True).collect()]
+        result = spark.createDataFrame(result_rows, schema)
+    else:
+        inband = inband.persist(StorageLevel.MEMORY_AND_DISK)
+        checked = checked.checkpoint(eager=True)
+        good = checked.where("ok").select(*groups, "t", "r", "n", "below")
+        picked = _pick(inband.where(F.col("_side") == 0).select(*groups, "t", "_k", "c"), good, groups)
+        bad = checked.where(~F.col("ok"))
+        if bad.limit(1).count() > 0:
+            start = bad.select(*groups, "t", "r", "n", F.col("_kmin").alias("a"), F.col("_kmax").alias("b"),
+                               F.lit(0).cast("long").alias("below"))
+            picked = picked.unionByName(_narrow_and_pick(vals, start, groups, band_limit, False))
+        result = picked.checkpoint(eager=True)
+        inband.unpersist()
     if not by:
         result = result.drop(_GROUP)
     return result
 
 
+def _pick_local(bands: list, counts: list, groups: list[str], band_limit: int):
+    """Exact pick from collected band counts; returns (rows, bands the sketch missed)."""
+    below: dict[tuple, int] = {}
+    inside: dict[tuple, list] = {}
+    for c in counts:
+        k = tuple(c[g] for g in groups) + (c["t"],)
+        if c["_side"] == -1:
+            below[k] = below.get(k, 0) + c["c"]
+        elif c["_side"] == 0:
+            inside.setdefault(k, []).append((c["_k"], c["c"]))
+    rows, failed = [], []
+    for b in bands:
+        k = tuple(b[g] for g in groups) + (b["t"],)
+        base = below.get(k, 0)
+        vals = sorted(inside.get(k, []))
+        total = sum(c for _, c in vals)
+        r = b["r"]
+        if not (base <= r < base + total) or len(vals) > band_limit:
+            failed.append(b)
+            continue
+        cum = base
+        for v, c in vals:
+            if cum <= r < cum + c:
+                rows.append(k[:-1] + (b["t"], r, b["n"], v, cum))
+                break
+            cum += c
+    return rows, failed
+
+
+def _pick_distributed(inband: DataFrame, checked: DataFrame, groups: list[str]):
+    picked = _pick(inband.where(F.col("_side") == 0).select(*groups, "t", "_k", "c"),
+                   checked.where("ok").select(*groups, "t", "r", "n", "below"), groups)
+    rows = [tuple(r) for r in picked.collect()]
+    failed = checked.where(~F.col("ok")).collect()
+    return rows, failed
+
+
+def _band_counts(vals: DataFrame, bands: DataFrame, groups: list[str], small: bool) -> DataFrame:
+    """Per band: one row for the count below it, one per distinct value inside."""
+    b = bands.select(*groups, "t", "a", "b")
+    slotted = vals.join(F.broadcast(b) if small else b, groups).select(
+        *groups, "t",
+        F.when(F.col("_k") < F.col("a"), F.lit(-1))
+         .when(F.col("_k") > F.col("b"), F.lit(1)).otherwise(F.lit(0)).alias("_side"),
+        F.when((F.col("_k") >= F.col("a")) & (F.col("_k") <= F.col("b")), F.col("_k")).alias("_k"),
+    )
+    return slotted.groupBy(*groups, "t", "_side", "_k").agg(F.count(F.lit(1)).alias("c"))
+
+
+def _output_schema(vals: DataFrame, groups: list[str]) -> T.StructType:
+    return T.StructType([vals.schema[g] for g in groups] + [
+        T.StructField("t", T.IntegerType()), T.StructField("r", T.LongType()),
+        T.StructField("n", T.LongType()), T.StructField("value", T.DoubleType()),
+        T.StructField("below", T.LongType())])
+
+
+def _state_schema(vals: DataFrame, groups: list[str]) -> T.StructType:
+    return T.StructType([vals.schema[g] for g in groups] + [
+        T.StructField("t", T.IntegerType()), T.StructField("r", T.LongType()),
+        T.StructField("n", T.LongType()), T.StructField("a", T.DoubleType()),
+        T.StructField("b", T.DoubleType()), T.StructField("below", T.LongType())])
+
+
 def _pick(counts: DataFrame, targets: DataFrame, groups: list[str]) -> DataFrame:
     """From distinct values with counts, the one covering each target's rank."""
     w = Window.partitionBy(*groups, "t").orderBy("_k").rowsBetween(Window.unboundedPreceding, 0)
@@ -217,15 +297,41 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str] | str, probs: Sequence
     lo = tagged.where(~F.col("_hi")).select(*keys, "p", "n", F.col("value").alias("v_lo"))
     hi = tagged.where(F.col("_hi")).select(*keys, "p", F.col("value").alias("v_hi"))
     h = F.col("p") * (F.col("n") - 1)
-    out = lo.join(hi, keys + ["p"]).select(
+    return lo.join(hi, keys + ["p"]).select(
         *keys, "p", lerp(F.col("v_lo"), F.col("v_hi"), h - F.floor(h)).alias("value"))
+
+
+def _lerp_py(a: float, b: float, t: float) -> float:
+    diff = b - a
+    return b - diff * (1.0 - t) if t >= 0.5 else a + diff * t
+
+
+def quantile_dict(df: DataFrame, columns: Sequence[str] | str, probs: Sequence[float]) -> dict:
+    """Exact quantiles as ``{column: [value per p]}`` on the driver (None when empty)."""
+    cols = [columns] if isinstance(columns, str) else list(columns)
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("_v")) for c in cols
+    ])).alias("_s")).select("_s.*")
+    stacked = stacked.where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    rows = select_ranks(stacked, "_v", quantile_targets(probs), by=["column_name"]).collect()
+    got = {(r["column_name"], r["t"]): r for r in rows}
+    out = {}
+    for c in cols:
+        vals = []
+        for i, p in enumerate(probs):
+            lo, hi = got.get((c, 2 * i)), got.get((c, 2 * i + 1))
+            if lo is None or hi is None:
+                vals.append(None)
+                continue
+            h = float(p) * (lo["n"] - 1)
+            vals.append(_lerp_py(lo["value"], hi["value"], h - float(int(h // 1))))
+        out[c] = vals
     return out
 
 
 def quantile_values(df: DataFrame, column: str, probs: Sequence[float]) -> list[float | None]:
     """Exact quantiles of one column as a driver-side list (None when empty)."""
-    found = {r["p"]: r["value"] for r in exact_quantiles(df, column, probs).collect()}
-    return [found.get(float(p)) for p in probs]
+    return quantile_dict(df, column, probs)[column]
 
 
 def result_schema(by_fields: list[T.StructField]) -> T.StructType:
