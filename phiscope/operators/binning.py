@@ -40,6 +40,24 @@ def inner_edges(df: DataFrame, column: str, q: int) -> list[float] | None:
     return edges
 
 
+def qcut_many(df: DataFrame, specs: dict) -> DataFrame:
+    """Add several quantile-code columns, ``{column: (q, name)}``, fitting all edges in one pass."""
+    probs = sorted({i / q for q, _ in specs.values() for i in range(1, q)})
+    found = quantile_dict(df, list(specs), probs)
+    out = df
+    for column, (q, name) in specs.items():
+        vals = dict(zip(probs, found[column]))
+        edges = [vals[i / q] for i in range(1, q)]
+        if any(e is None for e in edges):
+            out = out.withColumn(name, F.lit(None).cast("int"))
+            continue
+        for a, b in zip(edges, edges[1:]):
+            if a == b:
+                raise EqualEdgesError(f"quantile edges of {column} coincide at {a}")
+        out = out.withColumn(name, right_closed_code(F.col(column), edges))
+    return out
+
+
 def right_closed_code(value: Column, edges: Sequence[float]) -> Column:
     """Number of edges strictly below the value; NULL stays NULL."""
     code = F.lit(0)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phiscope.operators.binning import qcut_codes
+from phiscope.operators.binning import qcut_codes, qcut_many
 from phiscope.operators.cleaning import complete_rows
 from phiscope.sources.tables import SIZE
 
@@ -32,8 +32,7 @@ def fixed_predictions(m: DataFrame) -> DataFrame:
     Both codes use edges over their own column's non-null values; rows with
     either code missing are left out.
     """
-    coded = qcut_codes(m, "golden_score", 3, name="truth")
-    coded = qcut_codes(coded, "mouth_nose_ratio", 3, name="predicted")
+    coded = qcut_many(m, {"golden_score": (3, "truth"), "mouth_nose_ratio": (3, "predicted")})
     return coded.where(F.col("truth").isNotNull() & F.col("predicted").isNotNull())
 
 

@@ -22,7 +22,8 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "phiscope", extra: dict | None = None) -> SparkSession:
+                  app_name: str = "phiscope", extra: dict | None = None,
+                  driver_memory: str = "12g") -> SparkSession:
     """Create (or reuse) a session with the defaults above.
 
     On a cluster, pass the cluster's master and size ``shuffle_partitions`` so
@@ -31,6 +32,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
