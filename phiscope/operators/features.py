@@ -178,11 +178,17 @@ def apply_preprocess(df: DataFrame, params: DataFrame, numeric: Sequence[str] =
                         / F.col(f"{c}__sd")) for c in numeric])]
     for c in categorical:
         filled = F.coalesce(F.col(c).cast("string"), F.col(f"{c}__mode"))
-        parts.append(F.transform(F.col(f"{c}__levels"),
-                                 lambda lv, filled=filled: F.when(filled == lv, 1.0).otherwise(0.0)))
+        parts.append(F.transform(F.col(f"{c}__levels"), _indicator(filled)))
     drop = [c for c in params.columns if c != set_col]
     return joined.withColumn(name, F.concat(*parts)).drop(*drop)
 
 
+def _indicator(value: Column):
+    """Element function for ``transform``: 1.0 where the level equals ``value``."""
+    def fn(level: Column) -> Column:
+        return F.when(value == level, 1.0).otherwise(0.0)
+    return fn
+
+
 def normalized_gender(df: DataFrame) -> DataFrame:
     return df.withColumn("gender", normalize_category("gender"))
