@@ -60,7 +60,12 @@ def latest_detection(lm_rows: DataFrame) -> DataFrame:
 
 def status_table(photo_rows: DataFrame, lm_rows: DataFrame) -> DataFrame:
     """Photos with their latest detection's measures, status and reason."""
-    joined = photo_rows.join(latest_detection(lm_rows), "path", "left")
+    return status_from_latest(photo_rows, latest_detection(lm_rows))
+
+
+def status_from_latest(photo_rows: DataFrame, latest: DataFrame) -> DataFrame:
+    """As :func:`status_table`, from a table of each photo's latest detection measures."""
+    joined = photo_rows.join(latest, "path", "left")
     reason = F.when(F.col("detected_at").isNull(), "unreadable").otherwise(F.col("reason"))
     status = (F.when(F.col("detected_at").isNull(), "Corrupt File")
               .when(F.col("reason").isNotNull(), "No Face Detected").otherwise("Success"))
@@ -114,7 +119,12 @@ def matched_names(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def measurement_rows(photo_rows: DataFrame, lm_rows: DataFrame, people_rows: DataFrame) -> DataFrame:
     """The measurement table: person, status and (for successful photos) measures."""
-    st = status_table(photo_rows, lm_rows)
+    return measurement_rows_from_latest(photo_rows, latest_detection(lm_rows), people_rows)
+
+
+def measurement_rows_from_latest(photo_rows: DataFrame, latest: DataFrame, people_rows: DataFrame) -> DataFrame:
+    """As :func:`measurement_rows`, from each photo's latest detection measures."""
+    st = status_from_latest(photo_rows, latest)
     named = linkage.name_containment_join(photo_rows.withColumn("stem_lower", stem_lower("filename")), people_rows)
     ok = F.col("status") == "Success"
     ratios = M.proportion_columns(*[F.col(c) for c in ["face_height", "face_width", "pupil_dist",
