@@ -27,8 +27,9 @@ MAX_ITER = 100
 TOLERANCE = 1e-9
 RESTARTS = 10
 
-#: Target rows per block of the silhouette kernel, and query rows per NumPy step.
+#: Target and query rows per block of the silhouette kernel, and query rows per NumPy step.
 TARGET_BLOCK = 16384
+QUERY_BLOCK = 2048
 QUERY_STEP = 256
 
 
@@ -210,7 +211,7 @@ SUMS = T.StructType([T.StructField("qid", T.LongType()), T.StructField("slot", T
                      T.StructField("s", T.DoubleType()), T.StructField("c", T.LongType())])
 
 
-def _sums_kernel(slots: list[tuple[int, int]]):
+def _sums_kernel(slots: list[tuple[int, int]], dims: int, n_labelings: int):
     """slots[j] = (labeling, cluster); returns per query row the distance sum and count per slot."""
     lab_of = np.array([l for l, _ in slots])
     cl_of = np.array([c for _, c in slots])
@@ -219,11 +220,11 @@ def _sums_kernel(slots: list[tuple[int, int]]):
         if targets.empty or queries.empty:
             return pd.DataFrame({"qid": pd.Series(dtype="int64"), "slot": pd.Series(dtype="int32"),
                                  "s": pd.Series(dtype="float64"), "c": pd.Series(dtype="int64")})
-        xt = np.stack(targets["x"].to_numpy())
-        lt = np.stack(targets["labels"].to_numpy())
+        xt = targets[[f"x{i}" for i in range(dims)]].to_numpy(dtype=np.float64)
+        lt = targets[[f"l{i}" for i in range(n_labelings)]].to_numpy(dtype=np.int64)
         onehot = (lt[:, lab_of] == cl_of[None, :]).astype(np.float64)
         counts = onehot.sum(axis=0).astype(np.int64)
-        xq = np.stack(queries["x"].to_numpy())
+        xq = queries[[f"x{i}" for i in range(dims)]].to_numpy(dtype=np.float64)
         qid = queries["qid"].to_numpy(dtype=np.int64)
         out = []
         for s in range(0, len(qid), QUERY_STEP):
@@ -247,11 +248,19 @@ def silhouettes(points: DataFrame, queries: DataFrame, ks: Sequence[int]) -> Dat
     spark = points.sparkSession
     slots = [(li, c) for li, k in enumerate(ks) for c in range(k)]
     n = points.count()
+    nq_rows = queries.count()
     nb = max(1, math.ceil(n / TARGET_BLOCK))
-    tgt = points.select("x", "labels", F.pmod(F.xxhash64("id"), F.lit(nb)).cast("int").alias("_tb"))
-    qry = queries.select(F.col("id").alias("qid"), "x",
+    nq = max(1, math.ceil(nq_rows / QUERY_BLOCK))
+    # Targets are cut into nb blocks and queries into nq blocks; every
+    # (target block, query block) pair is one kernel call.
+    dims = len(points.select("x").first()[0])
+    xs = [F.col("x")[i].alias(f"x{i}") for i in range(dims)]
+    ls = [F.col("labels")[i].alias(f"l{i}") for i in range(len(ks))]
+    tgt = points.select(*xs, *ls, F.pmod(F.xxhash64("id"), F.lit(nb)).cast("int").alias("_tb"),
+                        F.explode(F.sequence(F.lit(0), F.lit(nq - 1))).alias("_qb"))
+    qry = queries.select(F.col("id").alias("qid"), *xs, F.pmod(F.xxhash64("id"), F.lit(nq)).cast("int").alias("_qb"),
                          F.explode(F.sequence(F.lit(0), F.lit(nb - 1))).alias("_tb"))
-    sums = tgt.groupBy("_tb").cogroup(qry.groupBy("_tb")).applyInPandas(_sums_kernel(slots), SUMS)
+    sums = tgt.groupBy("_tb", "_qb").cogroup(qry.groupBy("_tb", "_qb")).applyInPandas(_sums_kernel(slots, dims, len(ks)), SUMS)
     total = sums.groupBy("qid", "slot").agg(F.sum("s").alias("s"), F.sum("c").alias("c"))
     slot_map = spark.createDataFrame([(j, li, c) for j, (li, c) in enumerate(slots)],
                                      "slot int, labeling int, cluster int")

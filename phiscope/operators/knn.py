@@ -44,14 +44,16 @@ NEIGHBOURS = T.StructType([
 ])
 
 
-def _topk_kernel(k: int):
+def _topk_kernel(k: int, dims: int):
+    cols = [f"x{i}" for i in range(dims)]
+
     def kernel(train: pd.DataFrame, query: pd.DataFrame) -> pd.DataFrame:
         if train.empty or query.empty:
             return pd.DataFrame({f.name: pd.Series(dtype=_np_type(f)) for f in NEIGHBOURS.fields})
-        xt = np.stack(train["x"].to_numpy())
+        xt = train[cols].to_numpy(dtype=np.float64)
         tid = train["tid"].to_numpy(dtype=np.int64)
         cls = train["cls"].to_numpy(dtype=np.int32)
-        xq = np.stack(query["x"].to_numpy())
+        xq = query[cols].to_numpy(dtype=np.float64)
         qid = query["qid"].to_numpy(dtype=np.int64)
         problem = int(query["problem"].iloc[0])
         kk = min(k, len(tid))
@@ -89,17 +91,19 @@ def _search(train: DataFrame, query: DataFrame, keys: Sequence[str], k: int) ->
     ``train``: (*keys, tid, cls, x); ``query``: (*keys, qid, x); ``keys`` start with problem.
     """
     train, query = _fresh(train), _fresh(query)
+    dims = len(train.select("x").first()[0])
+    xs = [F.col("x")[i].alias(f"x{i}") for i in range(dims)]
     tcount = train.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nt"))
     qcount = query.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nq"))
     sizes = _chunks(tcount, keys, "_nt", "_st").join(_chunks(qcount, keys, "_nq", "_sq"), list(keys))
     t = train.join(sizes, list(keys)).select(
-        *keys, "tid", "cls", "x", F.pmod(F.xxhash64("tid"), F.col("_st")).alias("_ct"),
+        *keys, "tid", "cls", *xs, F.pmod(F.xxhash64("tid"), F.col("_st")).alias("_ct"),
         F.explode(F.sequence(F.lit(0), F.col("_sq") - 1)).alias("_cq"))
     q = query.join(sizes, list(keys)).select(
-        *keys, "qid", "x", F.pmod(F.xxhash64("qid"), F.col("_sq")).alias("_cq"),
+        *keys, "qid", *xs, F.pmod(F.xxhash64("qid"), F.col("_sq")).alias("_cq"),
         F.explode(F.sequence(F.lit(0), F.col("_st") - 1)).alias("_ct"))
     group = list(keys) + ["_ct", "_cq"]
-    return t.groupBy(*group).cogroup(q.groupBy(*group)).applyInPandas(_topk_kernel(k), NEIGHBOURS)
+    return t.groupBy(*group).cogroup(q.groupBy(*group)).applyInPandas(_topk_kernel(k, dims), NEIGHBOURS)
 
 
 def _fresh(df: DataFrame) -> DataFrame:
