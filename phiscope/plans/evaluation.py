@@ -60,3 +60,26 @@ def averaged_roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
     macro = None if any(v is None for v in vals) else sum(vals) / len(vals)
     return spark.createDataFrame([("micro", micro["auc"] if micro else None), ("macro", macro)],
                                  "average string, auc double")
+
+
+# Reference SQL (DuckDB dialect) of the fixed-prediction metrics.
+_FIXED_CODES = """
+WITH e AS (SELECT quantile_cont(golden_score, 1/3) AS t1, quantile_cont(golden_score, 2/3) AS t2,
+                  quantile_cont(mouth_nose_ratio, 1/3) AS p1, quantile_cont(mouth_nose_ratio, 2/3) AS p2
+           FROM measurements),
+c AS (SELECT CAST(golden_score > t1 AS INTEGER) + CAST(golden_score > t2 AS INTEGER) AS truth,
+             CAST(mouth_nose_ratio > p1 AS INTEGER) + CAST(mouth_nose_ratio > p2 AS INTEGER) AS predicted
+      FROM measurements, e WHERE golden_score IS NOT NULL AND mouth_nose_ratio IS NOT NULL)
+"""
+
+TERCILE_ACCURACY_SQL = _FIXED_CODES + """
+SELECT count(*) AS n, avg(CAST(truth = predicted AS DOUBLE)) AS accuracy FROM c
+"""
+
+TERCILE_CONFUSION_SQL = _FIXED_CODES + """
+, g AS (SELECT t.truth, p.predicted FROM range(3) t(truth), range(3) p(predicted))
+SELECT CAST(g.truth AS INTEGER) AS truth, CAST(g.predicted AS INTEGER) AS predicted,
+       count(c.truth) AS count
+FROM g LEFT JOIN c ON g.truth = c.truth AND g.predicted = c.predicted
+GROUP BY g.truth, g.predicted
+"""

@@ -272,3 +272,94 @@ def exploration_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what some of these jobs return; the tests compare the jobs with them.
+
+RACE_GENDER_COUNTS_SQL = """
+SELECT race, gender, count(*) AS count
+FROM measurements WHERE race IS NOT NULL AND gender IS NOT NULL
+GROUP BY race, gender
+"""
+
+RACE_COUNTS_SQL = """
+SELECT race AS value, count(*) AS count, count(*) / sum(count(*)) OVER () AS share
+FROM measurements WHERE race IS NOT NULL GROUP BY race
+"""
+
+SCORE_MEAN_BY_GENDER_SQL = """
+SELECT gender AS group_value, count(*) AS n, avg(golden_score) AS mean,
+       CASE WHEN count(*) > 1 THEN stddev_samp(golden_score) / sqrt(count(*)) END AS se
+FROM measurements WHERE gender IS NOT NULL AND golden_score IS NOT NULL GROUP BY gender
+"""
+
+COMPLETE_SIZE_ROWS_SQL = """
+SELECT id, face_width, face_height, golden_score FROM measurements
+WHERE face_width IS NOT NULL AND face_height IS NOT NULL AND golden_score IS NOT NULL
+  AND NOT isnan(face_width) AND NOT isnan(face_height) AND NOT isnan(golden_score)
+"""
+
+SIZE_FEATURES_SQL = """
+SELECT id, CAST(face_height AS DOUBLE) AS f1, CAST(face_width AS DOUBLE) AS f2,
+       CAST(nose_width AS DOUBLE) AS f3, CAST(mouth_width AS DOUBLE) AS f4
+FROM measurements
+"""
+
+MELTED_RATIOS_SQL = """
+SELECT id, 'face_ratio' AS variable, face_ratio AS value FROM measurements
+UNION ALL SELECT id, 'mouth_nose_ratio', mouth_nose_ratio FROM measurements
+UNION ALL SELECT id, 'eye_ratio', eye_ratio FROM measurements
+UNION ALL SELECT id, 'golden_score', golden_score FROM measurements
+"""
+
+FIRST_PAGE_SQL = """
+SELECT id, filename, name, status, golden_score FROM measurements ORDER BY id LIMIT 10 OFFSET 0
+"""
+
+SIZE_FREE_RATIOS_SQL = """
+SELECT id,
+       CASE WHEN face_width <> 0 THEN face_height / face_width END AS face_ratio,
+       CASE WHEN face_width <> 0 THEN nose_width / face_width END AS nose_to_face_ratio,
+       CASE WHEN face_width <> 0 THEN mouth_width / face_width END AS mouth_to_face_ratio
+FROM measurements
+"""
+
+SCORE_QUANTILES_SQL = """
+SELECT 0.2::DOUBLE AS p, quantile_cont(golden_score, 0.2) AS value FROM measurements
+UNION ALL SELECT 0.4, quantile_cont(golden_score, 0.4) FROM measurements
+UNION ALL SELECT 0.5, quantile_cont(golden_score, 0.5) FROM measurements
+UNION ALL SELECT 0.6, quantile_cont(golden_score, 0.6) FROM measurements
+UNION ALL SELECT 0.8, quantile_cont(golden_score, 0.8) FROM measurements
+"""
+
+FIRST_ROW_PER_NAME_SQL = """
+WITH first AS (SELECT min(id) AS id FROM measurements GROUP BY name)
+SELECT m.name, m.id, m.race, m.gender, m.golden_score FROM measurements m JOIN first USING (id)
+"""
+
+RANKED_ROWS_SQL = """
+SELECT id, golden_score, name,
+       row_number() OVER (ORDER BY golden_score DESC NULLS LAST, name ASC NULLS LAST, id) AS position
+FROM measurements
+"""
+
+NAME_LEVELS_SQL = """
+SELECT value, row_number() OVER (ORDER BY value) AS rank
+FROM (SELECT DISTINCT name AS value FROM measurements WHERE name IS NOT NULL)
+"""
+
+SCORE_CODES_SQL = """
+WITH e AS (SELECT quantile_cont(golden_score, 1/3) AS e1, quantile_cont(golden_score, 2/3) AS e2
+           FROM measurements)
+SELECT id, CASE WHEN golden_score IS NOT NULL
+                THEN CAST(golden_score > e1 AS INTEGER) + CAST(golden_score > e2 AS INTEGER) END AS code
+FROM measurements, e
+"""
+
+REGRESSION_SPLIT_SQL = """
+WITH o AS (SELECT id, row_number() OVER (ORDER BY md5('42:' || CAST(id AS VARCHAR)), id) AS r,
+                  count(*) OVER () AS n FROM measurements)
+SELECT id, CASE WHEN r <= ceil(0.25 * n) THEN 'test' ELSE 'train' END AS split FROM o
+"""

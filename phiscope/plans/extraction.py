@@ -169,3 +169,20 @@ def photo_union(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def photo_probe(spark: SparkSession, base_dir: str) -> DataFrame:
     return images.image_probe(image_files(spark, base_dir))
+
+
+# Reference SQL (DuckDB dialect) of the listing filters.
+_PHOTO_FILTER = r"""
+regexp_extract(path, '[^/]*$') NOT LIKE '.%'
+AND regexp_matches(regexp_extract(path, '[^/]*$'), '\.(jpg|jpeg|png|bmp|tiff|webp|JPG|JPEG|PNG|BMP|TIFF|WEBP)$')
+"""
+
+PHOTO_SCAN_SQL = f"""
+SELECT path, regexp_extract(path, '[^/]*$') AS filename, modification_time, length
+FROM image_files WHERE {_PHOTO_FILTER}
+"""
+
+PHOTO_UNION_SQL = r"""
+SELECT DISTINCT path FROM image_files
+WHERE regexp_matches(regexp_extract(path, '[^/]*$'), '\.(jpg|jpeg|png|bmp|tiff|webp|JPG|JPEG|PNG|BMP|TIFF|WEBP)$')
+"""
