@@ -116,7 +116,7 @@ def kmeans_plus_plus(points: DataFrame, problems: dict, dims: int) -> dict:
 
 
 def lloyd(points: DataFrame, centres: dict, dims: int, max_iter: int = MAX_ITER,
-          tol: float = TOLERANCE) -> dict:
+          tol: float = TOLERANCE, trace: list | None = None) -> dict:
     """Lloyd iterations for every problem until centres stop moving.
 
     Returns ``{pid: (centres, inertia, sizes)}`` for the final assignment.
@@ -160,6 +160,8 @@ def lloyd(points: DataFrame, centres: dict, dims: int, max_iter: int = MAX_ITER,
             if shift > tol:
                 still.append(p)
         active = still
+        if trace is not None:
+            trace.append(len(active))
     return result
 
 

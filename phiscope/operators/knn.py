@@ -90,7 +90,7 @@ def _search(train: DataFrame, query: DataFrame, keys: Sequence[str], k: int) ->
 
     ``train``: (*keys, tid, cls, x); ``query``: (*keys, qid, x); ``keys`` start with problem.
     """
-    train, query = _fresh(train), _fresh(query)
+    train, query = fresh_columns(train), fresh_columns(query)
     dims = len(train.select("x").first()[0])
     xs = [F.col("x")[i].alias(f"x{i}") for i in range(dims)]
     tcount = train.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nt"))
@@ -106,7 +106,8 @@ def _search(train: DataFrame, query: DataFrame, keys: Sequence[str], k: int) ->
     return t.groupBy(*group).cogroup(q.groupBy(*group)).applyInPandas(_topk_kernel(k, dims), NEIGHBOURS)
 
 
-def _fresh(df: DataFrame) -> DataFrame:
+def fresh_columns(df: DataFrame) -> DataFrame:
+    """The same frame with new column identities, so it can be joined to its own descendants."""
     return df.select(*[F.col(c).alias(c) for c in df.columns])
 
 
@@ -126,8 +127,8 @@ def nearest(train: DataFrame, query: DataFrame, k: int, grid_dims: int = 3, exac
     """
     spark = train.sparkSession
     # Both sides often come from one frame; fresh aliases keep their columns apart.
-    train = _fresh(train)
-    query = _fresh(query)
+    train = fresh_columns(train)
+    query = fresh_columns(query)
     sizes = {r["problem"]: r["n"] for r in train.groupBy("problem").agg(F.count(F.lit(1)).alias("n")).collect()}
     widths = spark.createDataFrame(
         [(p, (64.0 * CELL_TARGET / max(n, 1)) ** (1.0 / grid_dims)) for p, n in sizes.items()],

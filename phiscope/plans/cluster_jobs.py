@@ -16,7 +16,7 @@ from phiscope.operators.cleaning import complete_rows
 from phiscope.operators.stats import crosstab_counts
 from phiscope.sources.tables import CLUSTER_RATIOS, measurements
 
-#: Fixed centres (face_ratio, eye_ratio, mouth_nose_ratio) of the reference assignment.
+#: Fixed centres (face_ratio, eye_ratio, mouth_nose_ratio) of the silhouette's stand-in assignment.
 FIXED_CENTRES = [(1.15, 2.2, 0.95), (1.25, 2.35, 1.1), (1.35, 2.55, 1.2)]
 SEED = 123
 

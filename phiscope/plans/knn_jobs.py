@@ -99,7 +99,7 @@ def grid_scores(rows: DataFrame, seed: int = SEED) -> list[tuple]:
     for k in K_GRID:
         p = knn.vote(neigh, k, CLASSES).withColumn("k", F.lit(k))
         preds = p if preds is None else preds.unionByName(p)
-    counts = preds.join(knn._fresh(truth), ["problem", "qid"]).groupBy("problem", "k", "truth", "predicted").count().collect()
+    counts = preds.join(knn.fresh_columns(truth), ["problem", "qid"]).groupBy("problem", "k", "truth", "predicted").count().collect()
     table: dict = {}
     for r in counts:
         table.setdefault((r["problem"], r["k"]), {})[(r["truth"], r["predicted"])] = r["count"]
@@ -140,7 +140,7 @@ def report(spark: SparkSession, base_dir: str, k_requested: int | None = None) -
     truth = feats.where(F.col("split") == "test").select(F.col("id").alias("qid"), F.col("class").alias("truth"))
     out = []
     for source, k in (("best", best_k), ("requested", k_req)):
-        pred = knn.vote(neigh, k, CLASSES).join(knn._fresh(truth), "qid")
+        pred = knn.vote(neigh, k, CLASSES).join(knn.fresh_columns(truth), "qid")
         counts = {(r[0], r[1]): r[2] for r in pred.groupBy("truth", "predicted").count().collect()}
         n = sum(counts.values())
         acc = sum(v for (t, p), v in counts.items() if t == p) / n if n else None
