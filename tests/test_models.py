@@ -169,3 +169,22 @@ def test_fixed_prediction_metrics(spark, sf001, m):
     assert bal["balanced_accuracy"] == pytest.approx(np.mean([(p[t == c] == c).mean() for c in range(3)]))
     conf = {(r["truth"], r["predicted"]): r["count"] for r in evaluation.tercile_confusion(spark, sf001).collect()}
     assert conf == {(a, b): int(((t == a) & (p == b)).sum()) for a in range(3) for b in range(3)}
+
+
+def test_pca_loadings(spark, sf001, m):
+    x = m.dropna(subset=SIZE)[SIZE].to_numpy()
+    z = (x - x.mean(axis=0)) / x.std(axis=0)
+    vals, vecs = np.linalg.eigh(z.T @ z / (len(x) - 1))
+    idx = np.argsort(-vals)
+    vals, vecs = vals[idx], vecs[:, idx]
+    for k in range(4):
+        if vecs[np.argmax(np.abs(vecs[:, k])), k] < 0:
+            vecs[:, k] *= -1
+    scores = z @ vecs
+    top = max(scores[:, 0].max(), scores[:, 1].max())
+    got = {(r["feature"], r["component"]): r for r in pca_jobs.loadings(spark, sf001).collect()}
+    for i, f in enumerate(SIZE):
+        for k in range(2):
+            load = vecs[i, k] * math.sqrt(max(vals[k], 0))
+            assert got[(f, k + 1)]["loading"] == pytest.approx(load, rel=1e-7, abs=1e-10)
+            assert got[(f, k + 1)]["vector"] == pytest.approx(load * 0.8 * top, rel=1e-7, abs=1e-10)
