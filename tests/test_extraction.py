@@ -136,3 +136,33 @@ def test_status_and_measures(spark, case):
             fr = fh / fw
             score = (1 - (abs(fr - 1.618) / 1.618 + abs(mnr - 1.618) / 1.618) / 2) * 100
             assert g["golden_score"] == pytest.approx(score, rel=1e-12)
+
+
+def test_status_reasons(spark, case):
+    base, _, files, lms = case
+    latest = {}
+    for r in lms:
+        if r["path"] not in latest or r["detected_at"] > latest[r["path"]]["detected_at"]:
+            latest[r["path"]] = r
+    got = {r["path"]: (r["status"], r["reason"]) for r in ex.extraction_status(spark, base).collect()}
+    for f in files:
+        if not is_photo(f["path"]):
+            continue
+        r = latest.get(f["path"])
+        lm = r and r["landmarks"]
+        if r is None:
+            want = ("Corrupt File", "unreadable")
+        elif lm is None:
+            want = ("No Face Detected", "no face")
+        elif len(lm) < 474 or any(lm[i] is None or lm[i]["x"] is None or lm[i]["y"] is None for i in USED):
+            want = ("No Face Detected", "missing points")
+        else:
+            w, h = r["width"], r["height"]
+            eye = (dist(lm, w, h, 33, 133) + dist(lm, w, h, 263, 362)) / 2
+            if eye == 0:
+                want = ("No Face Detected", "zero eye width")
+            elif dist(lm, w, h, 102, 292) == 0:
+                want = ("No Face Detected", "zero nose width")
+            else:
+                want = ("Success", None)
+        assert got[f["path"]] == want, f["path"]
