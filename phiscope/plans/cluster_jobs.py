@@ -7,6 +7,7 @@ unscaled ratios. Clusters are numbered by ascending centre.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +27,9 @@ def complete(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def scaled_points(rows: DataFrame) -> DataFrame:
+    """Standardised points, checkpointed (short lineage) and kept for the many k-means passes."""
     points, _ = cluster.standardize(rows, CLUSTER_RATIOS)
-    return points.checkpoint(eager=True)
+    return points.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def labels_for(points: DataFrame, k: int) -> DataFrame:
