@@ -27,6 +27,8 @@ SKETCHES = 20
 DEPTH = 4
 #: Sketches take turns in so many orders of preference for the text others are compared with.
 ORDERS = 4
+#: The same for texts that no leader took, which are matched by a sketch and one of the next SECOND sketches.
+SECOND, SECOND_ORDERS = 5, 19
 _POSITION = np.uint64(2**24 - 1)
 
 
@@ -102,17 +104,18 @@ def _align_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), share], ["a", "b", "share"])
 
 
-def _candidates(keys: DataFrame) -> DataFrame:
-    """Match the texts under a key with one of them, their leader: rows turn, key, id, leader.
+def _led(keys: DataFrame, orders: int) -> DataFrame:
+    """Match all texts under a key with one of them, as the pair ``a <= b``.
 
-    Who leads depends on ``turn``, so a text that one leader misses meets others.
+    Who leads depends on ``turn``, in ``orders`` ways, so a text that one leader
+    turns down meets others. Adds a and b to the columns turn, key, id, ...
     """
     leaders = keys.groupBy("turn", "key").agg(
-        F.min(F.struct(F.xxhash64(F.col("turn") % ORDERS, "id").alias("draw"), "id")).alias("first"),
+        F.min(F.struct(F.xxhash64(F.col("turn") % orders, "id").alias("draw"), "id")).alias("first"),
         F.count("*").alias("n"))
     leaders = leaders.where("n > 1").select("turn", "key", F.col("first.id").alias("leader"))
-    return keys.join(leaders, ["turn", "key"]).where("id <> leader").select(
-        "turn", "key", "id", F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
+    return keys.join(leaders, ["turn", "key"]).withColumns(
+        {"a": F.least("id", "leader"), "b": F.greatest("id", "leader")}).drop("leader")
 
 
 def _aligned(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -127,19 +130,22 @@ def _aligned(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 def similar_texts(sketched: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """Links ``a, b`` between similar texts among ``id, sketch``; ``docs`` holds id and text.
 
-    Texts that their leader turns down are matched once more, among those that it
-    turned down too and that share a second sketch.
+    A text that its leader turns down may still be similar to others under the
+    same key. It is matched again with leaders that share a second sketch with it.
     """
     keys = sketched.select("id", F.posexplode("sketch").alias("turn", "key")).where("key <> 0")
-    matched = stored(_candidates(keys))
-    first = _aligned(matched.select("a", "b").distinct(), docs)
-
-    left = matched.join(first.where(F.col("share") < similarity), ["a", "b"]).select("turn", "key", "id")
-    again = left.withColumnRenamed("turn", "before").join(sketched, "id").select(
-        "id", "before", "key", F.posexplode("sketch").alias("turn", "other")).where("turn <> before")
-    again = again.select("id", "turn", F.xxhash64("before", "key", "other").alias("key"))
-    pairs = _candidates(again).select("a", "b").distinct().join(first.select("a", "b"), ["a", "b"], "left_anti")
-    second = _aligned(stored(pairs), docs)
+    matched = stored(_led(keys, ORDERS))
+    first = _aligned(matched.select("a", "b").where("a < b").distinct(), docs)
+
+    lost = F.coalesce(F.col("share") < similarity, F.lit(False))
+    judged = matched.join(first, ["a", "b"], "left").select("turn", "key", "id", lost.alias("lost"))
+    open_keys = judged.where("lost").select("turn", "key").distinct()
+    other = F.explode(F.transform(F.sequence(F.lit(1), F.lit(SECOND)), lambda i: (F.col("turn") + i) % SKETCHES))
+    again = judged.join(open_keys, ["turn", "key"]).join(sketched, "id").withColumn("other", other)
+    again = again.select("id", "lost", F.col("turn") + F.col("other") * SKETCHES,
+                         F.xxhash64("key", F.get("sketch", F.col("other")))).toDF("id", "lost", "turn", "key")
+    pairs = _led(again, SECOND_ORDERS).where("lost and a < b").select("a", "b").distinct()
+    second = _aligned(stored(pairs.join(first.select("a", "b"), ["a", "b"], "left_anti")), docs)
     return first.union(second).where(F.col("share") >= similarity).select("a", "b")
 
 
