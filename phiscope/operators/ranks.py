@@ -133,7 +133,7 @@ def select_ranks(values: DataFrame, key: str, targets: Sequence[Target], by: Seq
         schema = _output_schema(vals, groups)
         if failed:
             start = spark.createDataFrame(
-                [tuple(s[g] for g in groups) + (s["t"], s["r"], s["n"], s["_kmin"], s["_kmax"], 0)
+                [tuple(s[g] for g in groups) + (s["t"], s["r"], s["n"], s["a"], s["b"], s["below"])
                  for s in failed], _state_schema(vals, groups))
             result_rows += [tuple(r) for r in
                             _narrow_and_pick(vals, start, groups, band_limit, True).collect()]
@@ -145,8 +145,10 @@ def select_ranks(values: DataFrame, key: str, targets: Sequence[Target], by: Seq
         picked = _pick(inband.where(F.col("_side") == 0).select(*groups, "t", "_k", "c"), good, groups)
         bad = checked.where(~F.col("ok"))
         if bad.limit(1).count() > 0:
-            start = bad.select(*groups, "t", "r", "n", F.col("_kmin").alias("a"), F.col("_kmax").alias("b"),
-                               F.lit(0).cast("long").alias("below"))
+            held = (F.col("below") <= F.col("r")) & (F.col("r") < F.col("below") + F.col("inside"))
+            start = bad.select(*groups, "t", "r", "n", F.when(held, F.col("a")).otherwise(F.col("_kmin")).alias("a"),
+                               F.when(held, F.col("b")).otherwise(F.col("_kmax")).alias("b"),
+                               F.when(held, F.col("below")).otherwise(0).cast("long").alias("below"))
             picked = picked.unionByName(_narrow_and_pick(vals, start, groups, band_limit, False))
         result = picked.checkpoint(eager=True)
         inband.unpersist()
@@ -172,8 +174,9 @@ def _pick_local(bands: list, counts: list, groups: list[str], band_limit: int):
         vals = sorted(inside.get(k, []))
         total = sum(c for _, c in vals)
         r = b["r"]
-        if not (base <= r < base + total) or len(vals) > band_limit:
-            failed.append(b)
+        held = base <= r < base + total
+        if not held or len(vals) > band_limit:
+            failed.append(_restart(b, base, held))
             continue
         cum = base
         for v, c in vals:
@@ -188,10 +191,18 @@ def _pick_distributed(inband: DataFrame, checked: DataFrame, groups: list[str]):
     picked = _pick(inband.where(F.col("_side") == 0).select(*groups, "t", "_k", "c"),
                    checked.where("ok").select(*groups, "t", "r", "n", "below"), groups)
     rows = [tuple(r) for r in picked.collect()]
-    failed = checked.where(~F.col("ok")).collect()
+    failed = [_restart(b, b["below"], b["below"] <= b["r"] < b["below"] + b["inside"])
+              for b in checked.where(~F.col("ok")).collect()]
     return rows, failed
 
 
+def _restart(band, below: int, held: bool) -> dict:
+    """Where narrowing starts: the band itself if it holds the rank, else the column's whole range."""
+    start = {"a": band["a"], "b": band["b"], "below": below} if held else {
+        "a": band["_kmin"], "b": band["_kmax"], "below": 0}
+    return band.asDict() | start
+
+
 def _band_counts(vals: DataFrame, bands: DataFrame, groups: list[str], small: bool) -> DataFrame:
     """Per band: one row for the count below it, one per distinct value inside."""
     b = bands.select(*groups, "t", "a", "b")
@@ -242,14 +253,13 @@ def _narrow_and_pick(vals: DataFrame, state: DataFrame, groups: list[str], band_
             F.floor((F.col("_k") - F.col("a")) / width * HISTOGRAM_BUCKETS),
             F.lit(HISTOGRAM_BUCKETS - 1))).otherwise(F.lit(0))
         hist = rows.groupBy(*groups, "t", "r", "n", "below", bucket.alias("_bk")).agg(
-            F.count(F.lit(1)).alias("c"), F.min("_k").alias("lo"), F.max("_k").alias("hi"),
-            F.count_distinct("_k").alias("d"))
+            F.count(F.lit(1)).alias("c"), F.min("_k").alias("lo"), F.max("_k").alias("hi"))
         w = Window.partitionBy(*groups, "t").orderBy("_bk").rowsBetween(Window.unboundedPreceding, 0)
         hist = hist.withColumn("_cum", F.sum("c").over(w))
         start = F.col("below") + F.col("_cum") - F.col("c")
         chosen = hist.where((start <= F.col("r")) & (F.col("r") < F.col("below") + F.col("_cum"))).select(
             *groups, "t", "r", "n", F.col("lo").alias("a"), F.col("hi").alias("b"), start.alias("below"),
-            ((F.col("d") <= band_limit) | (F.col("lo") == F.col("hi"))).alias("_done"))
+            ((F.col("c") <= band_limit) | (F.col("lo") == F.col("hi"))).alias("_done"))
         chosen = _materialize(chosen, small)
         state = chosen.drop("_done")
         if chosen.where(~F.col("_done")).limit(1).count() == 0:
