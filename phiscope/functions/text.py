@@ -26,9 +26,14 @@ def trim_ws(c) -> Column:
     return F.regexp_replace(col_of(c), _EDGE_WS, "")
 
 
+def lower_text(c) -> Column:
+    """Lower case character by character: a Greek capital sigma gives the same letter everywhere in a word."""
+    return F.lower(F.translate(col_of(c), "Σ", "σ"))
+
+
 def normalize_category(c) -> Column:
     """Trimmed and lower-cased category text; NULL stays NULL."""
-    return F.lower(trim_ws(c))
+    return lower_text(trim_ws(c))
 
 
 def base_name(path) -> Column:
@@ -47,7 +52,7 @@ def extension(filename) -> Column:
 
 
 def stem_lower(filename) -> Column:
-    return F.lower(stem(filename))
+    return lower_text(stem(filename))
 
 
 def is_blank_name(c) -> Column:

@@ -4,12 +4,11 @@ A photo matches every roster person whose lower-cased name occurs inside its
 lower-cased file stem; the person listed first (smallest ``roster_ord``)
 wins, even when a longer name also matches.
 
-Containment has no equality key, so it is rewritten as an equi-join: each
-stem is expanded into its substrings of exactly the lengths that roster names
-have, and those are joined to the names. Names that lower-case to the same
-text are first reduced to the earliest one, so every substring meets at most
-one person and no pairs multiply. The name table is broadcast when its size
-is checked to be small, and shuffled otherwise.
+Containment has no equality key, so it is rewritten as an equi-join on the
+first ``KEY_LENGTH`` characters of a name (all, if it is shorter): each stem is
+expanded into its substrings of the key lengths that occur, and a match of keys
+is then checked against the whole name. Names that lower-case to the same text
+are first reduced to the earliest one.
 """
 
 from __future__ import annotations
@@ -17,10 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Name tables up to this many rows are broadcast to the photo scan.
-BROADCAST_NAMES = 2_000_000
-#: Longest name length considered (longer names cannot fit a file name).
-MAX_NAME_LENGTH = 4096
+from phiscope.functions.text import lower_text
+
+#: Characters of a name that the join compares first.
+KEY_LENGTH = 6
 
 UNMATCHED = {"name": "Unknown", "email": "", "race": "", "gender": ""}
 
@@ -32,24 +31,20 @@ def name_containment_join(photos: DataFrame, people: DataFrame, stem_col: str =
     ``photos`` needs ``key`` and a lower-cased stem; ``people`` needs name,
     roster_ord, email, race and gender.
     """
-    spark = photos.sparkSession
-    lowered = people.select(F.lower("name").alias("_needle"), "roster_ord", "name", "email", "race", "gender")
+    lowered = people.select(lower_text("name").alias("_needle"), "roster_ord", "name", "email", "race", "gender")
     first = lowered.groupBy("_needle").agg(
         F.min_by(F.struct("roster_ord", "name", "email", "race", "gender"), F.col("roster_ord")).alias("_p"))
     first = first.select("_needle", "_p.*").where(F.length("_needle") > 0)
-    first = first.checkpoint(eager=True)
-    n_names = first.count()
-    lengths = sorted(r[0] for r in first.select(F.length("_needle")).distinct().collect())
-    lengths = [n for n in lengths if n <= MAX_NAME_LENGTH]
+    first = first.withColumn("_key", F.substring("_needle", 1, KEY_LENGTH)).checkpoint(eager=True)
+    lengths = sorted(r[0] for r in first.select(F.length("_key")).distinct().collect())
     if not lengths:
         return _unmatched(photos, key)
     stem = F.col(stem_col)
     usable = F.filter(F.array(*[F.lit(n) for n in lengths]), lambda n: n <= F.length(stem))
     pieces = F.flatten(F.transform(usable, lambda n: F.transform(
         F.sequence(F.lit(1), F.length(stem) - n + 1), lambda p: F.substring(stem, p, n))))
-    grams = photos.select(key, F.explode(F.array_distinct(pieces)).alias("_needle"))
-    names = F.broadcast(first) if n_names <= BROADCAST_NAMES else first
-    hits = grams.join(names, "_needle")
+    grams = photos.select(key, stem.alias("_stem"), F.explode(F.array_distinct(pieces)).alias("_key"))
+    hits = grams.join(first, "_key").where(F.contains("_stem", "_needle"))
     best = hits.groupBy(key).agg(
         F.min_by(F.struct("name", "email", "race", "gender"), F.col("roster_ord")).alias("_m"))
     out = photos.select(key).join(best, key, "left")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phiscope.functions.measures import golden_score
+from phiscope.functions.text import lower_text
 from phiscope.session import work_path
 from phiscope.sources import csv_io
 from phiscope.sources.tables import MEASURES, MEASUREMENTS, MEASUREMENT_TEXT, measurements
@@ -43,7 +44,7 @@ def validate(df: DataFrame) -> DataFrame:
     score = golden_score(F.col("face_ratio"), F.col("mouth_nose_ratio"))
     mismatch = F.abs(score - F.col("golden_score")) > F.lit(SCORE_TOLERANCE) * F.greatest(
         F.abs(score), F.abs(F.col("golden_score")))
-    named = (F.col("name") != "Unknown") & ~F.lower(F.col("filename")).contains(F.lower(F.col("name")))
+    named = (F.col("name") != "Unknown") & ~lower_text("filename").contains(lower_text("name"))
     flagged = df.join(repeat_flags(df), "id")
     reason = (F.when(~F.col("status").isin(STATUSES), "bad status")
               .when((F.col("status") != "Success") & any_measure, "measures on failure")
