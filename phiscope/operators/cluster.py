@@ -23,8 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_ITER = 100
+#: Largest move of a centre at which a run has converged, and at which restarts are compared.
 TOLERANCE = 1e-9
+ROUGH_TOLERANCE = 1e-3
 RESTARTS = 10
 
 #: Target and query rows per block of the silhouette kernel, and query rows per NumPy step.
@@ -115,8 +116,8 @@ def kmeans_plus_plus(points: DataFrame, problems: dict, dims: int) -> dict:
     return centres
 
 
-def lloyd(points: DataFrame, centres: dict, dims: int, max_iter: int = MAX_ITER,
-          tol: float = TOLERANCE, trace: list | None = None) -> dict:
+def lloyd(points: DataFrame, centres: dict, dims: int, tol: float = TOLERANCE,
+          trace: list | None = None) -> dict:
     """Lloyd iterations for every problem until centres stop moving.
 
     Returns ``{pid: (centres, inertia, sizes)}`` for the final assignment.
@@ -127,9 +128,7 @@ def lloyd(points: DataFrame, centres: dict, dims: int, max_iter: int = MAX_ITER,
     flat = _split(points, dims)
     result: dict = {}
     active = list(state)
-    for _ in range(max_iter):
-        if not active:
-            break
+    while active:
         table = _centres_table(spark, {p: state[p] for p in active}, dims, kmax)
         pids = F.array(*[F.lit(p) for p in active])
         rows = flat.select("*", F.explode(pids).alias("pid")).join(F.broadcast(table), "pid")
@@ -183,14 +182,23 @@ def best_runs(results: dict, problems: dict) -> dict:
 
 
 def fit(points: DataFrame, ks: Sequence[int], restarts: int = RESTARTS, seed: int = 123) -> dict:
-    """Best-of-``restarts`` k-means per k on (id, z) points: ``{k: (centres, inertia)}``."""
-    dims = len(points.select("z").first()["z"])
+    """Best-of-``restarts`` k-means per k on (id, z) points: ``{k: (centres, inertia)}``.
+
+    Restarts run until their centres hardly move; only the best one of each k is
+    carried on until every centre is the mean of its members. No points, no fits.
+    """
+    row = points.select("z").first()
+    if row is None:
+        return {}
+    dims = len(row["z"])
     problems = {}
     for k in ks:
         for r in range(restarts):
             problems[len(problems)] = (k, seed * 1000 + r)
     seeds = kmeans_plus_plus(points, problems, dims)
-    return best_runs(lloyd(points, seeds, dims), problems)
+    rough = best_runs(lloyd(points, seeds, dims, ROUGH_TOLERANCE), problems)
+    final = lloyd(points, {k: centres for k, (centres, _) in rough.items()}, dims)
+    return {k: (order_centres(centres), inertia) for k, (centres, inertia, _) in final.items()}
 
 
 def assign(points: DataFrame, centres: list, name: str = "cluster") -> DataFrame:

@@ -11,10 +11,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phiscope.functions.text import trim_ws
+from phiscope.functions.text import normalize_category, trim_ws
 from phiscope.operators import cleaning, cluster
 from phiscope.operators.cleaning import complete_rows
-from phiscope.operators.stats import crosstab_counts
+from phiscope.operators.stats import box_stats, crosstab_counts
+from phiscope.session import work_path
 from phiscope.sources.tables import CLUSTER_RATIOS, measurements
 
 #: Fixed centres (face_ratio, eye_ratio, mouth_nose_ratio) of the silhouette's stand-in assignment.
@@ -85,14 +86,9 @@ def silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def silhouette_sampled(spark: SparkSession, base_dir: str, m: int = 10000, seed: int = 42) -> DataFrame:
-    """Mean silhouette of a seeded sample of about m rows, each against all rows."""
+    """Mean silhouette of a seeded sample of m rows (all, if fewer), each against all rows."""
     pts = fixed_assignment(complete(spark, base_dir)).checkpoint(eager=True)
-    n = pts.count()
-    if n <= m:
-        sample = pts
-    else:
-        u = cluster._uniform(F.lit(seed).cast("long"), F.lit(0), 0, F.col("id"))
-        sample = pts.where(u <= F.lit(m / n))
+    sample = pts.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(m)
     values = cluster.silhouettes(pts, sample, [len(FIXED_CENTRES)])
     return values.agg(F.count(F.lit(1)).alias("sampled"), F.avg("s").alias("mean_silhouette"))
 
@@ -114,6 +110,42 @@ def cluster_count_selection(spark: SparkSession, base_dir: str) -> DataFrame:
                                  "k int, inertia double, silhouette double")
 
 
+def kmeans_centres(spark: SparkSession, base_dir: str, kmax: int = 8) -> DataFrame:
+    """Size and mean ratios of every cluster for k = 2..kmax, in original units."""
+    rows = complete(spark, base_dir)
+    points = scaled_points(rows)
+    fits = cluster.fit(points, list(range(2, kmax + 1)), seed=SEED)
+    for k, (centres, _) in fits.items():
+        points = cluster.assign(points, centres, f"in_{k}")
+    labels = points.select("id", F.explode(F.array(*[
+        F.struct(F.lit(k).alias("k"), F.col(f"in_{k}").alias("cluster")) for k in fits]).cast(
+            "array<struct<k:int,cluster:int>>")).alias("at")).select("id", "at.*")
+    sizes = rows.join(labels, "id").groupBy("k", "cluster").agg(
+        F.count("*").alias("n"), *[F.avg(c).alias(c) for c in ["face_ratio", "eye_ratio", "mouth_nose_ratio"]])
+    filled = sizes.groupBy("k").count().where("count = k").select("k")
+    return sizes.join(filled, "k")
+
+
+def score_boxes(spark: SparkSession, base_dir: str, k: int = 2, output: str | None = None) -> DataFrame:
+    """Box-plot numbers of the score per cluster (gender null) and per cluster and gender.
+
+    Each clustered row's id and cluster are written as Parquet under ``output`` (or the work folder).
+    """
+    rows = complete(spark, base_dir)
+    path = output or work_path(spark, "clustered_rows")
+    labels_for(scaled_points(rows), k).write.mode("errorifexists").parquet(path)
+    scored = rows.join(spark.read.parquet(path), "id").where("golden_score is not null")
+    own = F.col("cluster").cast("string")
+    groups = F.array_compact(F.array(own, F.concat(own, F.lit(":"), normalize_category("gender"))))
+    scored = scored.select("golden_score", F.explode(groups).alias("group_value")).checkpoint(eager=True)
+    boxes = box_stats(scored, F.col("group_value"), "golden_score")
+    sizes = scored.groupBy("group_value").agg(F.count("*").alias("n"))
+    parts = F.split("group_value", ":", 2)
+    return boxes.join(sizes, "group_value").select(
+        parts[0].cast("int").alias("cluster"), F.get(parts, F.lit(1)).alias("gender"), "n", "q1", "median", "q3",
+        "lower_whisker", "upper_whisker", "outliers")
+
+
 def _shares(counts: DataFrame, within: str) -> DataFrame:
     totals = counts.groupBy(within).agg(F.sum("count").alias("_t"))
     share = F.when(F.col("_t") > 0, F.col("count") / F.col("_t")).otherwise(0.0)
@@ -132,7 +164,6 @@ def cluster_profile(spark: SparkSession, base_dir: str, k: int = 3, output: str
     People are the smallest-id complete row per name; the per-person
     assignment is written as Parquet under ``output`` (or the work folder).
     """
-    from phiscope.session import work_path
     rows = complete(spark, base_dir)
     labels = labels_for(scaled_points(rows), k)
     people = cleaning.dedup_keep_first(rows.join(labels, "id"), ["name"], ["race", "gender", "cluster"])
