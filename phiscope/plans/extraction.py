@@ -88,9 +88,8 @@ def status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def landmark_distances(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pixel lengths per distinct detector run (rows written twice count once)."""
-    runs = landmarks(spark, base_dir).dropDuplicates(["path", "detected_at"])
-    lengths = M.landmark_lengths()
-    return runs.select("path", "detected_at", *[v.alias(k) for k, v in lengths.items()])
+    lengths = [v.alias(k) for k, v in M.landmark_lengths().items()]
+    return landmarks(spark, base_dir).select("path", "detected_at", *lengths).dropDuplicates(["path", "detected_at"])
 
 
 def proportion_ratios(spark: SparkSession, base_dir: str) -> DataFrame:

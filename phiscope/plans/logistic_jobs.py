@@ -42,7 +42,7 @@ def prepare(spark: SparkSession, base_dir: str, bins: int = 5, seed: int = SEED)
     dummies = {f"gender_{lv}": F.when(F.col("gender") == F.lit(lv), 1.0).otherwise(0.0) for lv in levels}
     rows = rows.withColumns(dummies)
     cols = RATIOS + list(dummies)
-    rows = split_ops.train_test_split(rows.select("id", "label", *cols), TEST_FRACTION, seed)
+    rows = split_ops.train_test_split(rows.select("id", "label", *cols), TEST_FRACTION, seed).checkpoint(eager=True)
     stats = features.fit_scaler(rows.where(F.col("split") == "train"), cols)
     rows = features.standard_scale(rows, cols, stats)
     model = logistic.fit(rows.where(F.col("split") == "train"), cols, "label")
@@ -73,6 +73,27 @@ def importance(spark: SparkSession, base_dir: str, bins: int = 5) -> DataFrame:
     return spark.createDataFrame(logistic.importance(setup.model), "feature string, importance double, rank int")
 
 
+def transposed_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The coefficient table with a row per feature and a column per score label, intercepts left out."""
+    setup = prepare(spark, base_dir)
+    table = spark.createDataFrame(logistic.coefficient_rows(setup.model), "class string, feature string, value double")
+    labels = ["Very Close", "Close", "Moderate", "Far", "Very Far"]
+    wide = table.where(F.col("feature").isin(setup.feature_cols)).groupBy("feature").pivot("class", labels).agg(F.first("value"))
+    return wide.toDF("feature", *[label.lower().replace(" ", "_") for label in labels])
+
+
+def roc_curves(spark: SparkSession, base_dir: str, bins: int = 5) -> DataFrame:
+    """ROC points and area on the test rows, per score label and over all (row, label) pairs as 'micro'."""
+    setup = prepare(spark, base_dir, bins)
+    names = F.array(*[F.lit(c) for c in setup.model["classes"]])
+    scored = _scored(setup).where(F.col("split") == "test").select("label", F.posexplode("probabilities").alias("k", "score"))
+    name = F.get(names, F.col("k"))
+    pairs = scored.select(F.explode(F.array(name, F.lit("micro"))).alias("class"),
+                          (F.col("label") == name).cast("int").alias("y"), "score").checkpoint(eager=True)
+    areas = metrics.roc_auc(pairs, ["class"], "y", "score").select("class", "auc")
+    return metrics.roc_points(pairs, ["class"], "y", "score").join(areas, "class")
+
+
 def report(spark: SparkSession, base_dir: str, bins: int = 5) -> DataFrame:
     """Long form (section, class, key, value): accuracy, confusion counts,
     ROC points, per-class and averaged AUC, and coefficients."""

@@ -34,7 +34,7 @@ class RegressionSetup:
 
 def prepare(spark: SparkSession, base_dir: str, seed: int = SEED) -> RegressionSetup:
     rows = regression_rows(measurements(spark, base_dir)).select("id", TARGET, *SIZE)
-    rows = split_ops.train_test_split(rows, TEST_FRACTION, seed)
+    rows = split_ops.train_test_split(rows, TEST_FRACTION, seed).checkpoint(eager=True)
     fit = features.fit_scaler(rows.where(F.col("split") == "train"), SIZE + [TARGET])
     scaler = {c: fit[c] for c in SIZE}
     rows = features.standard_scale(rows, SIZE, scaler, prefix="z_")
