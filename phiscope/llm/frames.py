@@ -46,6 +46,11 @@ def positions(rows: DataFrame, keys: list[str], order: list[str], name: str) ->
     earlier = Window.partitionBy(*keys[:-1]).orderBy(keys[-1]).rowsBetween(Window.unboundedPreceding, -1)
     offsets = rows.groupBy(*keys).count().select(
         *keys, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    return numbered(rows, keys, order, name, offsets)
+
+
+def numbered(rows: DataFrame, keys: list[str], order: list[str], name: str, offsets: DataFrame) -> DataFrame:
+    """Number the rows under each key by ``order``, from the key's ``before`` in ``offsets``."""
     within = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
-    numbered = rows.withColumn(name, within).join(lookup(offsets), keys)
-    return numbered.withColumn(name, F.col(name) + F.col("before")).drop("before")
+    rows = rows.withColumn(name, within).join(lookup(offsets), keys)
+    return rows.withColumn(name, F.col(name) + F.col("before")).drop("before")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phiscope.llm.frames import group_key, lookup, positions, table, utf8_crc32
+from phiscope.llm.frames import group_key, lookup, numbered, positions, table, utf8_crc32
 
 SHARDS = 24
 BUCKETS = 1024
@@ -34,8 +34,12 @@ def shard(docs: DataFrame, shards: int = SHARDS, seed: int = 17, stratum: str =
 
     ranked = positions(rows, ["stratum", "part"], ["draw"], "rank").join(sizes, "stratum")
     ranked = ranked.withColumn("fraction", (F.col("rank") + 0.5) / F.col("size"))
-    ranked = ranked.withColumn("part", F.floor(F.col("fraction") * buckets))
-    placed = positions(ranked.drop("rank", "size"), ["part"], ["fraction", "stratum", "draw"], "position")
+    ranked = ranked.withColumn("part", F.expr(f"(2 * rank + 1) * {buckets} div (2 * size)"))
+    # How many ranks of a stratum lie before a bucket follows from its size, so nothing is counted again.
+    before = F.expr(f"(2 * size * part + {buckets - 1}) div {2 * buckets}")
+    offsets = sizes.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
+    offsets = offsets.groupBy("part").agg(F.sum(before).alias("before"))
+    placed = numbered(ranked.drop("rank", "size"), ["part"], ["fraction", "stratum", "draw"], "position", offsets)
     number = F.expr(f"position * {shards} div {max(total, 1)}")
     first = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
     return (placed.withColumn("shard", number).withColumn("slot", F.col("position") - first)
