@@ -24,9 +24,9 @@ KEY_LENGTH = 6
 UNMATCHED = {"name": "Unknown", "email": "", "race": "", "gender": ""}
 
 
-def name_containment_join(photos: DataFrame, people: DataFrame, stem_col: str = "stem_lower",
-                          key: str = "path") -> DataFrame:
-    """(key, name, email, race, gender) per photo; unmatched photos get 'Unknown' and ''.
+def matched_people(photos: DataFrame, people: DataFrame, stem_col: str = "stem_lower",
+                   key: str = "path") -> DataFrame:
+    """(key, roster_ord, name, email, race, gender) of each photo that matches somebody.
 
     ``photos`` needs ``key`` and a lower-cased stem; ``people`` needs name,
     roster_ord, email, race and gender.
@@ -37,19 +37,23 @@ def name_containment_join(photos: DataFrame, people: DataFrame, stem_col: str =
     first = first.select("_needle", "_p.*").where(F.length("_needle") > 0)
     first = first.withColumn("_key", F.substring("_needle", 1, KEY_LENGTH)).checkpoint(eager=True)
     lengths = sorted(r[0] for r in first.select(F.length("_key")).distinct().collect())
-    if not lengths:
-        return _unmatched(photos, key)
     stem = F.col(stem_col)
-    usable = F.filter(F.array(*[F.lit(n) for n in lengths]), lambda n: n <= F.length(stem))
+    usable = F.filter(F.lit(lengths).cast("array<int>"), lambda n: n <= F.length(stem))
     pieces = F.flatten(F.transform(usable, lambda n: F.transform(
         F.sequence(F.lit(1), F.length(stem) - n + 1), lambda p: F.substring(stem, p, n))))
     grams = photos.select(key, stem.alias("_stem"), F.explode(F.array_distinct(pieces)).alias("_key"))
     hits = grams.join(first, "_key").where(F.contains("_stem", "_needle"))
-    best = hits.groupBy(key).agg(
-        F.min_by(F.struct("name", "email", "race", "gender"), F.col("roster_ord")).alias("_m"))
-    out = photos.select(key).join(best, key, "left")
-    return out.select(key, *[F.coalesce(F.col(f"_m.{c}"), F.lit(v)).alias(c) for c, v in UNMATCHED.items()])
+    return hits.groupBy(key).agg(
+        F.min_by(F.struct("roster_ord", "name", "email", "race", "gender"), F.col("roster_ord")).alias("_m")
+    ).select(key, "_m.*")
+
 
+def name_containment_join(photos: DataFrame, people: DataFrame, stem_col: str = "stem_lower",
+                          key: str = "path") -> DataFrame:
+    """(key, roster_ord, name, email, race, gender) per photo.
 
-def _unmatched(photos: DataFrame, key: str) -> DataFrame:
-    return photos.select(key, *[F.lit(v).alias(c) for c, v in UNMATCHED.items()])
+    Unmatched photos get the name 'Unknown', empty details and no roster_ord, which
+    tells them from photos of a person who is called 'Unknown'.
+    """
+    out = photos.select(key).join(matched_people(photos, people, stem_col, key), key, "left")
+    return out.select(key, "roster_ord", *[F.coalesce(F.col(c), F.lit(v)).alias(c) for c, v in UNMATCHED.items()])

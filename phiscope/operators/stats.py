@@ -248,3 +248,32 @@ def percent_labels(shares: DataFrame, key: str, share: str = "share") -> DataFra
     pct = F.bround(share2 * 100, 1)
     text = F.concat(F.bround(pct, 0).cast("long").cast("string"), F.lit("%"))
     return shares.select(F.col(key), share2.alias("share2"), pct.alias("percentage"), text.alias("bar_text"))
+
+
+def repeatability(df: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
+    """One-way analysis of variance per column: the share of the variance that lies between groups.
+
+    Uses the mean squares between and within groups and the group size adjusted for
+    unequal groups. The result is not clamped, so noise can make it negative. One row
+    per column; figures that the number of groups or rows does not allow are null.
+    """
+    values = df.unpivot([group], list(columns), "measure", "_v").where(F.col("_v").isNotNull())
+    groups = values.groupBy("measure", group).agg(
+        F.count(F.lit(1)).alias("_n"), F.avg("_v").alias("_m"),
+        (F.var_pop("_v") * F.count(F.lit(1))).alias("_ss")).checkpoint(eager=True)
+    # The mean of equal means is exactly that mean, so groups that agree differ by exactly 0.
+    mean = F.greatest(F.min("_m"), F.least(F.max("_m"), F.sum(F.col("_n") * F.col("_m")) / F.sum("_n")))
+    means = groups.groupBy("measure").agg(mean.alias("_mean"))  # a row per column
+    sums = groups.join(F.broadcast(means), "measure").groupBy("measure").agg(
+        F.count(F.lit(1)).alias("people"), F.sum("_n").alias("photos"), F.sum("_ss").alias("_within"),
+        F.sum(F.col("_n") * F.pow(F.col("_m") - F.col("_mean"), F.lit(2))).alias("_between"),
+        F.sum(F.col("_n").cast("double") * F.col("_n")).alias("_squares"))
+    k, n = F.col("people"), F.col("photos")
+    all_columns = df.sparkSession.createDataFrame([(c,) for c in columns], "measure string")
+    out = all_columns.join(sums, "measure", "left").fillna(0, ["people", "photos"])
+    out = out.withColumns({"between": F.when(k > 1, F.col("_between") / (k - 1)),
+                           "within": F.when(n > k, F.col("_within") / (n - k)),
+                           "_size": F.when(k > 1, (n - F.col("_squares") / n) / (k - 1))})
+    divisor = F.col("between") + (F.col("_size") - 1) * F.col("within")
+    return out.select("measure", "people", "photos", "between", "within",
+                      F.when(divisor != 0, (F.col("between") - F.col("within")) / divisor).alias("repeatability"))
