@@ -10,9 +10,11 @@ of a grid search), so many searches share one Spark job.
    (hot cells are salted by id hash), and a cogrouped NumPy kernel keeps
    each query row's k nearest per chunk.
 3. A query row whose k-th distance is below the cell width has its exact
-   answer (anything outside the 27 cells is at least one width away).
-   The others are searched against all training rows of their problem in
-   chunks, which is exact in every case.
+   answer (anything outside the 27 cells is at least one width away). The
+   others search again in cells wider than the k-th distance found so far,
+   which settles them; rows that met too few candidates widen their cells
+   until they meet enough. So the work of a row depends on the density
+   around it and not on the size of the training set.
 
 Distances are Euclidean over the whole feature vector; ties are broken by
 the smaller training id.
@@ -20,6 +22,8 @@ the smaller training id.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import product
 from typing import Sequence
 
 import numpy as np
@@ -61,12 +65,16 @@ def _topk_kernel(k: int, dims: int):
         for s in range(0, len(qid), QUERY_BLOCK):
             diff = xq[s:s + QUERY_BLOCK, None, :] - xt[None, :, :]
             d = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
-            for i in range(d.shape[0]):
-                order = np.lexsort((tid, d[i]))[:kk]
-                out_q.append(np.full(kk, qid[s + i]))
-                out_t.append(tid[order])
-                out_d.append(d[i][order])
-                out_c.append(cls[order])
+            # Everything up to the k-th distance, ties included; then the first k of each row.
+            row, at = np.nonzero(d <= np.partition(d, kk - 1, axis=1)[:, kk - 1:kk])
+            order = np.lexsort((tid[at], d[row, at], row))
+            row, at = row[order], at[order]
+            first = np.arange(len(row)) - np.searchsorted(row, row) < kk
+            row, at = row[first], at[first]
+            out_q.append(qid[s + row])
+            out_t.append(tid[at])
+            out_d.append(d[row, at])
+            out_c.append(cls[at])
         return pd.DataFrame({"problem": np.full(sum(len(a) for a in out_q), problem, dtype=np.int32),
                              "qid": np.concatenate(out_q), "tid": np.concatenate(out_t),
                              "dist": np.concatenate(out_d), "cls": np.concatenate(out_c)})
@@ -77,21 +85,20 @@ def _np_type(field: T.StructField):
     return {"IntegerType": "int32", "LongType": "int64", "DoubleType": "float64"}[type(field.dataType).__name__]
 
 
-def _cell(x: Column, dims: int, width: Column) -> list[Column]:
-    return [F.floor(x[i] / width).cast("long") for i in range(dims)]
+def _cell(dims: int, width: Column) -> list[Column]:
+    return [F.floor(F.col("x")[i] / width).cast("long").alias(f"_c{i}") for i in range(dims)]
 
 
 def _chunks(counts: DataFrame, keys: Sequence[str], n_col: str, name: str) -> DataFrame:
     return counts.select(*keys, F.greatest(F.lit(1), F.ceil(F.col(n_col) / CHUNK)).cast("int").alias(name))
 
 
-def _search(train: DataFrame, query: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+def _search(train: DataFrame, query: DataFrame, keys: Sequence[str], k: int, dims: int) -> DataFrame:
     """Top-k per query row within groups sharing ``keys``, chunked to bounded sizes.
 
     ``train``: (*keys, tid, cls, x); ``query``: (*keys, qid, x); ``keys`` start with problem.
     """
     train, query = fresh_columns(train), fresh_columns(query)
-    dims = len(train.select("x").first()[0])
     xs = [F.col("x")[i].alias(f"x{i}") for i in range(dims)]
     tcount = train.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nt"))
     qcount = query.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nq"))
@@ -121,42 +128,45 @@ def nearest(train: DataFrame, query: DataFrame, k: int, grid_dims: int = 3, exac
     """The k nearest training rows of every query row, per problem.
 
     ``train``: (problem, tid, cls, x array<double>); ``query``: (problem, qid, x).
-    Returns (problem, qid, rank 1..k, tid, dist, cls). With ``exact=False``
-    only the grid neighbourhood is searched (rows with fewer than k
-    candidates there still get the exhaustive search).
+    Returns (problem, qid, tid, dist, cls, rank 1..k). With ``exact=False`` the
+    first neighbourhood that holds k candidates decides. A problem with fewer than
+    k training rows gives them all; one without any gives no rows.
     """
     spark = train.sparkSession
     # Both sides often come from one frame; fresh aliases keep their columns apart.
     train = fresh_columns(train)
-    query = fresh_columns(query)
-    sizes = {r["problem"]: r["n"] for r in train.groupBy("problem").agg(F.count(F.lit(1)).alias("n")).collect()}
-    widths = spark.createDataFrame(
-        [(p, (64.0 * CELL_TARGET / max(n, 1)) ** (1.0 / grid_dims)) for p, n in sizes.items()],
-        "problem int, _w double")
-    t = train.join(F.broadcast(widths), "problem")
-    t = t.select("problem", "tid", "cls", "x", *[c.alias(f"_c{i}") for i, c in enumerate(_cell(F.col("x"), grid_dims, F.col("_w")))])
-    offsets = F.array(*[F.array(*[F.lit(o) for o in combo])
-                        for combo in np.array(np.meshgrid(*[[-1, 0, 1]] * grid_dims)).T.reshape(-1, grid_dims).tolist()])
-    q = query.join(F.broadcast(widths), "problem")
-    q = q.select("problem", "qid", "x", "_w", *[c.alias(f"_h{i}") for i, c in enumerate(_cell(F.col("x"), grid_dims, F.col("_w")))])
-    q = q.select("problem", "qid", "x", "_w", F.explode(offsets).alias("_o"), *[f"_h{i}" for i in range(grid_dims)])
-    q = q.select("problem", "qid", "x", "_w", *[(F.col(f"_h{i}") + F.col("_o")[i]).alias(f"_c{i}") for i in range(grid_dims)])
-    keys = ["problem"] + [f"_c{i}" for i in range(grid_dims)]
-    local = _best(_search(t, q.drop("_w"), keys, k), k).checkpoint(eager=True)
-    stats = local.groupBy("problem", "qid").agg(F.count(F.lit(1)).alias("_found"), F.max("dist").alias("_kth"))
-    stats = stats.join(F.broadcast(widths), "problem")
-    if exact:
-        proven = stats.where((F.col("_found") >= k) & (F.col("_kth") < F.col("_w")))
-    else:
-        proven = stats.where(F.col("_found") >= k)
-    done = local.join(proven.select("problem", "qid"), ["problem", "qid"], "left_semi")
-    rest = query.join(proven.select("problem", "qid"), ["problem", "qid"], "left_anti")
-    if rest.limit(1).count() == 0:
-        return done
-    # Exhaustive search for the rest: every training row of the problem, in chunks.
-    full = _best(_search(train.select("problem", "tid", "cls", "x"), rest.select("problem", "qid", "x"),
-                         ["problem"], k), k)
-    return done.unionByName(full)
+    one = train.select("x").first()
+    if one is None:
+        return spark.createDataFrame([], T.StructType([*NEIGHBOURS.fields, T.StructField("rank", T.IntegerType())]))
+    # A row per problem.
+    widths = train.groupBy("problem").agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_w", F.pow(F.lit(64.0 * CELL_TARGET) / F.col("_n"), F.lit(1.0 / grid_dims))).checkpoint(eager=True)
+    cells = [f"_c{i}" for i in range(grid_dims)]
+    near = [F.array(*map(F.lit, shift)) for shift in product((-1, 0, 1), repeat=grid_dims)]
+    # Cells of level n are 2^n times as wide as those of level 0.
+    width = F.col("_w") * F.pow(F.lit(2.0), F.col("level"))
+    waiting = fresh_columns(query).select("problem", "qid", "x", F.lit(0).cast("long").alias("level"))
+    settled = []
+    while True:
+        levels = widths.join(waiting.select("problem", "level").distinct(), "problem")
+        t = train.join(F.broadcast(levels), "problem").select("problem", "level", "tid", "cls", "x",
+                                                              *_cell(grid_dims, width))
+        q = waiting.join(F.broadcast(widths), "problem").select("problem", "level", "qid", "x", *_cell(grid_dims, width),
+                                                               F.explode(F.array(*near)).alias("_o"))
+        q = q.withColumns({c: F.col(c) + F.col("_o")[i] for i, c in enumerate(cells)}).drop("_o")
+        found = _best(_search(t, q, ["problem", "level", *cells], k, len(one["x"])), k).checkpoint(eager=True)
+
+        stats = found.groupBy("problem", "qid").agg(F.count(F.lit(1)).alias("_found"), F.max("dist").alias("_kth"))
+        state = waiting.join(F.broadcast(widths), "problem").join(stats, ["problem", "qid"], "left")
+        enough = F.coalesce(F.col("_found") >= k, F.lit(False))
+        final = F.coalesce(F.col("_found") == F.col("_n"), F.lit(False)) | (
+            enough & ((F.col("_kth") < width) if exact else F.lit(True)))
+        wider = F.when(enough, F.greatest(F.col("level"), F.floor(F.log2(F.col("_kth") / F.col("_w")))) + 1).otherwise(
+            F.col("level") + 2)
+        waiting = state.where(~final).select("problem", "qid", "x", wider.alias("level")).checkpoint(eager=True)
+        settled.append(found.join(waiting.select("problem", "qid"), ["problem", "qid"], "left_anti"))
+        if not waiting.limit(1).count():
+            return reduce(DataFrame.unionByName, settled)
 
 
 def vote(neighbours: DataFrame, k: int, n_classes: int) -> DataFrame:

@@ -61,3 +61,20 @@ def test_nearest_matches_brute_force(spark):
             for t in top:
                 w[cls[t]] += 1 / d[t]
         assert votes[1000 + i] == int(np.argmax(w))
+
+
+def test_nearest_far_from_the_crowd_and_in_small_sets(spark):
+    rng = np.random.default_rng(3)
+    crowd = rng.normal(0, 0.01, size=(3000, 3))
+    sets = {0: np.concatenate([crowd, [[9.0, 9, 9], [-40, 0, 0]]]), 1: crowd[:4]}
+    asked = np.array([[0.0, 0, 0], [5, 5, 5], [-300, 20, 0]])
+    train = spark.createDataFrame([(p, i, 0, x.tolist()) for p, xs in sets.items() for i, x in enumerate(xs)],
+                                  "problem int, tid long, cls int, x array<double>")
+    query = spark.createDataFrame([(p, i, x.tolist()) for p in (0, 1, 2) for i, x in enumerate(asked)],
+                                  "problem int, qid long, x array<double>")
+    found = {}
+    for r in knn.nearest(train, query, 6).orderBy("rank").collect():
+        found.setdefault((r["problem"], r["qid"]), []).append(r["tid"])
+    assert found == {(p, i): np.argsort(np.linalg.norm(xs - x, axis=1), kind="stable")[:6].tolist()
+                     for p, xs in sets.items() for i, x in enumerate(asked)}
+    assert knn.nearest(train.limit(0), query, 6).count() == 0
