@@ -16,7 +16,7 @@ from phiscope.functions import measures as M
 from phiscope.functions.text import stem_lower
 from phiscope.operators import cleaning, linkage
 from phiscope.session import work_path
-from phiscope.sources import csv_io, images
+from phiscope.sources import csv_io, images, photo_folder
 from phiscope.sources.tables import image_files, landmarks, roster
 
 #: Failure reasons in the order they are checked.
@@ -113,7 +113,7 @@ def people(spark: SparkSession, base_dir: str) -> DataFrame:
 def matched_names(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first roster person whose lower-cased name occurs in each photo's stem."""
     ph = photos(spark, base_dir).withColumn("stem_lower", stem_lower("filename"))
-    return linkage.name_containment_join(ph, people(spark, base_dir))
+    return linkage.name_containment_join(ph, people(spark, base_dir)).drop("roster_ord")
 
 
 def measurement_rows(photo_rows: DataFrame, lm_rows: DataFrame, people_rows: DataFrame) -> DataFrame:
@@ -123,7 +123,11 @@ def measurement_rows(photo_rows: DataFrame, lm_rows: DataFrame, people_rows: Dat
 
 def measurement_rows_from_latest(photo_rows: DataFrame, latest: DataFrame, people_rows: DataFrame) -> DataFrame:
     """As :func:`measurement_rows`, from each photo's latest detection measures."""
-    st = status_from_latest(photo_rows, latest)
+    return linked_measures(photo_rows, status_from_latest(photo_rows, latest), people_rows).drop("roster_ord")
+
+
+def linked_measures(photo_rows: DataFrame, statuses: DataFrame, people_rows: DataFrame) -> DataFrame:
+    """Photos with a status, their person (``roster_ord`` is null for nobody) and, if successful, their measures."""
     named = linkage.name_containment_join(photo_rows.withColumn("stem_lower", stem_lower("filename")), people_rows)
     ok = F.col("status") == "Success"
     ratios = M.proportion_columns(*[F.col(c) for c in ["face_height", "face_width", "pupil_dist",
@@ -134,10 +138,9 @@ def measurement_rows_from_latest(photo_rows: DataFrame, latest: DataFrame, peopl
         "face_height": F.col("face_height"), "face_width": F.col("face_width"),
         "nose_width": F.col("nose_width"), "mouth_width": F.col("mouth_width"),
     }
-    out = st.join(named, "path").select(
+    return statuses.join(named, "path").select(
         "path", "filename", "name", "email", "race", "gender", "status",
-        *[F.when(ok, v).alias(k) for k, v in values.items()])
-    return out
+        *[F.when(ok, v).alias(k) for k, v in values.items()], "roster_ord")
 
 
 def build_measurements(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
@@ -153,6 +156,21 @@ def build_measurements(spark: SparkSession, base_dir: str, output: str | None =
     return table
 
 
+def measure_folder(spark: SparkSession, root: str, people_rows: DataFrame, lm_rows: DataFrame) -> DataFrame:
+    """The extraction job on the photo folder tree under ``root``, with each photo's size from its own bytes.
+
+    A file without a readable image header is a 'Corrupt File' even if the detector saw
+    it; a readable one that the detector never saw has 'No Face Detected'.
+    """
+    found = images.image_file_scan(photo_folder.list_tree(spark, root))
+    sized = found.join(photo_folder.read_sizes(found, root), "path").checkpoint(eager=True)
+    statuses = status_table(sized, lm_rows).withColumn(
+        "status", F.when(F.col("format").isNull(), "Corrupt File")
+        .when(F.col("detected_at").isNull(), "No Face Detected").otherwise(F.col("status")))
+    measured = linked_measures(sized, statuses, people_rows).drop("filename", "roster_ord")
+    return sized.drop("modification_time").join(measured, "path")
+
+
 def photo_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     return photos(spark, base_dir)
 

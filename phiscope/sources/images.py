@@ -1,16 +1,16 @@
 """Photo listings: extension filtering, path parts and header-byte probing.
 
 A listing has ``path``, ``modification_time``, ``length`` and ``head`` (the
-first bytes of the file). ``list_folder`` builds one from a real folder tree
-with Spark's ``binaryFile`` source; the probe reads image sizes from the
-header bytes with column expressions, so no codec runs per file.
+first bytes of the file). The probe reads image sizes from these bytes with
+column expressions, so no codec runs per file. ``photo_folder`` lists real
+folders and reads sizes that lie further in.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phiscope.functions.text import base_name, extension, stem_lower
@@ -18,22 +18,6 @@ from phiscope.functions.text import base_name, extension, stem_lower
 #: Accepted photo extensions; each is accepted in all-lower or all-upper case.
 IMAGE_EXTENSIONS = ["jpg", "jpeg", "png", "bmp", "tiff", "webp"]
 
-#: Bytes kept from the start of each file for probing.
-HEAD_BYTES = 64
-
-
-def list_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Recursive listing of every file under ``root`` with its first bytes.
-
-    ``binaryFile`` lists in parallel and reads contents lazily; only the
-    first ``HEAD_BYTES`` bytes are kept. Note that Spark's file sources skip
-    names starting with '_' or '.'.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    return files.select(F.col("path"), F.col("modificationTime").alias("modification_time"),
-                        F.col("length"), F.substring("content", 1, HEAD_BYTES).alias("head"))
-
-
 def _extension_pattern(exts) -> str:
     alts = [e for e in exts] + [e.upper() for e in exts]
     return r"(?s)\.(" + "|".join(alts) + r")\z"
@@ -146,7 +130,8 @@ def _jpeg(head: Column):
             F.when(found, _be(head, pos + 5, 2)).otherwise(acc["h"]).alias("h"),
             F.when(found, _be(head, pos + 7, 2)).otherwise(acc["w"]).alias("w"))
 
-    walked = F.aggregate(F.sequence(F.lit(1), F.lit(HEAD_BYTES // 2)), start, step)
+    segments = F.sequence(F.lit(0), F.floor(F.octet_length(head) / 2).cast("int"))  # each has two bytes at least
+    walked = F.aggregate(segments, start, step)
     return _starts(head, "FFD8"), walked["w"], walked["h"]
 
 
