@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from phiscope.functions.measures import safe_ratio
-from phiscope.functions.text import normalize_category
 from phiscope.operators.ranks import exact_quantiles, quantile_dict
 
 
@@ -68,19 +67,18 @@ def standard_scale(df: DataFrame, columns: Sequence[str], stats: dict, prefix: s
     return df.withColumns({f"{prefix}{c}": scaled(F.col(c), *stats[c]) for c in columns})
 
 
-def levels(df: DataFrame, column: str, max_levels: int = 10000) -> list:
-    """Sorted distinct non-null values (count checked against ``max_levels``)."""
-    vals = [r[0] for r in df.where(F.col(column).isNotNull()).select(column).distinct()
-            .limit(max_levels + 1).collect()]
-    if len(vals) > max_levels:
-        raise ValueError(f"{column} has more than {max_levels} levels")
-    return sorted(vals)
+def levels(df: DataFrame, column: str) -> list:
+    """Sorted distinct non-null values: the levels of a model, which holds a coefficient for each."""
+    return sorted(r[0] for r in df.where(F.col(column).isNotNull()).select(column).distinct().collect())
 
 
-def one_hot(df: DataFrame, column: str, level_list: Sequence, key: str = "id") -> DataFrame:
-    """Long form: one row per row and level with a 0.0/1.0 indicator; NULL gives zeros."""
-    arr = F.array(*[F.lit(v) for v in level_list])
-    return df.select(key, column, F.explode(arr).alias("level")).select(
+def one_hot(df: DataFrame, column: str, fitted: DataFrame, key: str = "id") -> DataFrame:
+    """Long form: one row per row and level of ``fitted`` with a 0.0/1.0 indicator.
+
+    NULL and levels that ``fitted`` lacks give zeros only.
+    """
+    known = fitted.where(F.col(column).isNotNull()).select(F.col(column).alias("level")).distinct()
+    return df.select(key, column).crossJoin(known).select(
         key, "level", F.when(F.col(column) == F.col("level"), 1.0).otherwise(0.0).alias("indicator"))
 
 
@@ -188,7 +186,3 @@ def _indicator(value: Column):
     def fn(level: Column) -> Column:
         return F.when(value == level, 1.0).otherwise(0.0)
     return fn
-
-
-def normalized_gender(df: DataFrame) -> DataFrame:
-    return df.withColumn("gender", normalize_category("gender"))

@@ -5,9 +5,8 @@ from __future__ import annotations
 import math
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from phiscope.operators.ranks import exact_quantiles, quantile_dict, SKETCH_ACCURACY
 
@@ -168,28 +167,19 @@ def box_stats(df: DataFrame, group_expr, value: str) -> DataFrame:
         F.col("outliers").cast("long").alias("outliers"))
 
 
-def crosstab_counts(df: DataFrame, row: str, col: str, max_levels: int = 10000) -> DataFrame:
+def crosstab_counts(df: DataFrame, row: str, col: str, rows: DataFrame | None = None,
+                    cols: DataFrame | None = None) -> DataFrame:
     """Dense (row level, column level) counts, zeros included.
 
-    The column levels are pivoted (their number is checked against
-    ``max_levels``) and unpivoted back, so the grid needs no cross join.
+    Levels are those of the rows with both values, or the given one-column tables
+    ``rows`` and ``cols``. The grid of all pairs of levels is the result itself, so it
+    is built from the two tables of levels, never from data rows.
     """
     kept = df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
-    levels = [r[0] for r in kept.select(col).distinct().limit(max_levels + 1).collect()]
-    if len(levels) > max_levels:
-        raise ValueError(f"{col} has more than {max_levels} levels")
-    levels.sort()
-    if not levels:
-        return df.sparkSession.createDataFrame([], T.StructType([
-            T.StructField(row, df.schema[row].dataType if row in df.columns else T.StringType()),
-            T.StructField(col, T.StringType()), T.StructField("count", T.LongType())]))
-    wide = kept.groupBy(row).pivot(col, levels).agg(F.count(F.lit(1)))
-    names = [f"_l{i}" for i in range(len(levels))]
-    wide = wide.toDF(row, *names)
-    stacked = wide.select(row, F.explode(F.array(*[
-        F.struct(F.lit(lv).alias(col), F.coalesce(F.col(nm), F.lit(0)).cast("long").alias("count"))
-        for lv, nm in zip(levels, names)])).alias("_s"))
-    return stacked.select(row, "_s.*")
+    counts = kept.groupBy(row, col).agg(F.count(F.lit(1)).alias("count")).checkpoint(eager=True)
+    rows = counts.select(row).distinct() if rows is None else rows
+    cols = counts.select(col).distinct() if cols is None else cols
+    return rows.crossJoin(cols).join(counts, [row, col], "left").fillna(0, ["count"])
 
 
 def crosstab_share(df: DataFrame, category: str, within: str) -> DataFrame:

@@ -167,20 +167,12 @@ def cluster_profile(spark: SparkSession, base_dir: str, k: int = 3, output: str
     rows = complete(spark, base_dir)
     labels = labels_for(scaled_points(rows), k)
     people = cleaning.dedup_keep_first(rows.join(labels, "id"), ["name"], ["race", "gender", "cluster"])
-    people = people.withColumn("gender", trim_ws("gender")).checkpoint(eager=True)
+    # People without a gender are a level of their own.
+    people = people.withColumn("gender", F.coalesce(trim_ws("gender"), F.lit("nan"))).checkpoint(eager=True)
     people.write.mode("errorifexists").parquet(output or work_path(spark, "cluster_people"))
-    clusters = spark.createDataFrame([(c,) for c in range(k)], "cluster int")
-    g = crosstab_counts(people, "cluster", "gender")
-    glevels = [r[0] for r in g.select("gender").distinct().collect()]
-    grid = clusters.select("cluster", F.explode(F.array(*[F.lit(x) for x in glevels])).alias("gender")) \
-        if glevels else clusters.select("cluster", F.lit(None).cast("string").alias("gender")).limit(0)
-    g = grid.join(g, ["cluster", "gender"], "left").na.fill(0, ["count"])
-    gender = _display(_shares(g, "cluster")).select(
+    clusters = spark.range(k).select(F.col("id").cast("int").alias("cluster"))
+    gender = _display(_shares(crosstab_counts(people, "cluster", "gender", rows=clusters), "cluster")).select(
         F.lit("gender").alias("kind"), "cluster", F.col("gender").alias("level"), "share", "percentage", "bar_text")
-    r = crosstab_counts(people.where(F.col("race").isNotNull()), "race", "cluster")
-    rlevels = [x[0] for x in people.where(F.col("race").isNotNull()).select("race").distinct().collect()]
-    rgrid = spark.createDataFrame([(lv, c) for lv in rlevels for c in range(k)], "race string, cluster int")
-    r = rgrid.join(r.withColumn("cluster", F.col("cluster").cast("int")), ["race", "cluster"], "left").na.fill(0, ["count"])
-    race = _display(_shares(r, "race")).select(
+    race = _display(_shares(crosstab_counts(people, "race", "cluster", cols=clusters), "race")).select(
         F.lit("race").alias("kind"), "cluster", F.col("race").alias("level"), "share", "percentage", "bar_text")
     return gender.unionByName(race)

@@ -175,7 +175,7 @@ def imputed_categories(spark: SparkSession, base_dir: str) -> DataFrame:
 def gender_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-hot indicators of the normalised gender levels."""
     m = measurements(spark, base_dir).withColumn("gender", normalize_category("gender"))
-    return features.one_hot(m, "gender", features.levels(m, "gender"))
+    return features.one_hot(m, "gender", m)
 
 
 def score_codes(spark: SparkSession, base_dir: str, q: int = 3) -> DataFrame:

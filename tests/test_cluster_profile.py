@@ -29,4 +29,5 @@ def test_profile_shares(spark, sf001):
         sub = people[people["race"] == race]
         for c in range(3):
             assert got[("race", c, race)]["share"] == pytest.approx(half_even((sub["cluster"] == c).mean(), 2))
+    assert "nan" in set(people["gender"])  # people without a gender count
     assert len(people) == people["name"].nunique(dropna=False)
