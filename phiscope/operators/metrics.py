@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phiscope.operators.ordering import running_totals
+from phiscope.operators.sides import sized
 
 
 def accuracy(df: DataFrame, truth: str, predicted: str) -> DataFrame:
@@ -97,8 +98,8 @@ def roc_points(df: DataFrame, by: Sequence[str], label: str, score: str) -> Data
     """
     grouped = _score_groups(df, by, label, score).checkpoint(eager=True)
     run = running_totals(grouped, by, "score", ["pos", "neg"])
-    totals = grouped.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    run = run.join(totals, list(by)).where((F.col("P") > 0) & (F.col("N") > 0))
+    totals = grouped.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).checkpoint(eager=True)
+    run = run.join(sized(totals, totals.count()), list(by)).where((F.col("P") > 0) & (F.col("N") > 0))
     run = run.select(*by, "step", "score", F.col("cum_pos").alias("tp"), F.col("cum_neg").alias("fp"), "P", "N")
     prev = run.select(*by, (F.col("step") + 1).alias("step"), F.col("tp").alias("tp_prev"),
                       F.col("fp").alias("fp_prev"))

@@ -13,6 +13,8 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from phiscope.operators.sides import sized
+
 #: Value ranges per group.
 RANGES = 64
 
@@ -24,17 +26,18 @@ def running_totals(df: DataFrame, by: Sequence[str], order: str, sums: Sequence[
     ``df`` must hold one row per (group, ``order`` value). Rows are ordered by
     ``order`` (descending by default) within each group.
     """
-    spark = df.sparkSession
     fracs = [i / ranges for i in range(1, ranges)]
     groups = list(by)
     keyed = df if groups else df.withColumn("_g", F.lit(0))
     gcols = groups or ["_g"]
     splits = keyed.groupBy(*gcols).agg(F.percentile_approx(order, fracs, 1000).alias("_splits"))
+    splits = splits.checkpoint(eager=True)
+    size = splits.count() * ranges
     if descending:
         bucket = F.size(F.filter("_splits", lambda s: s > F.col(order)))
     else:
         bucket = F.size(F.filter("_splits", lambda s: s < F.col(order)))
-    bucketed = keyed.join(splits, gcols).withColumn("_bucket", bucket).drop("_splits")
+    bucketed = keyed.join(sized(splits, size), gcols).withColumn("_bucket", bucket).drop("_splits")
     bucketed = bucketed.checkpoint(eager=True)
     totals = bucketed.groupBy(*gcols, "_bucket").agg(
         F.count(F.lit(1)).alias("_rows"), *[F.sum(c).alias(f"_t_{c}") for c in sums])
@@ -44,7 +47,7 @@ def running_totals(df: DataFrame, by: Sequence[str], order: str, sums: Sequence[
                             *[F.coalesce(F.sum(f"_t_{c}").over(prior), F.lit(0)).alias(f"_o_{c}") for c in sums])
     ordering = F.col(order).desc() if descending else F.col(order).asc()
     inner = Window.partitionBy(*gcols, "_bucket").orderBy(ordering).rowsBetween(Window.unboundedPreceding, 0)
-    out = bucketed.join(offsets, gcols + ["_bucket"])
+    out = bucketed.join(sized(offsets, size), gcols + ["_bucket"])
     out = out.withColumn("step", F.col("_o_rows") + F.row_number().over(
         Window.partitionBy(*gcols, "_bucket").orderBy(ordering)) - 1)
     for c in sums:

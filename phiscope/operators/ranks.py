@@ -7,36 +7,32 @@ task's memory, which fails when one group holds a third of a large table.
 1. one aggregate gives each group's count and a ``percentile_approx`` sketch
    band around every target rank (sketches merge map-side, so a hot group
    costs no more than a cold one);
-2. one aggregate counts, per band, the values below it and the distinct
-   values inside it; a small window over those few values picks the exact
+2. one aggregate counts, per band, the values below it and each distinct
+   value inside it; a small window over those few values picks the exact
    value at the rank.
 
-A band that the sketch missed, or that holds too many distinct values, is
-narrowed by equal-width histograms over its value range until it is small.
-The answer is exact either way; the sketch only bounds the work of step 2.
+A band with too many distinct values for one window is narrowed first, by
+equal-width histograms over its value range. The answer is exact either way;
+the sketch only bounds the work of step 2.
 """
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 from typing import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from phiscope.operators.sides import sized
 
 #: Relative accuracy of the sketch: rank error at most n / SKETCH_ACCURACY.
 SKETCH_ACCURACY = 10000
 #: Most distinct values a band may hold before it is narrowed further.
 BAND_LIMIT = 50000
-#: Buckets per narrowing round.
+#: Buckets per narrowing pass.
 HISTOGRAM_BUCKETS = 1024
-#: Band tables up to this many rows are broadcast and brought back through
-#: the driver; larger ones stay distributed and are joined by shuffle.
-SMALL_BANDS = 100000
-#: Most in-band count rows brought to the driver for the final pick.
-COLLECT_LIMIT = 200000
 
 _GROUP = "_grp"
 
@@ -53,21 +49,10 @@ class Target:
     rank: Callable[[], Column]
 
 
-def _groups(by: Sequence[str]) -> list[str]:
-    return list(by) if by else [_GROUP]
-
-
 def _with_group(df: DataFrame, by: Sequence[str]) -> DataFrame:
     return df if by else df.withColumn(_GROUP, F.lit(0))
 
 
-def _materialize(df: DataFrame, small: bool) -> DataFrame:
-    """Cut lineage: small results through the driver, large ones by checkpoint."""
-    if small:
-        return df.sparkSession.createDataFrame(df.collect(), df.schema)
-    return df.checkpoint(eager=True)
-
-
 def select_ranks(values: DataFrame, key: str, targets: Sequence[Target], by: Sequence[str] = (),
                  group_info: DataFrame | None = None, accuracy: int = SKETCH_ACCURACY,
                  band_limit: int = BAND_LIMIT) -> DataFrame:
@@ -78,196 +63,100 @@ def select_ranks(values: DataFrame, key: str, targets: Sequence[Target], by: Seq
     whose rank lies in ``[0, n)``: ``value`` is the key at zero-based rank
     ``r`` in ascending order and ``below`` the count of keys smaller than it.
     """
-    groups = _groups(by)
+    groups = list(by) or [_GROUP]
     vals = _with_group(values.select(*by, F.col(key).cast("double").alias("_k")), by)
-    spark = values.sparkSession
-
+    info = None if group_info is None else _with_group(group_info, by)
+    bands = _sketch_bands(vals, targets, groups, info, accuracy).checkpoint(eager=True)
+    size = bands.count()
+    counts = band_counts(vals, sized(bands, size), groups).checkpoint(eager=True)
+
+    inside = F.col("_k").isNotNull()
+    summary = counts.groupBy(*groups, "t").agg(
+        F.sum(F.when(inside, 0).otherwise(F.col("c"))).alias("below"),
+        F.sum(F.when(inside, F.col("c")).otherwise(0)).alias("inside"), F.count("_k").alias("distinct"))
+    judged = bands.join(summary, [*groups, "t"])
+    early, late = F.col("r") < F.col("below"), F.col("r") >= F.col("below") + F.col("inside")
+    open_ = early | late | (F.col("distinct") > band_limit)
+    picked = _pick(counts.where(inside), judged.where(~open_), groups)
+    wide = judged.where(open_).select(
+        *groups, "t", "r", "n", F.when(early, F.col("_kmin")).otherwise(F.col("a")).alias("a"),
+        F.when(early, F.col("a")).when(late, F.col("_kmax")).otherwise(F.col("b")).alias("b"),
+        F.when(early, 0).otherwise(F.col("below")).alias("below"))
+    if not wide.isEmpty():
+        narrow = _narrowed(vals, wide, groups, band_limit, size)
+        counts = band_counts(vals, sized(narrow, size), groups).where(inside)
+        picked = picked.unionByName(_pick(counts, narrow, groups))
+    return picked if by else picked.drop(_GROUP)
+
+
+def _sketch_bands(vals: DataFrame, targets: Sequence[Target], groups: list[str], info: DataFrame | None,
+                  accuracy: int) -> DataFrame:
+    """Per group and target: the rank ``r`` and the values ``a`` to ``b`` that surround it."""
     delta = 3.0 / accuracy
-    fractions: list[float] = []
-    for t in targets:
-        fractions += [max(t.fraction - delta, 0.0), min(t.fraction + delta, 1.0)]
+    fractions = [f for t in targets for f in (max(t.fraction - delta, 0.0), min(t.fraction + delta, 1.0))]
     stats = vals.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("_k").alias("_kmin"),
-        F.max("_k").alias("_kmax"),
-        F.percentile_approx("_k", fractions, accuracy).alias("_sk"),
-    )
-    if group_info is not None:
-        stats = stats.join(_with_group(group_info, by), groups, "left")
-    bands = stats.select(*groups, "n", "_kmin", "_kmax", F.explode(F.array(*[
+        F.count(F.lit(1)).alias("n"), F.min("_k").alias("_kmin"), F.max("_k").alias("_kmax"),
+        F.percentile_approx("_k", fractions, accuracy).alias("_sk"))
+    if info is not None:
+        stats = stats.join(info, groups, "left")
+    each = F.explode(F.array(*[
         F.struct(F.lit(i).alias("t"), t.rank().cast("long").alias("r"),
                  F.col("_sk")[2 * i].alias("a"), F.col("_sk")[2 * i + 1].alias("b"))
-        for i, t in enumerate(targets)])).alias("_t")).select(*groups, "n", "_kmin", "_kmax", "_t.*")
-    bands = bands.where((F.col("r") >= 0) & (F.col("r") < F.col("n")))
-
-    # Scan 1: sketch bands. A bounded number of them comes to the driver.
-    head = bands.limit(SMALL_BANDS + 1).collect()
-    small = len(head) <= SMALL_BANDS
-    if small:
-        if not head:
-            out = spark.createDataFrame([], _output_schema(vals, groups))
-            return out.drop(_GROUP) if not by else out
-        bands = spark.createDataFrame(head, bands.schema)
-    else:
-        bands = bands.checkpoint(eager=True)
-
-    inband = _band_counts(vals, bands, groups, small)
-    summary = inband.groupBy(*groups, "t").agg(
-        F.sum(F.when(F.col("_side") == -1, F.col("c")).otherwise(0)).alias("below"),
-        F.sum(F.when(F.col("_side") == 0, F.col("c")).otherwise(0)).alias("inside"),
-        F.count(F.when(F.col("_side") == 0, F.lit(1))).alias("distinct_inside"),
-    )
-    checked = bands.join(summary, groups + ["t"], "left").na.fill(0, ["below", "inside", "distinct_inside"])
-    checked = checked.withColumn(
-        "ok", (F.col("below") <= F.col("r")) & (F.col("r") < F.col("below") + F.col("inside"))
-        & (F.col("distinct_inside") <= band_limit))
-
-    if small:
-        # Scan 2: the in-band distinct values come back under a checked limit
-        # and the pick runs on the driver; beyond the limit it stays distributed.
-        counts = inband.limit(COLLECT_LIMIT + 1).collect()
-        if len(counts) <= COLLECT_LIMIT:
-            result_rows, failed = _pick_local(head, counts, groups, band_limit)
-        else:
-            result_rows, failed = _pick_distributed(inband, checked, groups)
-        schema = _output_schema(vals, groups)
-        if failed:
-            start = spark.createDataFrame(
-                [tuple(s[g] for g in groups) + (s["t"], s["r"], s["n"], s["a"], s["b"], s["below"])
-                 for s in failed], _state_schema(vals, groups))
-            result_rows += [tuple(r) for r in
-                            _narrow_and_pick(vals, start, groups, band_limit, True).collect()]
-        result = spark.createDataFrame(result_rows, schema)
-    else:
-        inband = inband.persist(StorageLevel.MEMORY_AND_DISK)
-        checked = checked.checkpoint(eager=True)
-        good = checked.where("ok").select(*groups, "t", "r", "n", "below")
-        picked = _pick(inband.where(F.col("_side") == 0).select(*groups, "t", "_k", "c"), good, groups)
-        bad = checked.where(~F.col("ok"))
-        if bad.limit(1).count() > 0:
-            held = (F.col("below") <= F.col("r")) & (F.col("r") < F.col("below") + F.col("inside"))
-            start = bad.select(*groups, "t", "r", "n", F.when(held, F.col("a")).otherwise(F.col("_kmin")).alias("a"),
-                               F.when(held, F.col("b")).otherwise(F.col("_kmax")).alias("b"),
-                               F.when(held, F.col("below")).otherwise(0).cast("long").alias("below"))
-            picked = picked.unionByName(_narrow_and_pick(vals, start, groups, band_limit, False))
-        result = picked.checkpoint(eager=True)
-        inband.unpersist()
-    if not by:
-        result = result.drop(_GROUP)
-    return result
-
-
-def _pick_local(bands: list, counts: list, groups: list[str], band_limit: int):
-    """Exact pick from collected band counts; returns (rows, bands the sketch missed)."""
-    below: dict[tuple, int] = {}
-    inside: dict[tuple, list] = {}
-    for c in counts:
-        k = tuple(c[g] for g in groups) + (c["t"],)
-        if c["_side"] == -1:
-            below[k] = below.get(k, 0) + c["c"]
-        elif c["_side"] == 0:
-            inside.setdefault(k, []).append((c["_k"], c["c"]))
-    rows, failed = [], []
-    for b in bands:
-        k = tuple(b[g] for g in groups) + (b["t"],)
-        base = below.get(k, 0)
-        vals = sorted(inside.get(k, []))
-        total = sum(c for _, c in vals)
-        r = b["r"]
-        held = base <= r < base + total
-        if not held or len(vals) > band_limit:
-            failed.append(_restart(b, base, held))
-            continue
-        cum = base
-        for v, c in vals:
-            if cum <= r < cum + c:
-                rows.append(k[:-1] + (b["t"], r, b["n"], v, cum))
-                break
-            cum += c
-    return rows, failed
-
-
-def _pick_distributed(inband: DataFrame, checked: DataFrame, groups: list[str]):
-    picked = _pick(inband.where(F.col("_side") == 0).select(*groups, "t", "_k", "c"),
-                   checked.where("ok").select(*groups, "t", "r", "n", "below"), groups)
-    rows = [tuple(r) for r in picked.collect()]
-    failed = [_restart(b, b["below"], b["below"] <= b["r"] < b["below"] + b["inside"])
-              for b in checked.where(~F.col("ok")).collect()]
-    return rows, failed
-
-
-def _restart(band, below: int, held: bool) -> dict:
-    """Where narrowing starts: the band itself if it holds the rank, else the column's whole range."""
-    start = {"a": band["a"], "b": band["b"], "below": below} if held else {
-        "a": band["_kmin"], "b": band["_kmax"], "below": 0}
-    return band.asDict() | start
-
-
-def _band_counts(vals: DataFrame, bands: DataFrame, groups: list[str], small: bool) -> DataFrame:
-    """Per band: one row for the count below it, one per distinct value inside."""
-    b = bands.select(*groups, "t", "a", "b")
-    slotted = vals.join(F.broadcast(b) if small else b, groups).select(
-        *groups, "t",
-        F.when(F.col("_k") < F.col("a"), F.lit(-1))
-         .when(F.col("_k") > F.col("b"), F.lit(1)).otherwise(F.lit(0)).alias("_side"),
-        F.when((F.col("_k") >= F.col("a")) & (F.col("_k") <= F.col("b")), F.col("_k")).alias("_k"),
-    )
-    return slotted.groupBy(*groups, "t", "_side", "_k").agg(F.count(F.lit(1)).alias("c"))
-
-
-def _output_schema(vals: DataFrame, groups: list[str]) -> T.StructType:
-    return T.StructType([vals.schema[g] for g in groups] + [
-        T.StructField("t", T.IntegerType()), T.StructField("r", T.LongType()),
-        T.StructField("n", T.LongType()), T.StructField("value", T.DoubleType()),
-        T.StructField("below", T.LongType())])
-
-
-def _state_schema(vals: DataFrame, groups: list[str]) -> T.StructType:
-    return T.StructType([vals.schema[g] for g in groups] + [
-        T.StructField("t", T.IntegerType()), T.StructField("r", T.LongType()),
-        T.StructField("n", T.LongType()), T.StructField("a", T.DoubleType()),
-        T.StructField("b", T.DoubleType()), T.StructField("below", T.LongType())])
+        for i, t in enumerate(targets)]))
+    return stats.select(*groups, "n", "_kmin", "_kmax", each.alias("_t")).select(
+        *groups, "n", "_kmin", "_kmax", "_t.*").where("r >= 0 and r < n")
+
+
+def band_counts(vals: DataFrame, bands: DataFrame, groups: list[str]) -> DataFrame:
+    """Rows per band and distinct value ``_k`` inside it; those below it share a null ``_k``.
+
+    Values above a band are dropped before anything is shuffled, and those below it
+    are one row per task.
+    """
+    placed = vals.join(bands.select(*groups, "t", "a", "b"), groups).where(F.col("_k") <= F.col("b"))
+    value = F.when(F.col("_k") >= F.col("a"), F.col("_k"))
+    return placed.groupBy(*groups, "t", value.alias("_k")).agg(F.count(F.lit(1)).alias("c"))
 
 
 def _pick(counts: DataFrame, targets: DataFrame, groups: list[str]) -> DataFrame:
     """From distinct values with counts, the one covering each target's rank."""
     w = Window.partitionBy(*groups, "t").orderBy("_k").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.join(targets, groups + ["t"]).withColumn("_cum", F.sum("c").over(w))
+    ranked = counts.join(targets.select(*groups, "t", "r", "n", "below"), [*groups, "t"]).withColumn(
+        "_cum", F.sum("c").over(w))
     start = F.col("below") + F.col("_cum") - F.col("c")
     hit = ranked.where((start <= F.col("r")) & (F.col("r") < F.col("below") + F.col("_cum")))
-    return hit.select(*groups, F.col("t").cast("int").alias("t"), "r", "n",
-                      F.col("_k").alias("value"), start.alias("below"))
-
-
-def _narrow_and_pick(vals: DataFrame, state: DataFrame, groups: list[str], band_limit: int,
-                     small: bool) -> DataFrame:
-    """Shrink each band by equal-width histograms over its value range, then pick."""
-    def within(b: DataFrame) -> DataFrame:
-        joined = vals.join(F.broadcast(b) if small else b, groups)
-        return joined.where((F.col("_k") >= F.col("a")) & (F.col("_k") <= F.col("b")))
-
-    for _ in range(400):
-        rows = within(state)
-        width = F.col("b") - F.col("a")
-        bucket = F.when(width > 0, F.least(
-            F.floor((F.col("_k") - F.col("a")) / width * HISTOGRAM_BUCKETS),
-            F.lit(HISTOGRAM_BUCKETS - 1))).otherwise(F.lit(0))
-        hist = rows.groupBy(*groups, "t", "r", "n", "below", bucket.alias("_bk")).agg(
-            F.count(F.lit(1)).alias("c"), F.min("_k").alias("lo"), F.max("_k").alias("hi"))
-        w = Window.partitionBy(*groups, "t").orderBy("_bk").rowsBetween(Window.unboundedPreceding, 0)
-        hist = hist.withColumn("_cum", F.sum("c").over(w))
-        start = F.col("below") + F.col("_cum") - F.col("c")
-        chosen = hist.where((start <= F.col("r")) & (F.col("r") < F.col("below") + F.col("_cum"))).select(
-            *groups, "t", "r", "n", F.col("lo").alias("a"), F.col("hi").alias("b"), start.alias("below"),
-            ((F.col("c") <= band_limit) | (F.col("lo") == F.col("hi"))).alias("_done"))
-        chosen = _materialize(chosen, small)
-        state = chosen.drop("_done")
-        if chosen.where(~F.col("_done")).limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError("rank selection did not converge")
-    counts = within(state).groupBy(*groups, "t", "_k").agg(F.count(F.lit(1)).alias("c"))
-    return _pick(counts, state.select(*groups, "t", "r", "n", "below"), groups)
+    return hit.select(*groups, "t", "r", "n", F.col("_k").alias("value"), start.alias("below"))
+
+
+def _bucket() -> Column:
+    """Equal-width bucket of ``_k`` between ``a`` and ``b``; these two never share one unless equal.
+
+    Halved and finite positions keep the width finite for any pair of doubles.
+    """
+    def place(name: str) -> Column:
+        return F.greatest(F.least(F.col(name), F.lit(sys.float_info.max)), F.lit(-sys.float_info.max)) / 2
+
+    width = place("b") - place("a")
+    inner = F.when(width > 0, F.floor((place("_k") - place("a")) / width * HISTOGRAM_BUCKETS)).otherwise(0)
+    return F.when(F.col("_k") == F.col("a"), 0).when(F.col("_k") == F.col("b"), HISTOGRAM_BUCKETS - 1).otherwise(
+        F.least(inner, F.lit(HISTOGRAM_BUCKETS - 1)))
+
+
+def _narrowed(vals: DataFrame, bands: DataFrame, groups: list[str], band_limit: int, size: int) -> DataFrame:
+    """Cut each band to the histogram bucket with its rank until it has few rows or one value."""
+    bands = bands.withColumn("done", F.lit(False)).checkpoint(eager=True)
+    w = Window.partitionBy(*groups, "t").orderBy("_bk").rowsBetween(Window.unboundedPreceding, 0)
+    start = F.col("below") + F.col("_cum") - F.col("c")
+    while not bands.where("not done").isEmpty():
+        rows = vals.join(sized(bands.where("not done"), size), groups).where("_k between a and b")
+        hist = rows.groupBy(*groups, "t", "r", "n", "below", _bucket().alias("_bk")).agg(
+            F.count(F.lit(1)).alias("c"), F.min("_k").alias("a"), F.max("_k").alias("b"))
+        chosen = hist.withColumn("_cum", F.sum("c").over(w)).where(
+            (start <= F.col("r")) & (F.col("r") < F.col("below") + F.col("_cum")))
+        done = (F.col("c") <= band_limit) | (F.col("a") == F.col("b"))
+        chosen = chosen.select(*groups, "t", "r", "n", "a", "b", start.alias("below"), done.alias("done"))
+        bands = bands.where("done").unionByName(chosen).checkpoint(eager=True)
+    return bands
 
 
 def quantile_targets(probs: Sequence[float]) -> list[Target]:
@@ -302,48 +191,20 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str] | str, probs: Sequence
     stacked = stacked.where(F.col("_v").isNotNull() & ~F.isnan("_v"))
     keys = list(by) + ["column_name"]
     picked = select_ranks(stacked, "_v", quantile_targets(probs), by=keys)
-    prob = F.element_at(F.array(*[F.lit(float(p)) for p in probs]), (F.col("t") / 2).cast("int") + 1)
-    tagged = picked.withColumn("p", prob).withColumn("_hi", (F.col("t") % 2) == 1)
-    lo = tagged.where(~F.col("_hi")).select(*keys, "p", "n", F.col("value").alias("v_lo"))
-    hi = tagged.where(F.col("_hi")).select(*keys, "p", F.col("value").alias("v_hi"))
-    h = F.col("p") * (F.col("n") - 1)
-    return lo.join(hi, keys + ["p"]).select(
-        *keys, "p", lerp(F.col("v_lo"), F.col("v_hi"), h - F.floor(h)).alias("value"))
-
-
-def _lerp_py(a: float, b: float, t: float) -> float:
-    diff = b - a
-    return b - diff * (1.0 - t) if t >= 0.5 else a + diff * t
+    pairs = picked.groupBy(*keys, F.expr("t div 2").alias("t")).agg(
+        F.first("n").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
+    p = F.get(F.array(*[F.lit(float(p)) for p in probs]), F.col("t"))
+    h = p * (F.col("n") - 1)
+    return pairs.select(*keys, p.alias("p"), lerp(F.col("low"), F.col("high"), h - F.floor(h)).alias("value"))
 
 
 def quantile_dict(df: DataFrame, columns: Sequence[str] | str, probs: Sequence[float]) -> dict:
     """Exact quantiles as ``{column: [value per p]}`` on the driver (None when empty)."""
     cols = [columns] if isinstance(columns, str) else list(columns)
-    stacked = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("_v")) for c in cols
-    ])).alias("_s")).select("_s.*")
-    stacked = stacked.where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    rows = select_ranks(stacked, "_v", quantile_targets(probs), by=["column_name"]).collect()
-    got = {(r["column_name"], r["t"]): r for r in rows}
-    out = {}
-    for c in cols:
-        vals = []
-        for i, p in enumerate(probs):
-            lo, hi = got.get((c, 2 * i)), got.get((c, 2 * i + 1))
-            if lo is None or hi is None:
-                vals.append(None)
-                continue
-            h = float(p) * (lo["n"] - 1)
-            vals.append(_lerp_py(lo["value"], hi["value"], h - float(int(h // 1))))
-        out[c] = vals
-    return out
+    got = {(r["column_name"], r["p"]): r["value"] for r in exact_quantiles(df, cols, probs).collect()}
+    return {c: [got.get((c, float(p))) for p in probs] for c in cols}
 
 
 def quantile_values(df: DataFrame, column: str, probs: Sequence[float]) -> list[float | None]:
     """Exact quantiles of one column as a driver-side list (None when empty)."""
     return quantile_dict(df, column, probs)[column]
-
-
-def result_schema(by_fields: list[T.StructField]) -> T.StructType:
-    return T.StructType(by_fields + [T.StructField("p", T.DoubleType()),
-                                     T.StructField("value", T.DoubleType())])

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phiscope.operators.ranks import exact_quantiles, quantile_dict, SKETCH_ACCURACY
+from phiscope.operators.sides import sized
 
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -157,7 +158,8 @@ def box_stats(df: DataFrame, group_expr, value: str) -> DataFrame:
     wide = wide.toDF("group_value", "q1", "median", "q3").withColumn("iqr", F.col("q3") - F.col("q1"))
     lo_f = F.col("q1") - 1.5 * F.col("iqr")
     hi_f = F.col("q3") + 1.5 * F.col("iqr")
-    joined = kept.join(wide, "group_value")
+    wide = wide.checkpoint(eager=True)
+    joined = kept.join(sized(wide, wide.count()), "group_value")
     fences = joined.groupBy("group_value").agg(
         F.min(F.when(F.col("_v") >= lo_f, F.col("_v"))).alias("lower_whisker"),
         F.max(F.when(F.col("_v") <= hi_f, F.col("_v"))).alias("upper_whisker"),

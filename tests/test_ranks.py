@@ -2,8 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from phiscope.operators import ranks
-from phiscope.operators.ranks import Target, exact_quantiles, quantile_values, select_ranks
+from phiscope.operators.ranks import Target, band_counts, exact_quantiles, quantile_values, select_ranks
 
 
 def test_hand_case(spark):
@@ -52,3 +51,19 @@ def test_narrowing_path_is_exact(spark, monkeypatch):
 def test_empty_input(spark):
     df = spark.createDataFrame([(None,)], "v double")
     assert quantile_values(df, "v", [0.5]) == [None]
+
+
+def test_only_values_inside_a_band_are_kept_apart(spark):
+    values = spark.range(1000).selectExpr("0 as g", "cast(id % 500 as double) as _k")
+    bands = spark.createDataFrame([(0, 0, 10.0, 12.0)], "g int, t int, a double, b double")
+    found = {r["_k"]: r["c"] for r in band_counts(values, bands, ["g"]).collect()}
+    assert found == {None: 20, 10.0: 2, 11.0: 2, 12.0: 2}
+
+
+def test_narrowing_separates_extreme_values(spark):
+    top = np.finfo(float).max
+    vals = [-np.inf] * 30 + [-top, -1.0, 0.0, 5e-324, 1e-323, 1.0, top] * 30 + [np.inf] * 30
+    df = spark.createDataFrame([(float(v),) for v in vals], "v double")
+    targets = [Target(r / 270, (lambda r=r: F.lit(r))) for r in range(5, 270, 30)]
+    found = select_ranks(df, "v", targets, accuracy=5, band_limit=2).collect()
+    assert {r["r"]: r["value"] for r in found} == {r: sorted(vals)[r] for r in range(5, 270, 30)}
