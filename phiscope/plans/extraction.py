@@ -52,9 +52,13 @@ def detection_measures(lm_rows: DataFrame) -> DataFrame:
 
 def latest_detection(lm_rows: DataFrame) -> DataFrame:
     """Each photo's most recent detector run, reduced to its measures before the shuffle."""
-    m = detection_measures(lm_rows)
-    cols = [c for c in m.columns if c != "path"]
-    latest = m.groupBy("path").agg(F.max_by(F.struct(*cols), F.col("detected_at")).alias("_d"))
+    return latest_measures(detection_measures(lm_rows))
+
+
+def latest_measures(measures: DataFrame) -> DataFrame:
+    """The most recent of each photo's detector runs that are already reduced to measures."""
+    cols = [c for c in measures.columns if c != "path"]
+    latest = measures.groupBy("path").agg(F.max_by(F.struct(*cols), F.col("detected_at")).alias("_d"))
     return latest.select("path", "_d.*")
 
 

@@ -1,35 +1,25 @@
-"""The extraction job as a Structured Streaming upsert.
-
-Photo listings and detector output arrive as two file streams; the roster is
-a static table. Every micro-batch merges into three tables kept under the
-output folder, each keyed by path:
-
-* ``photos``: listed photos (repeats change nothing);
-* ``detections``: each photo's latest detector run, reduced to its measures
-  (latest ``detected_at`` wins whatever the arrival order, so late and
-  re-run detections are accepted at any age);
-* ``table``: the measurement rows, recomputed only for the paths the batch
-  touched.
-
-Each batch writes new versions named by its batch id and then a commit
-marker. Spark replays an unfinished batch after a restart with the same id,
-which rewrites the same versions from the last committed ones, so a stop and
-restart from the checkpoint loses and repeats nothing.
+"""The extraction job as a stream: one current measurement row per photo.
+
+Photos and detector output arrive in any order and are merged in micro-batches.
+A batch writes only what it brings: its photos, its detections, and new
+measurement rows for the photos that either of them touches. Readers take each
+photo's row from its latest batch, so nothing stored is ever rewritten. A batch
+counts once its marker is written; a batch that broke off starts over in folders
+of its own, and one that is repeated after its marker changes nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from phiscope.functions.text import stem_lower
 from phiscope.plans import extraction
 from phiscope.sources import images
 from phiscope.sources.tables import EXTRACTED, IMAGE_FILES, LANDMARKS
 
-TABLES = ["photos", "detections", "table"]
-
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -37,76 +27,64 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def committed_batches(spark: SparkSession, output: str) -> list[int]:
+def _committed(spark: SparkSession, output: str) -> list[str]:
+    """Folder names of the finished batches, in order."""
     fs, p = _fs(spark, f"{output}/_commits")
-    if not fs.exists(p):
-        return []
-    return sorted(int(s.getPath().getName()) for s in fs.listStatus(p))
-
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
 
-def _commit(spark: SparkSession, output: str, batch_id: int) -> None:
-    fs, p = _fs(spark, f"{output}/_commits/{batch_id}")
-    fs.create(p, True).close()
 
-
-def _version(output: str, table: str, batch_id: int) -> str:
-    return f"{output}/{table}/b{batch_id:08d}"
+def committed_batches(spark: SparkSession, output: str) -> list[int]:
+    return [int(name.split("-")[0]) for name in _committed(spark, output)]
 
 
-def current(spark: SparkSession, output: str, table: str = "table", before: int | None = None) -> DataFrame | None:
-    """The latest committed version of one state table (optionally before a batch)."""
-    done = [b for b in committed_batches(spark, output) if before is None or b < before]
-    if not done:
-        return None
-    return spark.read.parquet(_version(output, table, done[-1]))
+def _read(spark: SparkSession, output: str, table: str, parts: list[str]) -> DataFrame:
+    return spark.read.parquet(*[f"{output}/{table}/{part}" for part in parts])
 
 
 def measurement_table(spark: SparkSession, output: str) -> DataFrame:
     """The stream's current measurement table (empty before the first commit)."""
-    got = current(spark, output)
-    return got if got is not None else spark.createDataFrame([], EXTRACTED)
+    parts = _committed(spark, output)
+    if not parts:
+        return spark.createDataFrame([], EXTRACTED)
+    rows = _read(spark, output, "table", parts)
+    row = F.struct(*[c for c in rows.columns if c != "batch"])
+    return rows.groupBy("path").agg(F.max_by(row, "batch").alias("row")).select("row.*")
 
 
 def _merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, output: str, people: DataFrame) -> None:
     if batch_id in committed_batches(spark, output):
         return
+    part = f"{batch_id:010d}-{uuid.uuid4().hex}"
+    parts = [*_committed(spark, output), part]
     batch = batch.persist()
-    new_photos = images.image_file_scan(batch.where(F.col("_kind") == "photo").select(
-        "path", "modification_time", "length", "head"))
-    new_dets = extraction.latest_detection(batch.where(F.col("_kind") == "landmarks").select(
-        "path", "detected_at", "width", "height", "landmarks"))
-    old_photos = current(spark, output, "photos", before=batch_id)
-    old_dets = current(spark, output, "detections", before=batch_id)
-    old_table = current(spark, output, "table", before=batch_id)
-
-    photos = new_photos if old_photos is None else old_photos.unionByName(new_photos)
-    photos = photos.dropDuplicates(["path"])
-    dets = new_dets if old_dets is None else old_dets.unionByName(new_dets)
-    cols = [c for c in dets.columns if c != "path"]
-    dets = dets.groupBy("path").agg(F.max_by(F.struct(*cols), F.col("detected_at")).alias("_d")).select("path", "_d.*")
-    photos.write.mode("overwrite").parquet(_version(output, "photos", batch_id))
-    dets.write.mode("overwrite").parquet(_version(output, "detections", batch_id))
-    photos = spark.read.parquet(_version(output, "photos", batch_id))
-    dets = spark.read.parquet(_version(output, "detections", batch_id))
-
-    touched = new_photos.select("path").unionByName(new_dets.select("path")).distinct()
-    changed_photos = photos.join(touched, "path", "left_semi")
-    fresh = extraction.measurement_rows_from_latest(changed_photos, dets, people)
-    if old_table is None:
-        table = fresh
-    else:
-        table = old_table.join(touched, "path", "left_anti").unionByName(fresh)
-    table.write.mode("overwrite").parquet(_version(output, "table", batch_id))
+    images.image_file_scan(batch.where(F.col("_kind") == "photo").select(
+        "path", "modification_time", "length", "head")).write.parquet(f"{output}/photos/{part}")
+    extraction.latest_detection(batch.where(F.col("_kind") == "landmarks").select(
+        "path", "detected_at", "width", "height", "landmarks")).write.parquet(f"{output}/detections/{part}")
     batch.unpersist()
-    _commit(spark, output, batch_id)
+
+    touched = _read(spark, output, "photos", [part]).select("path").unionByName(
+        _read(spark, output, "detections", [part]).select("path")).distinct()
+    photos = _read(spark, output, "photos", parts).join(touched, "path", "left_semi").dropDuplicates(["path"])
+    detections = _read(spark, output, "detections", parts).join(touched, "path", "left_semi")
+    latest = extraction.latest_measures(detections)
+    fresh = extraction.measurement_rows_from_latest(photos, latest, people)
+    fresh.withColumn("batch", F.lit(batch_id)).write.parquet(f"{output}/table/{part}")
+    fs, p = _fs(spark, f"{output}/_commits/{part}")
+    fs.create(p, False).close()
 
 
 def start(spark: SparkSession, photos_dir: str, landmarks_dir: str, people: DataFrame, output: str,
           checkpoint: str, files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
     """Start the upsert stream over two folders of Parquet files.
 
-    ``people`` is the cleaned, de-duplicated roster used for name matching.
+    ``people`` is the cleaned, de-duplicated roster used for name matching. An
+    output that was begun under another checkpoint is refused: a new checkpoint
+    numbers its batches from 0 again, and they would pass for finished ones.
     """
+    fs, metadata = _fs(spark, f"{checkpoint}/metadata")
+    if committed_batches(spark, output) and not fs.exists(metadata):
+        raise ValueError(f"{output} holds batches of another checkpoint than {checkpoint}")
     photo_stream = spark.readStream.schema(IMAGE_FILES).option("maxFilesPerTrigger", files_per_trigger) \
         .parquet(photos_dir)
     lm_stream = spark.readStream.schema(LANDMARKS).option("maxFilesPerTrigger", files_per_trigger) \
