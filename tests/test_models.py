@@ -130,14 +130,14 @@ def auc(y, s):
 
 
 def roc(y, s):
-    order_ = np.argsort(-s, kind="stable")
-    ys, ss = y[order_], s[order_]
-    distinct = np.r_[np.where(np.diff(ss))[0], len(ss) - 1]
-    tps = np.cumsum(ys)[distinct]
-    fps = (1 + distinct) - tps
-    keep = np.where(np.r_[True, np.logical_or(np.diff(fps, 2), np.diff(tps, 2)), True])[0]
-    fps, tps = np.r_[0, fps[keep]], np.r_[0, tps[keep]]
-    return fps / fps[-1], tps / tps[-1]
+    """Rates at each distinct score, without points that lie as far from the one before as from the next."""
+    counts = [(int((y[s >= x] == 0).sum()), int((y[s >= x] == 1).sum())) for x in sorted(set(s), reverse=True)]
+    corners = [(0, 0)]
+    for i, (fp, tp) in enumerate(counts):
+        inner = 0 < i < len(counts) - 1
+        if not inner or (2 * fp, 2 * tp) != tuple(map(sum, zip(counts[i - 1], counts[i + 1]))):
+            corners.append((fp, tp))
+    return [fp / (y == 0).sum() for fp, _ in corners], [tp / (y == 1).sum() for _, tp in corners]
 
 
 def test_roc_and_auc(spark, sf001, m):
