@@ -25,10 +25,10 @@ SIMILARITY = 0.8
 SKETCHES = 20
 #: Shingles per sketch.
 DEPTH = 4
-#: Sketches take turns in so many orders of preference for the text others are compared with.
-ORDERS = 4
-#: The same for texts that no leader took, which are matched by a sketch and one of the next SECOND sketches.
-SECOND, SECOND_ORDERS = 5, 19
+#: 64-bit words of a text's parity, which bounds its similarity to others.
+WORDS = 16
+#: Texts under one key that are searched together.
+BLOCK = 500
 _POSITION = np.uint64(2**24 - 1)
 
 
@@ -58,6 +58,16 @@ def sketch(items: Ragged, sketches: int = SKETCHES, depth: int = DEPTH) -> np.nd
     return out
 
 
+def parity(items: Ragged) -> np.ndarray:
+    """A row of WORDS words per text: each bit tells if an odd number of its shingles hash there."""
+    out = np.zeros((len(items.starts) - 1) * WORDS, np.uint64)
+    row = np.repeat(np.arange(len(items.starts) - 1), np.diff(items.starts))
+    drawn = mix(items.values)
+    word = (drawn >> np.uint64(6)) % np.uint64(WORDS)
+    np.bitwise_xor.at(out, row * WORDS + word.astype(np.int64), np.uint64(1) << (drawn & np.uint64(63)))
+    return out.view(np.int64)
+
+
 def aligned_share(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Shingles that a banded alignment matches, as a share of all shingles of both texts.
 
@@ -88,10 +98,13 @@ def _shingled(texts: pa.Array) -> Iterator[tuple[int, Ragged]]:
 
 def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [sketch(items).ravel() for _, items in _shingled(batch.column("text"))]
-        ends = pa.array(np.arange(len(batch) + 1) * SKETCHES, pa.int32())
-        values = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, np.int64), *found])))
-        yield pa.RecordBatch.from_arrays([*batch.columns[:3], values], ["id", "print", "check", "sketch"])
+        found = [(sketch(items).ravel(), parity(items), np.diff(items.starts)) for _, items in _shingled(batch.column("text"))]
+        sketches, parities, sizes = (np.concatenate([np.zeros(0, np.int64), *part]) for part in zip(*found)) if found else [
+            np.zeros(0, np.int64)] * 3
+        lists = [pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1) * n, pa.int32()), pa.array(values))
+                 for n, values in ((SKETCHES, sketches), (WORDS, parities))]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], *lists, pa.array(sizes)],
+                                         ["id", "print", "check", "sketch", "parity", "size"])
 
 
 def _align_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,18 +117,48 @@ def _align_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), share], ["a", "b", "share"])
 
 
-def _led(keys: DataFrame, orders: int) -> DataFrame:
-    """Match all texts under a key with one of them, as the pair ``a <= b``.
+def _search_cell(cell: pa.Table, similarity: float, most: int) -> pa.Table:
+    """Pairs of texts of different classes that may be similar, at most ``most`` for two classes.
 
-    Who leads depends on ``turn``, in ``orders`` ways, so a text that one leader
-    turns down meets others. Adds a and b to the columns turn, key, id, ...
+    The bits in which two parities differ are no more than the shingles that only
+    one of the texts has, so no similar pair is passed over. ``more`` marks classes
+    with further pairs.
     """
-    leaders = keys.groupBy("turn", "key").agg(
-        F.min(F.struct(F.xxhash64(F.col("turn") % orders, "id").alias("draw"), "id")).alias("first"),
-        F.count("*").alias("n"))
-    leaders = leaders.where("n > 1").select("turn", "key", F.col("first.id").alias("leader"))
-    return keys.join(leaders, ["turn", "key"]).withColumns(
-        {"a": F.least("id", "leader"), "b": F.greatest("id", "leader")}).drop("leader")
+    ids, classes, sizes, block = (cell.column(c).to_numpy() for c in ("id", "class", "size", "block"))
+    bits = np.unpackbits(cell.column("parity").combine_chunks().flatten().to_numpy().view(np.uint8)).reshape(len(ids), -1)
+    bits = bits.astype(np.float32)
+    ones = bits.sum(axis=1)
+    apart = np.maximum(ones[:, None] + ones - 2 * (bits @ bits.T), np.abs(sizes[:, None] - sizes))
+    near = apart <= (sizes[:, None] + sizes) * ((1 - similarity) / (1 + similarity)) + 1e-6
+    near &= classes[:, None] < classes
+    if (block != block[0]).any():  # pairs within a block have a cell of their own
+        near &= block[:, None] != block
+    i, j = np.nonzero(near)
+    order = np.lexsort((apart[i, j], classes[j], classes[i]))
+    i, j = i[order], j[order]
+    first = np.ones(len(i), bool)
+    first[1:] = (classes[i][1:] != classes[i][:-1]) | (classes[j][1:] != classes[j][:-1])
+    starts = np.flatnonzero(first)
+    lengths = np.diff(np.append(starts, len(i)))
+    kept = np.arange(len(i)) - np.repeat(starts, lengths) < most
+    more = np.repeat(lengths > most, lengths)[kept]
+    i, j = ids[i[kept]], ids[j[kept]]
+    return pa.table({"a": np.minimum(i, j), "b": np.maximum(i, j), "more": more})
+
+
+def _between_classes(texts: DataFrame, similarity: float, most: int) -> DataFrame:
+    """Search all texts under each key for similar pairs of different classes.
+
+    ``texts`` has turn, key, the key's number of texts ``n``, id, class, size and
+    parity. Large keys are cut into blocks, and every two blocks meet in a cell.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK)
+    cells = texts.withColumn("block", F.pmod(F.xxhash64("id"), blocks)).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    cells = cells.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    return cells.select("turn", "key", "low", "high", "id", "class", "size", "block", "parity").groupBy(
+        "turn", "key", "low", "high").applyInArrow(
+        lambda cell: _search_cell(cell, similarity, most), "a long, b long, more boolean")
 
 
 def _aligned(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -128,25 +171,32 @@ def _aligned(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def similar_texts(sketched: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """Links ``a, b`` between similar texts among ``id, sketch``; ``docs`` holds id and text.
+    """Links ``a, b`` that connect all similar texts among ``id, sketch, size, parity``; ``docs`` holds id and text.
 
-    A text that its leader turns down may still be similar to others under the
-    same key. It is matched again with leaders that share a second sketch with it.
+    First all texts under a key are compared with its leader, the text that meets
+    most others under its keys, such as the original of many copies. Then all other
+    texts under a key are searched for pairs of different classes, until every pair
+    that may be similar is compared or in one class.
     """
     keys = sketched.select("id", F.posexplode("sketch").alias("turn", "key")).where("key <> 0")
-    matched = stored(_led(keys, ORDERS))
-    first = _aligned(matched.select("a", "b").where("a < b").distinct(), docs)
-
-    lost = F.coalesce(F.col("share") < similarity, F.lit(False))
-    judged = matched.join(first, ["a", "b"], "left").select("turn", "key", "id", lost.alias("lost"))
-    open_keys = judged.where("lost").select("turn", "key").distinct()
-    other = F.explode(F.transform(F.sequence(F.lit(1), F.lit(SECOND)), lambda i: (F.col("turn") + i) % SKETCHES))
-    again = judged.join(open_keys, ["turn", "key"]).join(sketched, "id").withColumn("other", other)
-    again = again.select("id", "lost", F.col("turn") + F.col("other") * SKETCHES,
-                         F.xxhash64("key", F.get("sketch", F.col("other")))).toDF("id", "lost", "turn", "key")
-    pairs = _led(again, SECOND_ORDERS).where("lost and a < b").select("a", "b").distinct()
-    second = _aligned(stored(pairs.join(first.select("a", "b"), ["a", "b"], "left_anti")), docs)
-    return first.union(second).where(F.col("share") >= similarity).select("a", "b")
+    shared = stored(keys.join(keys.groupBy("turn", "key").agg(F.count("*").alias("n")).where("n > 1"), ["turn", "key"]))
+    leaders = shared.join(shared.groupBy("id").agg(F.sum("n").alias("met")), "id").groupBy("turn", "key").agg(
+        F.max(F.struct("met", "id")).alias("first")).select("turn", "key", F.col("first.id").alias("leader"))
+    led = stored(shared.drop("n").join(leaders, ["turn", "key"]).where("id <> leader"))
+    compared = _aligned(led.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct(), docs)
+    most = 4  # a few pairs join most classes; only those still apart need all of theirs
+    while True:
+        roots = components(compared.where(F.col("share") >= similarity).select("a", "b")).withColumnRenamed("node", "id")
+        rest = led.join(roots, "id", "left").select("turn", "key", "id", F.coalesce("root", "id").alias("class"))
+        mixed = rest.groupBy("turn", "key").agg(
+            F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+        rest = rest.join(mixed.select("turn", "key", "n"), ["turn", "key"]).join(sketched.drop("sketch"), "id")
+        found = stored(_between_classes(rest, similarity, most))
+        fresh = found.select("a", "b").distinct().join(compared.select("a", "b"), ["a", "b"], "left_anti")
+        compared = compared.union(_aligned(stored(fresh), docs))
+        if found.where("more").isEmpty():
+            return compared.where(F.col("share") >= similarity).select("a", "b")
+        most *= 1_000
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -165,9 +215,11 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     usable = docs.where("doc_id is not null and text is not null").select(
         F.col("doc_id").alias("id"), F.xxhash64("text").alias("print"), F.xxhash64(F.lit(1), "text").alias("check"),
         "text")
-    sketched = stored(usable.mapInArrow(_sketch_batches, "id long, print long, check long, sketch array<long>"))
+    sketched = stored(usable.mapInArrow(_sketch_batches, "id long, print long, check long, sketch array<long>, "
+                                                "parity array<long>, size long"))
     prints = stored(sketched.groupBy("print", "check").agg(F.min("id").alias("first_id"), F.count("*").alias("copies")))
-    once = sketched.join(prints, ["print", "check"]).where("id = first_id").dropDuplicates(["id"]).select("id", "sketch")
+    once = sketched.join(prints, ["print", "check"]).where("id = first_id").dropDuplicates(["id"]).select(
+        "id", "sketch", "parity", "size")
     links = stored(similar_texts(stored(once), usable, similarity))
 
     roots = components(links)

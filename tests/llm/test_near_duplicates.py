@@ -47,6 +47,28 @@ def test_classes_match_comparing_all_pairs(spark, prose, rng):
     assert {r.doc_id: r.class_id for r in near_duplicates(docs).collect()} == roots_of(texts, links)
 
 
+def test_an_original_holds_its_copies_together(spark, prose, rng):
+    original = prose(500).split()
+    texts = [" ".join(original)]
+    for _ in range(600):  # similar to the original, but not to each other
+        words = list(original)
+        for k in range(8):
+            words[k * 62 + rng.randrange(5, 57)] = prose(1, "vwxyz")
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts, 1)), "doc_id long, text string")
+    assert {r.class_id for r in near_duplicates(docs).collect()} == {1}
+
+
+def test_finds_pairs_that_no_leader_joins(spark, prose):
+    passage = prose(200)  # all texts share it, so they meet under its keys
+    texts = []
+    for _ in range(600):
+        own = prose(100)
+        texts += [f"{passage} {own} {prose(5)}", f"{passage} {own} {prose(5)}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert all(r.class_id == r.doc_id // 2 * 2 for r in near_duplicates(docs).collect())
+
+
 def test_odd_rows(spark, prose):
     long = prose(30_000)
     rows = [(1, None), (2, None), (3, ""), (4, ""), (5, "!!"), (6, "!?"), (7, "one two"), (8, "One, two."), (9, "one"), (None, "one"),
