@@ -76,14 +76,17 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit(labelled: DataFrame, texts: int = TRAINING_TEXTS, per_language: int = GRAMS_PER_LANGUAGE) -> Filters | None:
     """Learn the filters from the columns ``text`` and ``lang``; None if no row has both.
 
-    Above ``texts`` rows, a fixed share is used: those with the smallest text hashes.
+    Every language may use an equal part of ``texts`` rows. Of one with more rows, a
+    fixed share is used: those with the smallest text hashes.
     """
     labelled = labelled.select("text", "lang").dropna()
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
         return None
-    share = min(1.0, texts / sum(sizes.values()))
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    parts = 10**15
+    shares = {lang: min(parts, int(parts * texts / len(sizes) / n)) for lang, n in sizes.items()}
+    share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("lang")]
+    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(parts)) < share)
     counted = chosen.mapInArrow(_count_grams, "lang string, gram long, times long")
     counted = counted.groupBy("lang", "gram").agg(F.sum("times").alias("times")).where("times > 1")
     languages = sorted(sizes)
