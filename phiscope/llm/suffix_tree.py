@@ -30,9 +30,10 @@ from phiscope.llm.tokens import characters, tokens
 SEPARATORS = characters(" \t\n\x0b\x0c\r")
 #: Words of the longest context.
 DEPTH = 2
-#: Occurrences that a context needs to become a state, and a next word to be predicted by a state itself.
-CONTEXT = 10
-NEXT = 2
+#: Share of all words that a context must precede to become a state.
+CONTEXT = 3e-5
+#: Occurrences that a next word needs to be predicted by a state itself.
+NEXT = 3
 #: Part of each count that a state holds back for its suffix.
 DISCOUNT = 0.75
 #: Natural logarithms that a state must save over its suffix, over all its occurrences.
@@ -133,7 +134,7 @@ def _level(counts: DataFrame, shorter: DataFrame, next_count: int, divergence: f
     return entries, states.select(F.col("state").alias("key"), F.log("held").alias("gain"))
 
 
-def fit(docs: DataFrame, depth: int = DEPTH, context: int = CONTEXT, next_count: int = NEXT,
+def fit(docs: DataFrame, depth: int = DEPTH, context: float = CONTEXT, next_count: int = NEXT,
         divergence: float = DIVERGENCE) -> tuple[DataFrame, int, int]:
     """Learn the model from ``text``. Returns its table, the number of tokens and that of distinct ones.
 
@@ -146,7 +147,7 @@ def fit(docs: DataFrame, depth: int = DEPTH, context: int = CONTEXT, next_count:
     level = words.select("key", "n", (base - F.log(F.lit(total + distinct + 1.0))).alias("log_p"))
     values = words.select("key", "n", base.alias("base"), F.lit(0.0).alias("gain"))
     for size in range(1, depth + 1):
-        frequent = level.where(F.col("n") >= context).select("key")
+        frequent = level.where(F.col("n") >= context * total).select("key")
         counts = _counts(docs, size, key_bits(frequent)).join(frequent.withColumnRenamed("key", "state"), "state", "left_semi")
         level, states = _level(counts, level, next_count, divergence)
         level = stored(level)

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from phiscope.llm.words import mix
 
 BLOCK_BYTES = 4 << 20
+_HASHED_BYTES = 1 << 18
 _STEP = 0x9E3779B97F4A7C15
 _CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 
@@ -37,7 +38,7 @@ class Tokens(NamedTuple):
     def hashes(self) -> np.ndarray:
         """A hash per word that depends on its bytes only."""
         out = np.empty(len(self.begin), np.uint64)
-        cuts = np.unique(np.append(np.searchsorted(self.begin, np.arange(0, len(self.data), BLOCK_BYTES)), len(out)))
+        cuts = np.unique(np.append(np.searchsorted(self.begin, np.arange(0, len(self.data), _HASHED_BYTES)), len(out)))
         for i, j in zip(cuts[:-1], cuts[1:]):
             first, last = self.begin[i], self.end[j - 1]
             size = 1 << int(last - first).bit_length()

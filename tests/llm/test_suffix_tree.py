@@ -36,7 +36,7 @@ def brute(train, texts, depth, context, next_count, divergence):
         for state, following in counts[size].items():
             n = following.total()
             own = {w: (c - 0.75) / n for w, c in following.items() if c >= next_count}
-            if n < context or not own:
+            if n < context * total or not own:
                 continue
             held = 1 - sum(own.values())
             seen = {w: (own[w] + held * p(state[1:], w), p(state[1:], w)) for w in own}
@@ -61,9 +61,9 @@ def test_equals_a_tree_of_dictionaries(spark, monkeypatch, depth, slots):
     others = ["the red hen", "unseen words the old", None, "", " \t"]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
     new = spark.createDataFrame(list(enumerate(texts + others)), "doc_id long, text string")
-    model, total, distinct = suffix_tree.fit(df, depth, context=20, next_count=2, divergence=3.0)
+    model, total, distinct = suffix_tree.fit(df, depth, context=0.005, next_count=2, divergence=3.0)
     found = suffix_tree.score(new, model, total, distinct, depth).orderBy("doc_id").collect()
-    expected, states = brute(texts, texts + others, depth, 20, 2, 3.0)
+    expected, states = brute(texts, texts + others, depth, 0.005, 2, 3.0)
     assert states > 10 and len(found) == len(expected)
     for row, (tokens, known, base, score) in zip(found, expected):
         assert (row.n_tokens, row.n_known) == (tokens, known)
