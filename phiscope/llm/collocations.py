@@ -38,12 +38,23 @@ def _languages(batch: pa.RecordBatch) -> pa.DictionaryArray:
     return pc.fill_null(batch.column("lang").cast(pa.string()), UNKNOWN).dictionary_encode()
 
 
-def _pairs(block: Tokens, lang: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A key for each two neighbouring words, with a word's language mixed in, and whether one piece holds both."""
-    hashes, rows = block.hashes(), block.rows
-    piece = np.cumsum(BREAKS[block.data])[block.begin]
-    keys = mix(hashes[:-1] * np.uint64(3) + hashes[1:] + mix(lang[rows[:-1]]))
-    return keys.view(np.int64), (piece[1:] == piece[:-1]) & (rows[1:] == rows[:-1])
+def _runs(block: Tokens, lang: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Follow runs of words through ``sets`` of the frequent keys for two words, three words and so on.
+
+    Returns the keys of the runs one word longer, and for each length from 2 up to that one the words
+    that start such a run in one piece of text, with all of its shorter runs in their sets.
+    """
+    hashes, n = block.hashes(), len(block.begin)
+    part = np.cumsum(BREAKS[block.data])[block.begin] + block.rows  # neither ever falls
+    keys, starts = hashes + mix(lang[block.rows]), [np.ones(n, bool)]
+    for size in range(2, len(sets) + 3):
+        keys = mix(keys[:-1] * np.uint64(3) + hashes[size - 1:])
+        before = starts[-1]
+        inside = before[:len(keys)] & before[1:len(keys) + 1] & (part[size - 1:] == part[:len(keys)])
+        if size < len(sets) + 2:
+            inside &= contained(sets[size - 2], keys)
+        starts.append(np.append(inside, np.zeros(n - len(inside), bool)))
+    return keys.view(np.int64), starts[1:]
 
 
 def _language_hashes(languages: pa.DictionaryArray) -> np.ndarray:
@@ -54,27 +65,26 @@ def _language_hashes(languages: pa.DictionaryArray) -> np.ndarray:
     return by_code[languages.indices.to_numpy()]
 
 
-def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def count_runs(batches: Iterator[pa.RecordBatch], sets: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lang = _language_hashes(_languages(batch))
         for block in tokens(batch.column("text"), SEPARATORS):
-            keys, together = _pairs(block, lang[block.first:])
-            found, n = np.unique(keys[together], return_counts=True)
+            keys, starts = _runs(block, lang[block.first:], sets)
+            found, n = np.unique(keys[starts[-1][:len(keys)]], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["key", "n"])
 
 
-def count_windows(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+def count_windows(batches: Iterator[pa.RecordBatch], sets: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         languages = _languages(batch)
         code, hashed = languages.indices.to_numpy(), _language_hashes(languages)
         for block in tokens(batch.column("text"), SEPARATORS):
             words, codes = block.coded()
-            keys, together = _pairs(block, hashed[block.first:])
-            follows = np.append(together & contained(frequent, keys), False)[:len(codes)]
-            columns, inside = [code[block.first + block.rows], codes], np.ones(len(codes), bool)
+            starts = _runs(block, hashed[block.first:], sets)[1]
+            columns = [code[block.first + block.rows], codes]
             for lead in range(1, LONGEST):  # the word that comes ``lead`` words later, or padding
-                inside = inside & np.append(follows[lead - 1:], np.zeros(lead - 1, bool))[:len(codes)]
-                columns.append(np.where(inside, np.append(codes[lead:], np.zeros(lead, np.int64))[:len(codes)], -1))
+                later = np.append(codes[lead:], np.zeros(lead, np.int64))[:len(codes)]
+                columns.append(np.where(starts[lead - 1], later, -1))
             columns, n = _distinct(columns)
             strings = [words.take(pa.array(c, mask=c < 0)) for c in columns[1:]]
             yield pa.RecordBatch.from_arrays([languages.dictionary.take(pa.array(columns[0])), *strings, pa.array(n)],
@@ -97,10 +107,12 @@ def phrase_counts(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     of a language and is always there.
     """
     docs = docs.select("lang", "text")
-    pairs = docs.mapInArrow(count_pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    bits = key_bits(pairs.where(F.col("n") >= frequent))
+    sets = []
+    for _ in range(2, LONGEST):
+        runs = docs.mapInArrow(lambda batches, known=tuple(sets): count_runs(batches, known), "key long, n long")
+        sets.append(key_bits(runs.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= frequent)))
     schema = "lang string, " + "".join(f"{w} string, " for w in _WORDS) + "n long"
-    windows = docs.mapInArrow(lambda batches: count_windows(batches, bits), schema)
+    windows = docs.mapInArrow(lambda batches: count_windows(batches, sets), schema)
     windows = windows.groupBy("lang", *_WORDS).agg(F.sum("n").alias("n"))
     summed = windows.rollup("lang", *_WORDS).agg(F.sum("n").alias("a"), F.grouping_id().alias("rolled"))
     size = LONGEST - F.length(F.regexp_replace(F.bin("rolled"), "0", ""))  # rolled columns are set bits
