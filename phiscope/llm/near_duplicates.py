@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from phiscope.llm.components import components
 from phiscope.llm.frames import stored, table
+from phiscope.llm.keysets import contained, key_bits
 from phiscope.llm.words import Ragged, hash_words, label_repeats, mix, shingles, text_blocks
 
 SHINGLE = 5
@@ -29,6 +30,10 @@ DEPTH = 4
 WORDS = 16
 #: Texts under one key that are searched together.
 BLOCK = 500
+#: Texts that are aligned with another in one group.
+PARTNERS = 100
+#: Size of the key set that picks the texts to fetch, as a power of two.
+TEXT_BITS = 24
 _POSITION = np.uint64(2**24 - 1)
 
 
@@ -107,14 +112,19 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                                          ["id", "print", "check", "sketch", "parity", "size"])
 
 
-def _align_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sides = []
-        for name in ("text", "other_text"):
-            sides.append([items.values[items.starts[i]:items.starts[i + 1]]
-                          for _, items in _shingled(batch.column(name)) for i in range(len(items.starts) - 1)])
-        share = pa.array([aligned_share(a, b) for a, b in zip(*sides)], pa.float64())
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), share], ["a", "b", "share"])
+def _shingle_lists(texts: pa.Table) -> dict[int, np.ndarray]:
+    ids = texts.column("id").to_pylist()
+    return {ids[first + i]: items.values[items.starts[i]:items.starts[i + 1]]
+            for first, items in _shingled(texts.column("text")) for i in range(len(items.starts) - 1)}
+
+
+def _align_group(leader: pa.Table, others: pa.Table) -> pa.Table:
+    """Align one text with many."""
+    a, b = _shingle_lists(leader), _shingle_lists(others)
+    found = [(i, j, aligned_share(x, y)) for i, x in a.items() for j, y in b.items()]
+    columns = list(zip(*found)) or [(), (), ()]
+    return pa.table({"a": pa.array(columns[0], pa.int64()), "b": pa.array(columns[1], pa.int64()),
+                     "share": pa.array(columns[2], pa.float64())})
 
 
 def _search_cell(cell: pa.Table, similarity: float, most: int) -> pa.Table:
@@ -162,40 +172,57 @@ def _between_classes(texts: DataFrame, similarity: float, most: int) -> DataFram
 
 
 def _aligned(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The similarity ``share`` of each pair ``a, b`` of document ids."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = stored(docs.select("id", "text").join(needed, "id").dropDuplicates(["id"]))
-    both = pairs.join(texts.withColumnRenamed("id", "a"), "a").join(
-        texts.select(F.col("id").alias("b"), F.col("text").alias("other_text")), "b")
-    return stored(both.select("a", "b", "text", "other_text").mapInArrow(_align_batches, "a long, b long, share double"))
+    """The similarity ``share`` of each pair ``a, b`` of document ids; ``a`` should be the one with more partners.
+
+    Only the texts of these pairs are shuffled. That of ``a`` is sent once for every ``PARTNERS`` pairs.
+    """
+    partners = pairs.groupBy("a").agg(F.count("*").alias("n"))
+    pairs = stored(pairs.join(partners, "a").select(
+        "a", "b", F.pmod(F.xxhash64("b"), F.ceil(F.col("n") / PARTNERS)).alias("part")))
+    needed = key_bits(pairs.select(F.explode(F.array(F.xxhash64("a"), F.xxhash64("b"))).alias("key")), TEXT_BITS)
+    names = ["id", "text", "key"]
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(contained(needed, batch.column("key").to_numpy(), TEXT_BITS))).select(names[:2])
+
+    texts = docs.select("id", "text", F.xxhash64("id").alias("key")).mapInArrow(fetch, "id long, text string")
+    leaders, others = (
+        pairs.select(F.col("a").alias(group), F.col("part").alias(part), F.col(side).alias("id")).distinct()
+        .join(texts, "id").dropDuplicates([group, part, "id"])
+        .select(group, part, "id", F.col("text").alias("text"))
+        for group, part, side in (("a", "part", "a"), ("with", "chunk", "b")))
+    grouped = leaders.groupBy("a", "part").cogroup(others.groupBy("with", "chunk"))
+    return stored(grouped.applyInArrow(_align_group, "a long, b long, share double"))
 
 
 def similar_texts(sketched: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """Links ``a, b`` that connect all similar texts among ``id, sketch, size, parity``; ``docs`` holds id and text.
 
-    First all texts under a key are compared with its leader, the text that meets
-    most others under its keys, such as the original of many copies. Then all other
-    texts under a key are searched for pairs of different classes, until every pair
-    that may be similar is compared or in one class.
+    First every text is compared with one leader, that of the texts it shares a key with which meets
+    most others, such as the original of many copies. Then all texts under a key are searched for
+    pairs of different classes, until every pair that may be similar is compared or in one class.
     """
     keys = sketched.select("id", F.posexplode("sketch").alias("turn", "key")).where("key <> 0")
     shared = stored(keys.join(keys.groupBy("turn", "key").agg(F.count("*").alias("n")).where("n > 1"), ["turn", "key"]))
-    leaders = shared.join(shared.groupBy("id").agg(F.sum("n").alias("met")), "id").groupBy("turn", "key").agg(
-        F.max(F.struct("met", "id")).alias("first")).select("turn", "key", F.col("first.id").alias("leader"))
-    led = stored(shared.drop("n").join(leaders, ["turn", "key"]).where("id <> leader"))
-    compared = _aligned(led.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct(), docs)
+    met = shared.groupBy("id").agg(F.sum("n").alias("met"))
+    leaders = shared.join(met, "id").groupBy("turn", "key").agg(F.max(F.struct("met", "id")).alias("leader"))
+    led = shared.join(leaders, ["turn", "key"]).groupBy("id").agg(F.max("leader").alias("leader"))
+    compared = _aligned(led.select(F.col("leader.id").alias("a"), F.col("id").alias("b")).where("a <> b"), docs)
     most = 4  # a few pairs join most classes; only those still apart need all of theirs
     while True:
         roots = components(compared.where(F.col("share") >= similarity).select("a", "b")).withColumnRenamed("node", "id")
-        rest = led.join(roots, "id", "left").select("turn", "key", "id", F.coalesce("root", "id").alias("class"))
+        rest = shared.join(roots, "id", "left").select("turn", "key", "id", F.coalesce("root", "id").alias("class"))
         mixed = rest.groupBy("turn", "key").agg(
             F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
         rest = rest.join(mixed.select("turn", "key", "n"), ["turn", "key"]).join(sketched.drop("sketch"), "id")
         found = stored(_between_classes(rest, similarity, most))
-        fresh = found.select("a", "b").distinct().join(compared.select("a", "b"), ["a", "b"], "left_anti")
-        compared = compared.union(_aligned(stored(fresh), docs))
+        both = compared.select("a", "b").union(compared.select("b", "a"))
+        fresh = stored(found.select("a", "b").distinct().join(both, ["a", "b"], "left_anti"))
+        compared = compared.union(_aligned(fresh, docs))
         if found.where("more").isEmpty():
-            return compared.where(F.col("share") >= similarity).select("a", "b")
+            links = compared.where(F.col("share") >= similarity)
+            return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         most *= 1_000
 
 
