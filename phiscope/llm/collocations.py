@@ -110,7 +110,8 @@ def phrase_counts(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     sets = []
     for _ in range(2, LONGEST):
         runs = docs.mapInArrow(lambda batches, known=tuple(sets): count_runs(batches, known), "key long, n long")
-        sets.append(key_bits(runs.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= frequent)))
+        # most keys of a task are distinct, so they are summed after the shuffle only
+        sets.append(key_bits(runs.repartition("key").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= frequent)))
     schema = "lang string, " + "".join(f"{w} string, " for w in _WORDS) + "n long"
     windows = docs.mapInArrow(lambda batches: count_windows(batches, sets), schema)
     windows = windows.groupBy("lang", *_WORDS).agg(F.sum("n").alias("n"))

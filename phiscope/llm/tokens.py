@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 from phiscope.llm.words import mix
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 _HASHED_BYTES = 1 << 18
 _STEP = 0x9E3779B97F4A7C15
 _CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
@@ -74,13 +74,13 @@ def characters(chars: str) -> np.ndarray:
 
 def tokens(texts: pa.Array, separators: np.ndarray, limit: int = BLOCK_BYTES) -> Iterator[Tokens]:
     """Cut a text column into words, in blocks of about ``limit`` bytes; a text is never split, null is empty."""
-    texts = pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
     first = 0
     while first < len(texts):
         before = ends[first - 1] if first else 0
         stop = max(first + 1, int(np.searchsorted(ends, before + limit, "right")))
-        part = pa.concat_arrays([texts.slice(first, stop - first)])
+        part = pa.concat_arrays([pc.ascii_lower(texts.slice(first, stop - first))])
         offsets = np.frombuffer(part.buffers()[1], np.int64, stop - first + 1, part.offset * 8)
         raw = part.buffers()[2]
         data = np.frombuffer(raw, np.uint8)[offsets[0]:offsets[-1]] if raw is not None else np.zeros(0, np.uint8)
