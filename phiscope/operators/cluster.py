@@ -1,11 +1,11 @@
 """K-means with seeded k-means++ restarts, and exact or sampled silhouettes.
 
-K-means runs many *problems* at once (every restart of every k): each pass
-over the points assigns every point for every active problem and sums the
-members per (problem, cluster) with map-side partial aggregates. Centres are
-a few numbers per problem and travel as a small broadcast table. k-means++
-seeding picks each next centre with probability ∝ D² by an exponential race
-on a hashed uniform, so it is exact, seeded and needs one pass per centre.
+K-means runs many *problems* at once (every restart of every k): in each pass
+over the points, tasks assign theirs for every active problem and send only the
+sums of each cluster's members. Centres are a few numbers per problem and travel
+with the task. k-means++ seeding picks each next centre with probability ∝ D² by
+an exponential race on a hashed uniform, so it is exact, seeded and needs one pass
+per centre.
 
 Silhouettes need every pairwise distance. Points are cut into blocks; each
 (query block, target block) pair meets in one cogrouped NumPy call that sums
@@ -15,10 +15,12 @@ distances per target cluster, and only those sums leave the task.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from typing import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +29,8 @@ from pyspark.sql import types as T
 TOLERANCE = 1e-9
 ROUGH_TOLERANCE = 1e-3
 RESTARTS = 10
+#: Points that are compared with all centres at once.
+STEP = 8192
 
 #: Target and query rows per block of the silhouette kernel, and query rows per NumPy step.
 TARGET_BLOCK = 16384
@@ -45,35 +49,6 @@ def standardize(df: DataFrame, columns: Sequence[str], key: str = "id") -> tuple
     return df.select(key, z.alias("z")), stats
 
 
-def _uniform(seed: Column, pid: Column, step: int, key: Column) -> Column:
-    h = F.xxhash64(seed, pid, F.lit(step), key)
-    return (F.pmod(h, F.lit(1 << 52)).cast("double") + 1.0) / float((1 << 52) + 1)
-
-
-def _centres_table(spark, centres: dict, dims: int, kmax: int) -> DataFrame:
-    """One row per problem with centre coordinates as columns c{j}_{i} (NULL past its k)."""
-    rows = []
-    for pid, cs in centres.items():
-        flat = []
-        for j in range(kmax):
-            flat += [float(v) for v in cs[j]] if j < len(cs) else [None] * dims
-        rows.append((pid, *flat))
-    cols = ", ".join(f"c{j}_{i} double" for j in range(kmax) for i in range(dims))
-    return spark.createDataFrame(rows, f"pid int, {cols}")
-
-
-def _distances(dims: int, kmax: int) -> list[Column]:
-    """Squared distance of z0..z{dims−1} to each centre column set (NULL for absent centres)."""
-    out = []
-    for j in range(kmax):
-        terms = [(F.col(f"z{i}") - F.col(f"c{j}_{i}")) * (F.col(f"z{i}") - F.col(f"c{j}_{i}")) for i in range(dims)]
-        total = terms[0]
-        for t in terms[1:]:
-            total = total + t
-        out.append(total)
-    return out
-
-
 def _nearest(d: list[Column]) -> tuple[Column, Column]:
     """(index of the smallest distance, ties to the first; the smallest distance)."""
     m = F.least(*d) if len(d) > 1 else d[0]
@@ -83,80 +58,102 @@ def _nearest(d: list[Column]) -> tuple[Column, Column]:
     return idx, m
 
 
-def _split(points: DataFrame, dims: int) -> DataFrame:
-    return points.select("id", *[F.col("z")[i].alias(f"z{i}") for i in range(dims)])
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and coordinates of bounded runs of points."""
+    for batch in batches:
+        ids = batch.column("id").to_numpy()
+        z = batch.column("z").flatten().to_numpy().reshape(len(ids), -1) if len(ids) else np.zeros((0, 1))
+        for i in range(0, len(ids), STEP):
+            yield ids[i:i + STEP], z[i:i + STEP]
 
 
-def kmeans_plus_plus(points: DataFrame, problems: dict, dims: int) -> dict:
+def _squares(z: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distance of every point to every centre."""
+    return sum((z[:, i, None] - centres[:, i]) ** 2 for i in range(centres.shape[1]))
+
+
+def _uniform(ids: np.ndarray, *salt: int) -> np.ndarray:
+    """A seeded number in (0, 1) for each id."""
+    x = ids.astype(np.uint64)
+    for s in (*salt, 1):
+        x = (x ^ (x >> np.uint64(29)) ^ np.uint64(s * 0x9E3779B97F4A7C15 % 2**64)) * np.uint64(0xBF58476D1CE4E5B9)
+        x ^= x >> np.uint64(32)
+    return ((x >> np.uint64(12)).astype(float) + 0.5) / 2**52
+
+
+def _first_to_arrive(batches: Iterator[pa.RecordBatch], problems: dict, centres: dict, step: int) -> Iterator[pa.RecordBatch]:
+    """A task's winner of each problem's race for the next centre."""
+    best: dict = {}
+    for ids, z in _blocks(batches):
+        for p, (_, seed) in problems.items():
+            time = _uniform(ids, seed, p, step)
+            if step:
+                apart = _squares(z, np.array(centres[p])).min(axis=1)
+                with np.errstate(divide="ignore"):
+                    time = -np.log(time) / apart
+            i = np.lexsort((ids, time))[0]
+            best[p] = min(best.get(p, (np.inf, np.inf, [])), (time[i], ids[i], z[i].tolist()))
+    columns = [list(c) for c in zip(*[(p, t, z) for p, (t, _, z) in best.items() if z])] or [[], [], []]
+    yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), pa.array(columns[1], pa.float64()),
+                                      pa.array(columns[2], pa.list_(pa.float64()))], ["pid", "time", "z"])
+
+
+def kmeans_plus_plus(points: DataFrame, problems: dict) -> dict:
     """Seeded k-means++ centres for each problem ``{pid: (k, seed)}``."""
-    spark = points.sparkSession
-    info = spark.createDataFrame([(p, k, s) for p, (k, s) in problems.items()], "pid int, k int, seed long")
     centres: dict = {p: [] for p in problems}
-    kmax = max(k for k, _ in problems.values())
-    pids = F.array(*[F.lit(p) for p in problems])
-    flat = _split(points, dims)
-    base = flat.select("*", F.explode(pids).alias("pid")).join(F.broadcast(info), "pid")
-    zs = F.array(*[F.col(f"z{i}") for i in range(dims)])
-    for step in range(kmax):
-        active = [p for p, (k, _) in problems.items() if len(centres[p]) < k]
-        if not active:
-            break
-        rows = base.where(F.col("pid").isin(active))
-        u = _uniform(F.col("seed"), F.col("pid"), step, F.col("id"))
-        if step == 0:
-            key = u
-        else:
-            table = _centres_table(spark, {p: centres[p] for p in active}, dims, step)
-            rows = rows.join(F.broadcast(table), "pid")
-            _, d2 = _nearest(_distances(dims, step))
-            key = F.when(d2 > 0, -F.log(u) / d2).otherwise(F.lit(float("inf")))
-        picked = rows.groupBy("pid").agg(F.min_by(zs, key).alias("c")).collect()
-        for r in picked:
-            centres[r["pid"]].append(list(r["c"]))
+    for step in range(max(k for k, _ in problems.values())):
+        active = {p: (k, seed) for p, (k, seed) in problems.items() if k > step}
+        first = points.select("id", "z").mapInArrow(
+            lambda batches, n=step: _first_to_arrive(batches, active, centres, n), "pid int, time double, z array<double>")
+        for r in first.groupBy("pid").agg(F.min(F.struct("time", "z")).alias("first")).collect():
+            centres[r["pid"]].append(list(r["first"]["z"]))
     return centres
 
 
-def lloyd(points: DataFrame, centres: dict, dims: int, tol: float = TOLERANCE,
-          trace: list | None = None) -> dict:
-    """Lloyd iterations for every problem until centres stop moving.
+def _member_sums(batches: Iterator[pa.RecordBatch], state: dict) -> Iterator[pa.RecordBatch]:
+    """Per problem and cluster: number, squared distances and coordinate sums of a task's points."""
+    centres = {p: np.array(cs) for p, cs in state.items()}
+    total = {p: np.zeros((len(cs), 2 + cs.shape[1])) for p, cs in centres.items()}
+    for _, z in _blocks(batches):
+        for p, cs in centres.items():
+            d2 = _squares(z, cs)
+            own = d2.argmin(axis=1)
+            for i, part in enumerate((None, d2[np.arange(len(z)), own], *z.T)):
+                total[p][:, i] += np.bincount(own, part, len(cs))
+    rows = [(p, j, row.tolist()) for p, sums in total.items() for j, row in enumerate(sums) if row[0]]
+    columns = [list(c) for c in zip(*rows)] or [[], [], []]
+    yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), pa.array(columns[1], pa.int32()),
+                                      pa.array(columns[2], pa.list_(pa.float64()))], ["pid", "cluster", "sums"])
+
 
-    Returns ``{pid: (centres, inertia, sizes)}`` for the final assignment.
+def lloyd(points: DataFrame, centres: dict, tol: float = TOLERANCE, trace: list | None = None) -> dict:
+    """Lloyd iterations for every problem until its centres stop moving or its inertia stops falling.
+
+    Returns ``{pid: (centres, inertia, sizes)}`` for the final assignment. A pass sends one row per
+    task, problem and cluster.
     """
-    spark = points.sparkSession
     state = {p: [list(c) for c in cs] for p, cs in centres.items()}
-    kmax = max(len(cs) for cs in state.values())
-    flat = _split(points, dims)
+    width = 2 + len(next(iter(state.values()))[0])
     result: dict = {}
     active = list(state)
     while active:
-        table = _centres_table(spark, {p: state[p] for p in active}, dims, kmax)
-        pids = F.array(*[F.lit(p) for p in active])
-        rows = flat.select("*", F.explode(pids).alias("pid")).join(F.broadcast(table), "pid")
-        cl, d2 = _nearest(_distances(dims, kmax))
-        assigned = rows.select("pid", *[f"z{i}" for i in range(dims)], cl.alias("cl"), d2.alias("d2"))
-        sums = assigned.groupBy("pid", "cl").agg(
-            F.count(F.lit(1)).alias("n"), F.sum("d2").alias("sse"),
-            *[F.sum(f"z{i}").alias(f"s{i}") for i in range(dims)]).collect()
-        grouped: dict = {}
-        for r in sums:
-            grouped.setdefault(r["pid"], {})[r["cl"]] = r
+        sums = points.select("id", "z").mapInArrow(
+            lambda batches, now={p: state[p] for p in active}: _member_sums(batches, now),
+            "pid int, cluster int, sums array<double>")
+        grouped: dict = {p: {} for p in active}
+        for r in sums.groupBy("pid", "cluster").agg(*[F.sum(F.col("sums")[i]) for i in range(width)]).collect():
+            grouped[r[0]][r[1]] = r[2:]
         still = []
         for p in active:
-            old = state[p]
-            new, sizes, inertia = [], [], 0.0
-            for j, c in enumerate(old):
-                r = grouped.get(p, {}).get(j)
-                if r is None:
-                    new.append(c)
-                    sizes.append(0)
-                else:
-                    new.append([r[f"s{i}"] / r["n"] for i in range(dims)])
-                    sizes.append(r["n"])
-                    inertia += r["sse"]
-            shift = max(abs(a - b) for c0, c1 in zip(old, new) for a, b in zip(c0, c1))
+            found = grouped[p]
+            new = [[v / found[j][0] for v in found[j][2:]] if j in found else c for j, c in enumerate(state[p])]
+            sizes = [int(found[j][0]) if j in found else 0 for j in range(len(new))]
+            inertia = sum(v[1] for v in found.values())
+            shift = max(abs(a - b) for c0, c1 in zip(state[p], new) for a, b in zip(c0, c1))
+            falling = p not in result or inertia < result[p][1] * (1 - 1e-14)
             state[p] = new
             result[p] = (new, inertia, sizes)
-            if shift > tol:
+            if shift > tol and falling:
                 still.append(p)
         active = still
         if trace is not None:
@@ -187,17 +184,15 @@ def fit(points: DataFrame, ks: Sequence[int], restarts: int = RESTARTS, seed: in
     Restarts run until their centres hardly move; only the best one of each k is
     carried on until every centre is the mean of its members. No points, no fits.
     """
-    row = points.select("z").first()
-    if row is None:
+    if points.isEmpty():
         return {}
-    dims = len(row["z"])
     problems = {}
     for k in ks:
         for r in range(restarts):
             problems[len(problems)] = (k, seed * 1000 + r)
-    seeds = kmeans_plus_plus(points, problems, dims)
-    rough = best_runs(lloyd(points, seeds, dims, ROUGH_TOLERANCE), problems)
-    final = lloyd(points, {k: centres for k, (centres, _) in rough.items()}, dims)
+    seeds = kmeans_plus_plus(points, problems)
+    rough = best_runs(lloyd(points, seeds, ROUGH_TOLERANCE), problems)
+    final = lloyd(points, {k: centres for k, (centres, _) in rough.items()})
     return {k: (order_centres(centres), inertia) for k, (centres, inertia, _) in final.items()}
 
 
@@ -263,7 +258,10 @@ def silhouettes(points: DataFrame, queries: DataFrame, ks: Sequence[int]) -> Dat
     nq = max(1, math.ceil(nq_rows / QUERY_BLOCK))
     # Targets are cut into nb blocks and queries into nq blocks; every
     # (target block, query block) pair is one kernel call.
-    dims = len(points.select("x").first()[0])
+    first = points.select("x").first()
+    dims = len(first[0]) if first else 0
+    if not first:
+        return points.select("id", F.lit(0).alias("labeling"), F.lit(0).alias("cluster"), F.lit(0.0).alias("s"))
     xs = [F.col("x")[i].alias(f"x{i}") for i in range(dims)]
     ls = [F.col("labels")[i].alias(f"l{i}") for i in range(len(ks))]
     tgt = points.select(*xs, *ls, F.pmod(F.xxhash64("id"), F.lit(nb)).cast("int").alias("_tb"),

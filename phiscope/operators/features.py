@@ -121,8 +121,8 @@ def fit_preprocess(sets: DataFrame, strategy: str, numeric: Sequence[str] = NUME
     # Moments of the non-null values and null counts; the imputed moments follow.
     aggs = [F.count(F.lit(1)).alias("_n")]
     for c in numeric:
-        aggs += [F.count(c).alias(f"{c}__k"), F.sum(c).alias(f"{c}__s1"),
-                 F.sum(F.col(c) * F.col(c)).alias(f"{c}__s2")]
+        aggs += [F.count(c).alias(f"{c}__k"), F.avg(c).alias(f"{c}__avg"), F.var_pop(c).alias(f"{c}__var"),
+                 F.min(c).alias(f"{c}__min"), F.max(c).alias(f"{c}__max")]
     moments = {r[set_col]: r for r in sets.groupBy(set_col).agg(*aggs).collect()}
     stacked = sets.select(set_col, F.explode(F.array(*[
         F.struct(F.lit(c).alias("_col"), F.col(c).cast("string").alias("_val")) for c in categorical
@@ -140,13 +140,11 @@ def fit_preprocess(sets: DataFrame, strategy: str, numeric: Sequence[str] = NUME
             if fill is None or n == 0:
                 out += [fill, None, 1.0]
                 continue
-            total = (m[f"{c}__s1"] or 0.0) + (n - k) * fill
-            mean = total / n
-            sq = (m[f"{c}__s2"] or 0.0) + (n - k) * fill * fill
-            var = max(sq / n - mean * mean, 0.0)
-            sd = math.sqrt(var)
-            if sd <= 1e-12 * max(1.0, abs(mean)):
-                sd = 1.0
+            own = m[f"{c}__avg"]
+            mean = (k * own + (n - k) * fill) / n
+            var = (k * (m[f"{c}__var"] + (own - mean) ** 2) + (n - k) * (fill - mean) ** 2) / n
+            constant = m[f"{c}__min"] == m[f"{c}__max"] and (k == n or fill == m[f"{c}__min"])
+            sd = 1.0 if constant or var == 0 else math.sqrt(var)
             out += [fill, mean, sd]
         for c in categorical:
             counts = cat_counts.get((s, c), {})

@@ -79,16 +79,19 @@ def components(model: dict) -> list[tuple[int, str, float, float]]:
 def loadings(df: DataFrame, model: dict, n_components: int = 2) -> list[tuple[str, int, float, float]]:
     """(feature, component, loading, biplot vector) for the first components.
 
-    loading = entry·√max(λ, 0); vector = loading·0.8·m, where m is the larger
+    Both are null without two complete rows. loading = entry·√max(λ, 0); vector = loading·0.8·m, where m is the larger
     of the largest component-1 and component-2 scores of the complete rows.
     """
     kept = df.where(complete_rows(model["columns"]))
     mx = kept.agg(*[F.max(score(model, k)).alias(f"s{k}") for k in range(n_components)]).first()
-    m = max(mx[f"s{k}"] for k in range(n_components))
+    m = max((mx[f"s{k}"] for k in range(n_components) if mx[f"s{k}"] is not None), default=None)
     out = []
     for i, c in enumerate(model["columns"]):
         for k in range(n_components):
             lam = model["values"][k]
+            if m is None or lam is None or math.isnan(lam):  # fewer than two complete rows
+                out.append((c, k + 1, None, None))
+                continue
             load = float(model["vectors"][i, k]) * math.sqrt(max(lam, 0.0))
             out.append((c, k + 1, load, load * 0.8 * m))
     return out

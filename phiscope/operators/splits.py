@@ -85,10 +85,9 @@ def class_quotas(counts: dict, fraction: float) -> dict:
     """Test rows per class: floor shares of ceil(f·n), remainders by largest fraction."""
     n = sum(counts.values())
     n_test = test_size(fraction, n)
-    exact = {c: n_test * k / n for c, k in counts.items()}
-    quota = {c: int(math.floor(v)) for c, v in exact.items()}
+    quota = {c: n_test * k // n for c, k in counts.items()}
     left = n_test - sum(quota.values())
-    order = sorted(counts, key=lambda c: (-(exact[c] - quota[c]), c))
+    order = sorted(counts, key=lambda c: (-(n_test * counts[c] % n), c))
     for c in order[:left]:
         quota[c] += 1
     return quota

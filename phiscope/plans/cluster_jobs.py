@@ -34,7 +34,10 @@ def scaled_points(rows: DataFrame) -> DataFrame:
 
 
 def labels_for(points: DataFrame, k: int) -> DataFrame:
-    centres, _ = cluster.fit(points, [k], seed=SEED)[k]
+    fits = cluster.fit(points, [k], seed=SEED)
+    if not fits:
+        return points.select("id", F.lit(0).alias("cluster"))
+    centres, _ = fits[k]
     return cluster.assign(points, centres).select("id", "cluster")
 
 
@@ -50,6 +53,8 @@ def _k1_inertia(rows: DataFrame) -> float:
 
 def elbow_values(rows: DataFrame, points: DataFrame, kmax: int = 10) -> tuple[list, dict]:
     fits = cluster.fit(points, list(range(2, kmax + 1)), seed=SEED)
+    if not fits:
+        return [], {}
     out = [(1, _k1_inertia(rows))] + [(k, fits[k][1]) for k in range(2, kmax + 1)]
     return out, fits
 
@@ -98,6 +103,8 @@ def cluster_count_selection(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = complete(spark, base_dir)
     points = scaled_points(rows)
     values, fits = elbow_values(rows, points)
+    if not fits:
+        return spark.createDataFrame([], "k int, inertia double, silhouette double")
     ks = list(range(2, 11))
     labelled = points
     for k in ks:

@@ -39,13 +39,15 @@ def prepare(spark: SparkSession, base_dir: str, bins: int = 5, seed: int = SEED)
     medians = quantile_dict(rows, RATIOS, [0.5])
     rows = features.impute_numeric(rows, RATIOS, {c: medians[c][0] for c in RATIOS})
     levels = features.levels(rows, "gender")
-    dummies = {f"gender_{lv}": F.when(F.col("gender") == F.lit(lv), 1.0).otherwise(0.0) for lv in levels}
+    # numbered columns: a level may hold any characters, which only the features' names repeat
+    dummies = {f"gender__{i}": F.when(F.col("gender") == F.lit(lv), 1.0).otherwise(0.0) for i, lv in enumerate(levels)}
     rows = rows.withColumns(dummies)
+    names = RATIOS + [f"gender_{lv}" for lv in levels]
     cols = RATIOS + list(dummies)
     rows = split_ops.train_test_split(rows.select("id", "label", *cols), TEST_FRACTION, seed).checkpoint(eager=True)
     stats = features.fit_scaler(rows.where(F.col("split") == "train"), cols)
     rows = features.standard_scale(rows, cols, stats)
-    model = logistic.fit(rows.where(F.col("split") == "train"), cols, "label")
+    model = logistic.fit(rows.where(F.col("split") == "train"), cols, "label", names=names)
     return LogisticSetup(rows, cols, model)
 
 
@@ -78,14 +80,14 @@ def transposed_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
     setup = prepare(spark, base_dir)
     table = spark.createDataFrame(logistic.coefficient_rows(setup.model), "class string, feature string, value double")
     labels = ["Very Close", "Close", "Moderate", "Far", "Very Far"]
-    wide = table.where(F.col("feature").isin(setup.feature_cols)).groupBy("feature").pivot("class", labels).agg(F.first("value"))
+    wide = table.where(F.col("feature").isin(setup.model["features"])).groupBy("feature").pivot("class", labels).agg(F.first("value"))
     return wide.toDF("feature", *[label.lower().replace(" ", "_") for label in labels])
 
 
 def roc_curves(spark: SparkSession, base_dir: str, bins: int = 5) -> DataFrame:
     """ROC points and area on the test rows, per score label and over all (row, label) pairs as 'micro'."""
     setup = prepare(spark, base_dir, bins)
-    names = F.array(*[F.lit(c) for c in setup.model["classes"]])
+    names = F.array(*[F.lit(c) for c in setup.model["classes"]]).cast("array<string>")
     scored = _scored(setup).where(F.col("split") == "test").select("label", F.posexplode("probabilities").alias("k", "score"))
     name = F.get(names, F.col("k"))
     pairs = scored.select(F.explode(F.array(name, F.lit("micro"))).alias("class"),
@@ -109,7 +111,7 @@ def report(spark: SparkSession, base_dir: str, bins: int = 5) -> DataFrame:
     conf = metrics.confusion_matrix(test, "label", "predicted", classes)
     parts.append(conf.select(F.lit("confusion").alias("section"), F.col("truth").alias("class"),
                              F.col("predicted").alias("key"), F.col("count").cast("double").alias("value")))
-    names = F.array(*[F.lit(c) for c in classes])
+    names = F.array(*[F.lit(c) for c in classes]).cast("array<string>")
     pairs = test.select("label", F.posexplode("probabilities").alias("k", "score")).select(
         F.element_at(names, F.col("k") + 1).alias("class"),
         (F.col("label") == F.element_at(names, F.col("k") + 1)).cast("int").alias("y"), "score")
