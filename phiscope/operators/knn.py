@@ -3,18 +3,18 @@
 Search runs per *problem* (a training set and its query rows, e.g. one fold
 of a grid search), so many searches share one Spark job.
 
-1. Training rows are placed in a grid on the first ``grid_dims`` features,
-   with a cell width that puts about ``CELL_TARGET`` rows in a cell.
-2. Every query row is sent to the 27 cells around its own. Cells are split
-   into chunks of at most ``CHUNK`` training rows and ``CHUNK`` query rows
-   (hot cells are salted by id hash), and a cogrouped NumPy kernel keeps
-   each query row's k nearest per chunk.
-3. A query row whose k-th distance is below the cell width has its exact
-   answer (anything outside the 27 cells is at least one width away). The
-   others search again in cells wider than the k-th distance found so far,
-   which settles them; rows that met too few candidates widen their cells
-   until they meet enough. So the work of a row depends on the density
-   around it and not on the size of the training set.
+1. Training rows that agree in all but the first ``grid_dims`` features (such as
+   the indicators of race and gender) form a group. Each group has a grid of its
+   own on the first features, with about ``CELL_TARGET`` rows in a cell.
+2. A query row has a reach. It visits the groups that are closer than that in the
+   other features, and there the 27 cells around its own, in cells as wide as the
+   rest of the reach. Cells are split into chunks of at most ``CHUNK`` training rows
+   and ``CHUNK`` query rows (hot cells are salted by id hash), and a cogrouped NumPy
+   kernel keeps each query row's k nearest per chunk.
+3. A query row whose k-th distance is below its reach has its exact answer. The
+   others search again with the k-th distance found so far as their reach, which
+   settles them, or with a longer one if they met too few rows. So a row of a rare
+   group meets the rows of others that are close to it, not most of the table.
 
 Distances are Euclidean over the whole feature vector; ties are broken by
 the smaller training id.
@@ -85,8 +85,8 @@ def _np_type(field: T.StructField):
     return {"IntegerType": "int32", "LongType": "int64", "DoubleType": "float64"}[type(field.dataType).__name__]
 
 
-def _cell(dims: int, width: Column) -> list[Column]:
-    return [F.floor(F.col("x")[i] / width).cast("long").alias(f"_c{i}") for i in range(dims)]
+def _cells(dims: int, width: Column) -> dict[str, Column]:
+    return {f"_c{i}": F.floor(F.col("x")[i] / width).cast("long") for i in range(dims)}
 
 
 def _chunks(counts: DataFrame, keys: Sequence[str], n_col: str, name: str) -> DataFrame:
@@ -104,12 +104,12 @@ def _search(train: DataFrame, query: DataFrame, keys: Sequence[str], k: int, dim
     qcount = query.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nq"))
     sizes = _chunks(tcount, keys, "_nt", "_st").join(_chunks(qcount, keys, "_nq", "_sq"), list(keys))
     t = train.join(sizes, list(keys)).select(
-        *keys, "tid", "cls", *xs, F.pmod(F.xxhash64("tid"), F.col("_st")).alias("_ct"),
+        *keys, "tid", "cls", *xs, F.pmod(F.xxhash64("tid"), F.col("_st")).cast("int").alias("_ct"),
         F.explode(F.sequence(F.lit(0), F.col("_sq") - 1)).alias("_cq"))
     q = query.join(sizes, list(keys)).select(
-        *keys, "qid", *xs, F.pmod(F.xxhash64("qid"), F.col("_sq")).alias("_cq"),
+        *keys, "qid", *xs, F.pmod(F.xxhash64("qid"), F.col("_sq")).cast("int").alias("_cq"),
         F.explode(F.sequence(F.lit(0), F.col("_st") - 1)).alias("_ct"))
-    group = list(keys) + ["_ct", "_cq"]
+    group = list(keys) + ["_ct", "_cq"]  # of equal types on both sides, or equal keys hash to different tasks
     return t.groupBy(*group).cogroup(q.groupBy(*group)).applyInPandas(_topk_kernel(k, dims), NEIGHBOURS)
 
 
@@ -124,48 +124,73 @@ def _best(cands: DataFrame, k: int) -> DataFrame:
     return ranked.where(F.col("rank") <= k)
 
 
+def _groups(train: DataFrame, query: DataFrame, k: int, grid_dims: int) -> tuple[DataFrame, DataFrame]:
+    """The groups of training rows, and how far each is from each group of query rows.
+
+    ``groups``: (problem, rest, group, _n, _w), with the width ``_w`` of a cell. ``gaps``: (problem, rest,
+    group, _w, gap, total, start), where k rows are no further than ``start`` in the features ``rest``,
+    plus a cell.
+    """
+    size = F.pow(F.lit(64.0 * CELL_TARGET) / F.col("_n"), F.lit(1.0 / grid_dims))
+    groups = train.groupBy("problem", "rest").agg(F.count(F.lit(1)).alias("_n")).select(
+        "*", size.alias("_w"), F.monotonically_increasing_id().alias("group")).checkpoint(eager=True)
+    apart = F.zip_with("rest", "other", lambda a, b: (a - b) * (a - b))
+    gap = F.sqrt(F.aggregate(apart, F.lit(0.0), lambda total, d: total + d))
+    gaps = query.select("problem", "rest").distinct().join(
+        fresh_columns(groups).withColumnRenamed("rest", "other"), "problem").withColumn("gap", gap)
+    nearer = Window.partitionBy("problem", "rest").orderBy("gap", "group").rowsBetween(Window.unboundedPreceding, -1)
+    every = Window.partitionBy("problem", "rest")
+    needed = F.coalesce(F.sum("_n").over(nearer), F.lit(0)) < k
+    gaps = gaps.withColumn("_needed", needed).withColumns({
+        "total": F.sum("_n").over(every),
+        "start": F.max(F.when(F.col("_needed"), F.sqrt(F.col("gap") * F.col("gap") + F.col("_w") * F.col("_w")))).over(every)})
+    return groups, gaps.select("problem", "rest", "group", "_w", "gap", "total", "start").checkpoint(eager=True)
+
+
 def nearest(train: DataFrame, query: DataFrame, k: int, grid_dims: int = 3, exact: bool = True) -> DataFrame:
     """The k nearest training rows of every query row, per problem.
 
-    ``train``: (problem, tid, cls, x array<double>); ``query``: (problem, qid, x).
-    Returns (problem, qid, tid, dist, cls, rank 1..k). With ``exact=False`` the
-    first neighbourhood that holds k candidates decides. A problem with fewer than
-    k training rows gives them all; one without any gives no rows.
+    ``train``: (problem, tid, cls, x array<double>); ``query``: (problem, qid, x). Features beyond
+    the first ``grid_dims`` should take few combinations of values. Returns (problem, qid, tid, dist,
+    cls, rank 1..k). With ``exact=False`` the first search that finds k candidates decides. A problem
+    with fewer than k training rows gives them all; one without any gives no rows.
     """
     spark = train.sparkSession
-    # Both sides often come from one frame; fresh aliases keep their columns apart.
-    train = fresh_columns(train)
     one = train.select("x").first()
     if one is None:
         return spark.createDataFrame([], T.StructType([*NEIGHBOURS.fields, T.StructField("rank", T.IntegerType())]))
-    # A row per problem.
-    widths = train.groupBy("problem").agg(F.count(F.lit(1)).alias("_n")).withColumn(
-        "_w", F.pow(F.lit(64.0 * CELL_TARGET) / F.col("_n"), F.lit(1.0 / grid_dims))).checkpoint(eager=True)
+    rest = F.slice("x", grid_dims + 1, max(len(one["x"]) - grid_dims, 0)).alias("rest")
+    # Both sides often come from one frame; fresh aliases keep their columns apart.
+    train, query = fresh_columns(train).select("*", rest), fresh_columns(query).select("*", rest)
+    groups, gaps = _groups(train, query, k, grid_dims)
+    train = train.join(groups.select("problem", "rest", "group", "_w"), ["problem", "rest"]).drop("rest").checkpoint(eager=True)
     cells = [f"_c{i}" for i in range(grid_dims)]
     near = [F.array(*map(F.lit, shift)) for shift in product((-1, 0, 1), repeat=grid_dims)]
     # Cells of level n are 2^n times as wide as those of level 0.
     width = F.col("_w") * F.pow(F.lit(2.0), F.col("level"))
-    waiting = fresh_columns(query).select("problem", "qid", "x", F.lit(0).cast("long").alias("level"))
+    left = F.sqrt(F.col("reach") * F.col("reach") - F.col("gap") * F.col("gap"))
+    starts = gaps.groupBy("problem", "rest").agg(F.first("start").alias("reach"), F.first("total").alias("total"))
+    waiting = query.join(starts, ["problem", "rest"]).checkpoint(eager=True)
     settled = []
     while True:
-        levels = widths.join(waiting.select("problem", "level").distinct(), "problem")
-        t = train.join(F.broadcast(levels), "problem").select("problem", "level", "tid", "cls", "x",
-                                                              *_cell(grid_dims, width))
-        q = waiting.join(F.broadcast(widths), "problem").select("problem", "level", "qid", "x", *_cell(grid_dims, width),
-                                                               F.explode(F.array(*near)).alias("_o"))
+        q = waiting.join(gaps.select("problem", "rest", "group", "_w", "gap"), ["problem", "rest"]).where("gap < reach")
+        q = q.withColumn("level", F.greatest(F.lit(0), F.ceil(F.log2(left / F.col("_w")))).cast("long")).select(
+            "problem", "group", "level", "qid", "x", "_w").checkpoint(eager=True)
+        t = train.join(fresh_columns(q.select("problem", "group", "level").distinct()), ["problem", "group"])
+        t = t.withColumns(_cells(grid_dims, width)).drop("_w")
+        q = q.withColumns(_cells(grid_dims, width)).drop("_w").withColumn("_o", F.explode(F.array(*near)))
         q = q.withColumns({c: F.col(c) + F.col("_o")[i] for i, c in enumerate(cells)}).drop("_o")
-        found = _best(_search(t, q, ["problem", "level", *cells], k, len(one["x"])), k).checkpoint(eager=True)
+        found = _best(_search(t, q, ["problem", "group", "level", *cells], k, len(one["x"])), k).checkpoint(eager=True)
 
         stats = found.groupBy("problem", "qid").agg(F.count(F.lit(1)).alias("_found"), F.max("dist").alias("_kth"))
-        state = waiting.join(F.broadcast(widths), "problem").join(stats, ["problem", "qid"], "left")
+        state = waiting.join(stats, ["problem", "qid"], "left")
         enough = F.coalesce(F.col("_found") >= k, F.lit(False))
-        final = F.coalesce(F.col("_found") == F.col("_n"), F.lit(False)) | (
-            enough & ((F.col("_kth") < width) if exact else F.lit(True)))
-        wider = F.when(enough, F.greatest(F.col("level"), F.floor(F.log2(F.col("_kth") / F.col("_w")))) + 1).otherwise(
-            F.col("level") + 2)
-        waiting = state.where(~final).select("problem", "qid", "x", wider.alias("level")).checkpoint(eager=True)
+        final = F.coalesce(F.col("_found") == F.col("total"), F.lit(False)) | (
+            enough & ((F.col("_kth") < F.col("reach")) if exact else F.lit(True)))
+        further = F.when(enough, F.col("_kth") * (1 + 1e-9)).otherwise(F.col("reach") * 4)
+        waiting = state.where(~final).select("problem", "rest", "qid", "x", further.alias("reach"), "total").checkpoint(eager=True)
         settled.append(found.join(waiting.select("problem", "qid"), ["problem", "qid"], "left_anti"))
-        if not waiting.limit(1).count():
+        if waiting.isEmpty():
             return reduce(DataFrame.unionByName, settled)
 
 

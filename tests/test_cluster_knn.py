@@ -78,3 +78,27 @@ def test_nearest_far_from_the_crowd_and_in_small_sets(spark):
     assert found == {(p, i): np.argsort(np.linalg.norm(xs - x, axis=1), kind="stable")[:6].tolist()
                      for p, xs in sets.items() for i, x in enumerate(asked)}
     assert knn.nearest(train.limit(0), query, 6).count() == 0
+
+
+def test_rare_groups_meet_only_close_rows_of_others(spark, monkeypatch):
+    rng = np.random.default_rng(12)
+    group = np.where(rng.random(6000) < 0.999, 0, rng.integers(1, 4, 6000))
+    x = np.column_stack([rng.normal(size=(6000, 3)), np.eye(4)[group]])
+    asked = np.concatenate([np.flatnonzero(group)[:6], np.arange(20)])
+    train = spark.createDataFrame([(0, i, 0, v.tolist()) for i, v in enumerate(x)], "problem int, tid long, cls int, x array<double>")
+    query = spark.createDataFrame([(0, int(i), (x[i] + [0.01, 0, 0, 0, 0, 0, 0]).tolist()) for i in asked],
+                                  "problem int, qid long, x array<double>")
+    met = []
+    search = knn._search
+
+    def counted(t, q, keys, k, dims):
+        met.append(q.join(t.groupBy(*keys).count(), keys).groupBy().sum("count").first()[0])
+        return search(t, q, keys, k, dims)
+
+    monkeypatch.setattr(knn, "_search", counted)
+    found = {}
+    for r in knn.nearest(train, query, 9).orderBy("rank").collect():
+        found.setdefault(r["qid"], []).append(r["tid"])
+    shift = np.array([0.01, 0, 0, 0, 0, 0, 0])
+    assert found == {int(i): np.argsort(np.linalg.norm(x - x[i] - shift, axis=1), kind="stable")[:9].tolist() for i in asked}
+    assert sum(met) < 0.75 * len(asked) * len(x)
