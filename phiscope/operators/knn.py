@@ -138,12 +138,13 @@ def _groups(train: DataFrame, query: DataFrame, k: int, grid_dims: int) -> tuple
     gap = F.sqrt(F.aggregate(apart, F.lit(0.0), lambda total, d: total + d))
     gaps = query.select("problem", "rest").distinct().join(
         fresh_columns(groups).withColumnRenamed("rest", "other"), "problem").withColumn("gap", gap)
-    nearer = Window.partitionBy("problem", "rest").orderBy("gap", "group").rowsBetween(Window.unboundedPreceding, -1)
+    nearer = Window.partitionBy("problem", "rest").orderBy("gap", F.desc("_n"), "group").rowsBetween(Window.unboundedPreceding, -1)
     every = Window.partitionBy("problem", "rest")
     needed = F.coalesce(F.sum("_n").over(nearer), F.lit(0)) < k
-    gaps = gaps.withColumn("_needed", needed).withColumns({
-        "total": F.sum("_n").over(every),
-        "start": F.max(F.when(F.col("_needed"), F.sqrt(F.col("gap") * F.col("gap") + F.col("_w") * F.col("_w")))).over(every)})
+    gaps = gaps.withColumn("_needed", needed)
+    # the cells of the largest group needed, as those of small groups span most of the table
+    furthest, cell = (f(F.when(F.col("_needed"), F.col(c))).over(every) for f, c in ((F.max, "gap"), (F.min, "_w")))
+    gaps = gaps.withColumns({"total": F.sum("_n").over(every), "start": F.sqrt(furthest * furthest + cell * cell)})
     return groups, gaps.select("problem", "rest", "group", "_w", "gap", "total", "start").checkpoint(eager=True)
 
 
