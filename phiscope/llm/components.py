@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from phiscope.llm.frames import stored
 
+#: Links per task. A pass over a small graph takes few tasks, however many partitions shuffles have.
+LINKS = 50_000
 
-def _hooked(links: DataFrame) -> DataFrame:
+
+def _hooked(links: DataFrame, tasks: int) -> DataFrame:
     """Link each node's neighbours under column ``a`` to the smallest node among them and itself."""
     least = links.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-    return links.join(least, "a")
+    return links.join(least, "a").coalesce(tasks)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -23,14 +26,16 @@ def components(links: DataFrame) -> DataFrame:
     one task: minima are combined before they are shuffled.
     """
     links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    tasks = 1 + links.count() // LINKS
+    links = links.coalesce(tasks)
     state = None
     while True:
         both = links.union(links.select("b", "a"))
-        large = _hooked(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        large = large.where("a <> b").distinct()
-        small = _hooked(large)
+        large = _hooked(both, tasks).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        large = large.where("a <> b").distinct().coalesce(tasks)
+        small = _hooked(large, tasks)
         links = stored(small.select(F.col("b").alias("a"), F.col("low").alias("b"))
-                       .union(small.select("a", F.col("low").alias("b"))).where("a <> b").distinct())
+                       .union(small.select("a", F.col("low").alias("b"))).where("a <> b").distinct().coalesce(tasks))
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))

@@ -115,15 +115,15 @@ def scores(block: Block, filters: Filters) -> tuple[np.ndarray, np.ndarray]:
     return np.where(score > 0, best, filters.commonest), score
 
 
-def predict(docs: DataFrame, filters: Filters | None) -> DataFrame:
-    """The input with ``lang_pred`` and ``score``, replacing columns of these names.
+def predict(docs: DataFrame, filters: Filters | None, found: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """The input with the language and its score under the two names ``found``, replacing columns of these names.
 
-    ``score`` is the corrected share of the text's n-grams that the language
+    The score is the corrected share of the text's n-grams that the language
     contains, 0 to 1. Null texts and texts without a letter get ``und`` and 0;
     a text that no language fits gets the commonest language and 0.
     """
     held = docs.sparkSession.sparkContext.broadcast(filters)
-    names = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
+    names = [c for c in docs.columns if c.lower() not in found]
     at = names.index("text")
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,11 +137,12 @@ def predict(docs: DataFrame, filters: Filters | None) -> DataFrame:
                 pred[rows] = np.array(held.value.languages, object)[best]
             pred[~lettered], score[~lettered] = UNKNOWN, 0
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(pred, pa.string()), pa.array(score)],
-                                             [*names, "lang_pred", "score"])
+                                             schema.names)
 
-    rows = docs.select(*[F.col(f"`{c}`") for c in names])
-    schema = rows.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
-    return rows.mapInArrow(label, schema)
+    # Numbered while in Arrow, which takes no names with dots.
+    rows = docs.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(names)])
+    schema = rows.withColumns({"language": F.lit(""), "share": F.lit(0.0)}).schema
+    return rows.mapInArrow(label, schema).toDF(*names, *found)
 
 
 def fold(identity: str, parts: int) -> Column:

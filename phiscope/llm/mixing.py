@@ -54,30 +54,31 @@ def repetition_rates(docs: DataFrame, weights: dict[str, float] | None = None, s
 
 
 def mix(docs: DataFrame, weights: dict[str, float] | None = None, seed: int = 29, stratum: str = "source",
-        identity: str = "doc_id", text: str = "text", factor: float = 1.0) -> DataFrame:
+        identity: str = "doc_id", text: str = "text", factor: float = 1.0, number: str = "copy") -> DataFrame:
     """Repeat each row a Poisson number of times with its source's rate, then shuffle everything.
 
     The count inverts the Poisson distribution at a hash of ``seed`` and
     ``identity``, so it does not depend on the layout or on retries. Returns the
-    input's columns with ``copy`` (from 0; an input column of that name is
-    replaced). A null source is a source of its own. Rows with equal ids repeat
+    input's columns with the copy's ``number`` (from 0; an input column of that
+    name is replaced). A null source is a source of its own. Rows with equal ids repeat
     equally often; null ids share one draw per text.
     """
-    names = [c for c in docs.columns if c.lower() != "copy"]
+    names = [c for c in docs.columns if c.lower() != number]
     rates = repetition_rates(docs, weights, stratum, text, factor)
     steps = F.udf(cumulative_poisson, "array<double>")
     rates = lookup(rates.withColumn("steps", steps("rate")))
     draw = F.when(F.col(identity).isNull(), uniform(F.lit(seed), F.col(text))).otherwise(
         uniform(F.lit(seed), F.col(identity)))
+    named = F.coalesce(F.col(identity).cast("string"), F.col(text))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), group_key(stratum).alias("stratum"),
-                       draw.alias("draw"), F.xxhash64(F.lit(seed + 1), F.col(identity)).alias("place"))
+                       draw.alias("draw"), F.xxhash64(F.lit(seed + 1), named).alias("place"))
     times = F.size(F.filter("steps", lambda p: p <= F.col("draw")))
     copies = (rows.join(rates, "stratum").withColumn("times", times).where("times > 0")
               .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("times") - 1))))
     place = F.xxhash64("place", "copy")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (copies.select("row", "copy", place.alias("place")).repartition(parts, "place")
-            .sortWithinPartitions("place").select("row.*", "copy"))
+            .sortWithinPartitions("place").select("row.*", F.col("copy").alias(number)))
 
 
 def mix_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from phiscope.llm.components import components
-from phiscope.llm.frames import stored, table
+from phiscope.llm.frames import lookup, stored, table
 from phiscope.llm.keysets import contained, key_bits
 from phiscope.llm.words import Ragged, hash_words, label_repeats, mix, shingles, text_blocks
 
@@ -196,8 +198,10 @@ def _aligned(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return stored(grouped.applyInArrow(_align_group, "a long, b long, share double"))
 
 
-def similar_texts(sketched: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """Links ``a, b`` that connect all similar texts among ``id, sketch, size, parity``; ``docs`` holds id and text.
+def similar_texts(sketched: DataFrame, docs: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Links ``a, b`` that connect all similar texts among ``id, sketch, size, parity``, and the classes they make.
+
+    ``docs`` holds id and text. Classes are ``node, root`` as in ``components``.
 
     First every text is compared with one leader, that of the texts it shares a key with which meets
     most others, such as the original of many copies. Then all texts under a key are searched for
@@ -209,23 +213,47 @@ def similar_texts(sketched: DataFrame, docs: DataFrame, similarity: float) -> Da
     leaders = shared.join(met, "id").groupBy("turn", "key").agg(F.max(F.struct("met", "id")).alias("leader"))
     led = shared.join(leaders, ["turn", "key"]).groupBy("id").agg(F.max("leader").alias("leader"))
     compared = _aligned(led.select(F.col("leader.id").alias("a"), F.col("id").alias("b")).where("a <> b"), docs)
+    similar = F.col("share") >= similarity
+    roots = components(compared.where(similar).select("a", "b"))
     most = 4  # a few pairs join most classes; only those still apart need all of theirs
     while True:
-        roots = components(compared.where(F.col("share") >= similarity).select("a", "b")).withColumnRenamed("node", "id")
-        rest = shared.join(roots, "id", "left").select("turn", "key", "id", F.coalesce("root", "id").alias("class"))
+        rest = shared.join(roots.withColumnRenamed("node", "id"), "id", "left").select(
+            "turn", "key", "id", F.coalesce("root", "id").alias("class"))
         mixed = rest.groupBy("turn", "key").agg(
             F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
         rest = rest.join(mixed.select("turn", "key", "n"), ["turn", "key"]).join(sketched.drop("sketch"), "id")
         found = stored(_between_classes(rest, similarity, most))
         both = compared.select("a", "b").union(compared.select("b", "a"))
         fresh = stored(found.select("a", "b").distinct().join(both, ["a", "b"], "left_anti"))
-        compared = compared.union(_aligned(fresh, docs))
+        if not fresh.isEmpty():
+            checked = _aligned(fresh, docs)
+            compared = compared.union(checked)
+            roots = components(roots.union(checked.where(similar).select("a", "b")).toDF("a", "b"))
         if found.where("more").isEmpty():
-            links = compared.where(F.col("share") >= similarity)
-            return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+            links = compared.where(similar).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            return links.distinct(), roots
         most *= 1_000
 
 
+def _classified(docs: DataFrame, similarity: float) -> DataFrame:
+    """The class of every row with doc_id and text, as ``near_duplicates`` returns it, with two hashes of the text."""
+    usable = docs.where("doc_id is not null and text is not null").select(
+        F.col("doc_id").alias("id"), F.xxhash64("text").alias("print"), F.xxhash64(F.lit(1), "text").alias("check"),
+        "text")
+    sketched = stored(usable.mapInArrow(_sketch_batches, "id long, print long, check long, sketch array<long>, "
+                                                "parity array<long>, size long"))
+    prints = stored(sketched.groupBy("print", "check").agg(F.min("id").alias("first_id"), F.count("*").alias("copies")))
+    once = stored(sketched.join(prints, ["print", "check"]).where("id = first_id").dropDuplicates(["id"]).select(
+        "id", "print", "check", "sketch", "parity", "size"))
+    links, roots = similar_texts(once.drop("print", "check"), usable, similarity)
+    degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
+    joined = degrees.join(roots.withColumnRenamed("node", "id"), "id", "left").join(
+        once.select("id", "print", "check"), "id").drop("id")
+    return sketched.select("id", "print", "check").join(prints.join(joined, ["print", "check"], "left"), ["print", "check"]).select(
+        F.col("id").alias("doc_id"), F.coalesce("root", "first_id").alias("class_id"), "copies",
+        F.coalesce("links", F.lit(0)).alias("links"), "print", "check")
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Classes of documents whose texts are equal or nearly equal.
 
@@ -236,38 +264,32 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     Each distinct text is compared once, however many copies it has. Texts are
     linked if their ordered shingles agree to ``similarity``, and a class joins all
     texts that links connect. Texts without a word are similar to equal texts only.
-    A row with a null text or doc_id is alone: its class is its own doc_id. Rows
-    that share a doc_id share a class.
+    A row with a null text or doc_id is alone: its class is its own doc_id. Of
+    different texts whose smallest doc_id is the same, one is compared with others.
     """
-    usable = docs.where("doc_id is not null and text is not null").select(
-        F.col("doc_id").alias("id"), F.xxhash64("text").alias("print"), F.xxhash64(F.lit(1), "text").alias("check"),
-        "text")
-    sketched = stored(usable.mapInArrow(_sketch_batches, "id long, print long, check long, sketch array<long>, "
-                                                "parity array<long>, size long"))
-    prints = stored(sketched.groupBy("print", "check").agg(F.min("id").alias("first_id"), F.count("*").alias("copies")))
-    once = sketched.join(prints, ["print", "check"]).where("id = first_id").dropDuplicates(["id"]).select(
-        "id", "sketch", "parity", "size")
-    links = stored(similar_texts(stored(once), usable, similarity))
-
-    roots = components(links)
-    degrees = links.select(F.explode(F.array("a", "b")).alias("first_id")).groupBy("first_id").agg(
-        F.count("*").alias("links"))
-    classes = prints.join(roots.withColumnRenamed("node", "first_id"), "first_id", "left").join(
-        degrees, "first_id", "left")
-    found = sketched.select("id", "print", "check").join(classes, ["print", "check"]).select(
-        F.col("id").alias("doc_id"), F.coalesce("root", "first_id").alias("class_id"), "copies",
-        F.coalesce("links", F.lit(0)).alias("links"))
     alone = docs.where("doc_id is null or text is null").select(
         "doc_id", F.col("doc_id").alias("class_id"), F.lit(1).alias("copies"), F.lit(0).alias("links"))
-    return found.union(alone)
+    return _classified(docs, similarity).drop("print", "check").union(alone)
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """Keep the document with the smallest id of every class, and one row of it."""
-    gone = stored(near_duplicates(docs.select("doc_id", "text")).where("doc_id <> class_id").select("doc_id").distinct())
-    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.lit(0)))
-    rows = docs.join(gone, "doc_id", "left_anti").withColumn("turn__", turn)
-    return rows.where("turn__ = 1 or doc_id is null").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """Keep the document with the smallest id of every class.
+
+    Rows that share a doc_id are judged by their own texts; of rows with equal doc_id
+    and text one stays. Rows with a null doc_id or text all stay. Texts are shuffled only
+    where such repeated rows have to meet, or where the rows to drop are too many to broadcast.
+    """
+    classes = _classified(docs.select("doc_id", "text"), SIMILARITY)
+    names = ["doc_id__", "print__", "check__"]
+    found = classes.groupBy("doc_id", "print", "check").agg(
+        F.min(F.col("doc_id") == F.col("class_id")).alias("stays"), F.count("*").alias("rows"))
+    found = stored(found.where("rows > 1 or not stays").toDF(*names, "stays", "rows"))
+    own = [F.col("doc_id"), F.xxhash64("text"), F.xxhash64(F.lit(1), "text")]
+    same = reduce(and_, [value == F.col(name) for value, name in zip(own, names)])
+    kept = docs.join(lookup(found.select(*names)), same, "left_anti")
+    repeated = docs.join(lookup(found.where("stays")), same).withColumn(
+        "turn__", F.row_number().over(Window.partitionBy(*names).orderBy(F.lit(0)))).where("turn__ = 1")
+    return kept.union(repeated.select(*[F.col(f"`{c}`") for c in docs.columns]))
 
 
 def document_classes(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -84,6 +84,13 @@ def test_odd_rows(spark, prose):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_under_one_id_are_judged_apart(spark, prose):
+    one, other, third = prose(80), prose(80), prose(80)
+    docs = spark.createDataFrame([(3, one), (7, one), (7, other), (8, third), (8, third), (9, None), (9, None)], "doc_id long, text string")
+    kept = [tuple(r) for r in without_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(3, one), (7, other), (8, third), (9, None), (9, None)], key=str)
+
+
 def test_alignment_respects_order():
     a = np.arange(100, dtype=np.uint64)
     assert aligned_share(a, a) == 1
