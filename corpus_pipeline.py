@@ -16,9 +16,15 @@ from phiscope.session import work_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents without a language; the others get the predicted one as ``lang``."""
-    labelled = language.predict(docs, language.fit(docs)).where(F.col("lang_pred") != language.UNKNOWN)
-    return labelled.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    """Drop documents without a language; the others get the predicted one as ``lang``.
+
+    If no document has a ``lang`` to learn from, all stay as they are.
+    """
+    filters = language.fit(docs)
+    if filters is None:
+        return docs
+    labelled = language.predict(docs, filters, ("lang__", "score__")).where(F.col("lang__") != language.UNKNOWN)
+    return labelled.withColumn("lang", F.col("lang__")).drop("lang__", "score__")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -33,7 +39,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Repeat documents so that the sources meet their target weights."""
-    return mixing.mix(docs).select(*docs.columns)
+    return mixing.mix(docs, number="copy__").drop("copy__")
 
 
 def deal_shards(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
