@@ -198,6 +198,13 @@ def _aligned(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return stored(grouped.applyInArrow(_align_group, "a long, b long, share double"))
 
 
+def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` whose texts are in different classes."""
+    for side in ("a", "b"):
+        pairs = pairs.join(roots.toDF(side, f"class_{side}"), side, "left")
+    return pairs.where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b"))
+
+
 def similar_texts(sketched: DataFrame, docs: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
     """Links ``a, b`` that connect all similar texts among ``id, sketch, size, parity``, and the classes they make.
 
@@ -229,7 +236,7 @@ def similar_texts(sketched: DataFrame, docs: DataFrame, similarity: float) -> tu
             checked = _aligned(fresh, docs)
             compared = compared.union(checked)
             roots = components(roots.union(checked.where(similar).select("a", "b")).toDF("a", "b"))
-        if found.where("more").isEmpty():
+        if _apart(found.where("more"), roots).isEmpty():
             links = compared.where(similar).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             return links.distinct(), roots
         most *= 1_000
