@@ -109,11 +109,17 @@ def histogram(df: DataFrame, column: str, bins: int = 12) -> DataFrame:
         "bin", "lower", "upper", F.coalesce("count", F.lit(0)).cast("long").alias("count"))
 
 
+#: Powers kept for each cell of the density.
+KDE_MOMENTS = 13
+
+
 def kde(df: DataFrame, column: str, points: int = 200, bins: int = 12) -> DataFrame:
     """Gaussian kernel density (Scott-style bandwidth s·n^(−1/5)) on an even grid.
 
-    Equal values are first collapsed with their counts; each distinct value
-    then adds its kernel to every grid point, summed map-side per point.
+    Values are gathered in cells of half a bandwidth, which keep the first powers of
+    their distances from the middle. A cell's kernels at a grid point follow from these
+    moments by the Hermite series of the Gaussian; its rest is below 1e-11 of a kernel's
+    height. So the rows that meet the grid are cells, not values.
     """
     spark = df.sparkSession
     v = F.when(~F.isnan(F.col(column)), F.col(column))
@@ -125,11 +131,21 @@ def kde(df: DataFrame, column: str, points: int = 200, bins: int = 12) -> DataFr
         return spark.createDataFrame([], schema)
     h = s * n ** (-1 / 5)
     grid = [a + j * (b - a) / (points - 1) for j in range(points)]
-    distinct = df.select(v.alias("_v")).where(F.col("_v").isNotNull()).groupBy("_v").agg(
-        F.count(F.lit(1)).alias("_c"))
+    cell = F.floor((v - F.lit(a)) / F.lit(h / 2))
+    values = df.where(v.isNotNull()).select(cell.alias("_cell"), v.alias("_v"))
+    away = (F.col("_v") - F.lit(a)) / F.lit(h) - (F.col("_cell") + 0.5) / 2
+    moments = F.array(*[F.sum(F.pow(away, F.lit(k))) / F.lit(float(math.factorial(k))) for k in range(KDE_MOMENTS)])
+    cells = values.groupBy("_cell").agg(moments.alias("_m"))
+    u = (F.col("x") - F.lit(a)) / F.lit(h) - (F.col("_cell") + 0.5) / 2
+    zero = F.lit(0.0)
+    series = F.aggregate(
+        "_m", F.struct(zero.alias("before"), F.lit(1.0).alias("hermite"), zero.alias("total"), zero.alias("k")),
+        lambda s, m: F.struct(s.hermite.alias("before"), (F.col("_u") * s.hermite - s.k * s.before).alias("hermite"),
+                              (s.total + m * s.hermite).alias("total"), (s.k + 1.0).alias("k")),
+        lambda s: s.total)
     grid_col = F.array(*[F.lit(g) for g in grid])
-    contrib = distinct.select("_v", "_c", F.posexplode(grid_col).alias("j", "x")).select(
-        "j", "x", (F.col("_c") * F.exp(-F.pow((F.col("x") - F.col("_v")) / F.lit(h), 2) / 2)).alias("_w"))
+    contrib = cells.select("_cell", "_m", F.posexplode(grid_col).alias("j", "x")).withColumn("_u", u).select(
+        "j", "x", (F.exp(-F.col("_u") * F.col("_u") / 2) * series).alias("_w"))
     norm = n * h * math.sqrt(2 * math.pi)
     dens = contrib.groupBy("j", "x").agg((F.sum("_w") / F.lit(norm)).alias("density"))
     return dens.select(F.col("j").cast("int").alias("j"), "x", "density",
