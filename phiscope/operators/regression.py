@@ -92,24 +92,24 @@ def r2(m: Moments, w: np.ndarray, b: float) -> float:
     return 1.0 - err / total
 
 
-def ridge_cv(folds: dict, alphas: Sequence[float] = RIDGE_ALPHAS) -> list[tuple[int, float, float]]:
-    """Mean held-out R² per penalty from per-fold moments: [(i, alpha, mean_r2)]."""
+def ridge_cv(folds: dict, alphas: Sequence[float] = RIDGE_ALPHAS) -> list[tuple[int, float, float | None]]:
+    """Mean held-out R² per penalty from per-fold moments: [(i, alpha, mean_r2)], None with fewer than two folds."""
     total = None
     for m in folds.values():
         total = m if total is None else total + m
     out = []
     for i, a in enumerate(alphas):
         scores = []
-        for m in folds.values():
+        for m in folds.values() if len(folds) > 1 else ():
             w, b = ridge_solve(total - m, a)
             scores.append(r2(m, w, b))
-        out.append((i, a, float(np.mean(scores))))
+        out.append((i, a, float(np.mean(scores)) if scores else None))
     return out
 
 
 def best_alpha(cv: list[tuple[int, float, float]]) -> tuple[int, float]:
     """Largest mean R², ties to the smaller penalty."""
-    i, a, _ = max(cv, key=lambda t: (t[2], -t[1]))
+    i, a, _ = max(cv, key=lambda t: (t[2] or 0.0, -t[1]))
     return i, a
 
 
@@ -145,7 +145,7 @@ def held_out_metrics(df: DataFrame, actual: str, predicted: str) -> tuple[float
     res = F.col(actual) - F.col(predicted)
     r = df.agg(F.count(F.lit(1)).alias("n"), F.sum(res * res).alias("sse"),
                F.var_pop(actual).alias("v")).first()
-    if not r["n"]:
+    if not r["n"] or r["sse"] is None:
         return None, None
     total = r["v"] * r["n"]
     score = (1.0 if r["sse"] == 0 else 0.0) if total == 0 else 1.0 - r["sse"] / total

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +53,10 @@ def ridge_search(setup: RegressionSetup, seed: int = SEED) -> tuple[list, dict]:
 
 
 def ridge_model(setup: RegressionSetup, alpha: float | None = None, seed: int = SEED):
-    """(alpha, weights, intercept): the given penalty, or the cross-validated one."""
+    """(alpha, weights, intercept): the given penalty, or the cross-validated one.
+
+    Without training rows all are None.
+    """
     if alpha is None:
         cv, moms = ridge_search(setup, seed)
         alpha = regression.best_alpha(cv)[1]
@@ -64,14 +66,18 @@ def ridge_model(setup: RegressionSetup, alpha: float | None = None, seed: int =
     else:
         train = setup.rows.where(F.col("split") == "train")
         total = regression.moments_by(train, _z(), TARGET, shift=setup.target_mean or 0.0)[None]
+    if total is None or not total.n:
+        return None, [None] * len(SIZE), None
     w, b = regression.ridge_solve(total, alpha)
-    return alpha, w, b
+    return alpha, w.tolist(), b
 
 
-def _linear(w: np.ndarray, b: float, cols: list[str]):
+def _linear(w: list, b: float | None, cols: list[str]):
+    if b is None:
+        return F.lit(None).cast("double")
     expr = F.lit(b)
     for wi, c in zip(w, cols):
-        expr = expr + F.lit(float(wi)) * F.col(c)
+        expr = expr + F.lit(wi) * F.col(c)
     return expr
 
 
@@ -86,7 +92,7 @@ def ols_fits(spark: SparkSession, base_dir: str) -> DataFrame:
 def ridge_fit(spark: SparkSession, base_dir: str, alpha: float = 1.0) -> DataFrame:
     """Ridge coefficients (standardised units) and intercept for a given penalty."""
     _, w, b = ridge_model(prepare(spark, base_dir), alpha)
-    rows = [(f"coef_{c}", float(wi)) for c, wi in zip(SIZE, w)] + [("intercept", b)]
+    rows = [(f"coef_{c}", wi) for c, wi in zip(SIZE, w)] + [("intercept", b)]
     return spark.createDataFrame(rows, "term string, value double")
 
 
@@ -156,6 +162,6 @@ def regression_report(spark: SparkSession, base_dir: str, feature: str = "face_h
     r_r2, r_rmse = _test_metrics(setup, _linear(w, b, _z()))
     rows = [("ols", "slope", slope), ("ols", "intercept", intercept), ("ols", "train_r2", train_r2),
             ("ols", "test_r2", o_r2), ("ols", "test_rmse", o_rmse), ("ridge", "alpha", alpha)]
-    rows += [("ridge", f"coef_{c}", float(wi)) for c, wi in zip(SIZE, w)]
+    rows += [("ridge", f"coef_{c}", wi) for c, wi in zip(SIZE, w)]
     rows += [("ridge", "intercept", b), ("ridge", "test_r2", r_r2), ("ridge", "test_rmse", r_rmse)]
     return spark.createDataFrame(rows, "model string, term string, value double")

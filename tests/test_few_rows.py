@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from phiscope.operators import features, logistic, splits
-from phiscope.plans import cluster_jobs, logistic_jobs, pca_jobs
+from phiscope.plans import cluster_jobs, logistic_jobs, pca_jobs, regression_jobs
 from phiscope.sources.tables import measurements
 
 
@@ -29,6 +29,12 @@ def test_loadings_without_complete_rows_are_null(spark, no_successes):
     assert rows and all(r[2] is None and r[3] is None for r in rows)
 
 
+@pytest.mark.parametrize("job", [regression_jobs.ridge_fit, regression_jobs.regression_report, regression_jobs.held_out])
+def test_regressions_without_training_rows_are_null(spark, no_successes, job):
+    rows = job(spark, no_successes).collect()
+    assert rows and all(r[-1] is None for r in rows)
+
+
 def test_equal_remainders_go_to_the_smaller_class():
     assert splits.class_quotas({0: 4, 1: 4, 2: 1}, 0.25) == {0: 2, 1: 1, 2: 0}
 
