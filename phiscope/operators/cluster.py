@@ -284,15 +284,3 @@ def silhouettes(points: DataFrame, queries: DataFrame, ks: Sequence[int]) -> Dat
     value = F.when((F.col("n_own") <= 1) | F.col("b").isNull(), 0.0).when(top == 0, 0.0) \
         .otherwise((F.col("b") - a) / top)
     return per.select(F.col("qid").alias("id"), "labeling", F.col("own").alias("cluster"), value.alias("s"))
-
-
-def silhouette_summary(values: DataFrame, n_clusters_used: dict) -> DataFrame:
-    """Per labeling: (labeling, cluster, n, mean) per cluster plus a NULL-cluster overall row.
-
-    Labelings using fewer than two clusters are dropped.
-    """
-    per = values.groupBy("labeling", "cluster").agg(F.count(F.lit(1)).alias("n"), F.avg("s").alias("mean_silhouette"))
-    overall = values.groupBy("labeling").agg(F.count(F.lit(1)).alias("n"), F.avg("s").alias("mean_silhouette"))
-    out = per.unionByName(overall.withColumn("cluster", F.lit(None).cast("int")))
-    keep = [l for l, used in n_clusters_used.items() if used >= 2]
-    return out.where(F.col("labeling").isin(keep))

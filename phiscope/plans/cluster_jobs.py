@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from phiscope.functions.text import normalize_category, trim_ws
 from phiscope.operators import cleaning, cluster
 from phiscope.operators.cleaning import complete_rows
+from phiscope.operators.silhouette import silhouette_sums
 from phiscope.operators.stats import box_stats, crosstab_counts
 from phiscope.session import work_path
 from phiscope.sources.tables import CLUSTER_RATIOS, measurements
@@ -77,17 +78,13 @@ def fixed_assignment(rows: DataFrame) -> DataFrame:
     return pts.select("id", "x", F.array("cluster").alias("labels"))
 
 
-def _summary(values: DataFrame, labels: DataFrame, ks: list) -> DataFrame:
-    used = {i: n for i, n in enumerate(
-        [labels.select(F.col("labels")[i]).distinct().count() for i in range(len(ks))])}
-    return cluster.silhouette_summary(values, used)
-
-
 def silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Exact mean silhouette per cluster and overall (cluster NULL) of the fixed assignment."""
-    pts = fixed_assignment(complete(spark, base_dir)).checkpoint(eager=True)
-    values = cluster.silhouettes(pts, pts, [len(FIXED_CENTRES)])
-    return _summary(values, pts, [3]).select("cluster", "n", "mean_silhouette")
+    """Mean silhouette per cluster and overall (cluster NULL) of the fixed assignment; no rows for one cluster."""
+    sums = silhouette_sums(fixed_assignment(complete(spark, base_dir)), [len(FIXED_CENTRES)]).checkpoint(eager=True)
+    per_cluster = sums.select("cluster", "n", (F.col("total") / F.col("n")).alias("mean_silhouette"))
+    overall = sums.groupBy(F.lit(None).cast("int").alias("cluster")).agg(
+        F.sum("n").alias("n"), (F.sum("total") / F.sum("n")).alias("mean_silhouette"))
+    return per_cluster.union(overall) if sums.count() > 1 else per_cluster.limit(0)
 
 
 def silhouette_sampled(spark: SparkSession, base_dir: str, m: int = 10000, seed: int = 42) -> DataFrame:
@@ -110,8 +107,8 @@ def cluster_count_selection(spark: SparkSession, base_dir: str) -> DataFrame:
     for k in ks:
         labelled = cluster.assign(labelled, fits[k][0], name=f"c{k}")
     labels = labelled.select("id", F.array(*[F.col(f"c{k}") for k in ks]).alias("labels"))
-    raw = _raw_points(rows).select("id", "x").join(labels, "id").checkpoint(eager=True)
-    sil = cluster.silhouettes(raw, raw, ks).groupBy("labeling").agg(F.avg("s").alias("s")).collect()
+    raw = _raw_points(rows).select("id", "x").join(labels, "id")
+    sil = silhouette_sums(raw, ks).groupBy("labeling").agg((F.sum("total") / F.sum("n")).alias("s")).collect()
     by_k = {ks[r["labeling"]]: r["s"] for r in sil}
     return spark.createDataFrame([(k, inertia, by_k.get(k)) for k, inertia in values],
                                  "k int, inertia double, silhouette double")
