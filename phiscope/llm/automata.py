@@ -9,6 +9,8 @@ from __future__ import annotations
 import math
 
 STOP = ""
+#: Symbols that any string may hold, so that likelihoods under different automata can be compared.
+ALPHABET = 68
 
 
 class Automaton:
@@ -22,7 +24,6 @@ class Automaton:
         self.sizes = [sum(c.values()) for c in self.counts]
         self._width = math.sqrt(0.5 * math.log(2 / alpha))
         self._merge_states()
-        self.symbols = len({s for c in self.counts for s in c})
 
     def _insert(self, text: str) -> None:
         state = 0
@@ -84,6 +85,6 @@ class Automaton:
         for symbol in [*text, STOP]:
             n = self.counts[state].get(symbol, 0) if state >= 0 else 0
             size = self.sizes[state] if state >= 0 else 0
-            total += math.log((n + 0.05) / (size + 0.05 * (self.symbols + 1)))
+            total += math.log((n + 0.05) / (size + 0.05 * (ALPHABET + 1)))
             state = self.next[state].get(symbol, -1) if state >= 0 else -1
         return total / (len(text) + 1)

@@ -19,14 +19,15 @@ ASSIGN = re.compile(rf"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*
 ASSIGNED = 12
 ACCESS = re.compile("AKIA[A-Z0-9]{14,}")
 HEX = re.compile("[0-9a-f]{16,}")
-#: What the automata judge: long tokens with a digit.
+#: What the automata judge: long tokens.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}")
-DIGIT = re.compile("[0-9]")
+#: Ordinary words, too short for a candidate; each text gives the first one from its middle on.
+WORD = re.compile("(?<![^ ])[A-Za-z]{5,11}(?![^ .,])")
 #: Distinct labelled credentials per kind that an automaton is learnt from, those with the smallest hashes.
 EXAMPLES = 1_000
 #: Share of the labelled credentials that their own automaton may find too unlikely.
 MISSED = 0.01
-_FOUND = "base array<struct<start:int,kind:int,end:int,secret:string>>, tokens array<struct<start:int,end:int,token:string>>"
+_FOUND = "base array<struct<start:int,kind:int,end:int,secret:string>>, tokens array<struct<start:int,end:int,token:string>>, word string"
 
 
 def fixed_spans(text: str) -> list[tuple[int, int, int, str]]:
@@ -38,16 +39,28 @@ def fixed_spans(text: str) -> list[tuple[int, int, int, str]]:
 
 
 def candidates(text: str, taken: list[tuple[int, int, int, str]]) -> list[tuple[int, int, str]]:
-    """Tokens that could be credentials and do not touch a span found already."""
-    return [(m.start(), m.end(), m[0]) for m in CANDIDATE.finditer(text)
-            if DIGIT.search(m[0]) and not any(m.start() < end and start < m.end() for start, _, end, _ in taken)]
+    """Tokens that could be credentials and do not touch a span found already; ``taken`` is in order."""
+    out, i, reached = [], 0, 0
+    for m in CANDIDATE.finditer(text):
+        while i < len(taken) and taken[i][0] < m.end():
+            reached = max(reached, taken[i][2])
+            i += 1
+        if reached <= m.start():
+            out.append((m.start(), m.end(), m[0]))
+    return out
+
+
+def some_word(text: str) -> str | None:
+    found = WORD.search(text, len(text) // 2)
+    return found[0] if found else None
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         base = [fixed_spans(text or "") for text in batch["text"]]
         tokens = [candidates(text or "", own) for text, own in zip(batch["text"], base)]
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "base": base, "tokens": tokens})
+        words = [some_word(text or "") for text in batch["text"]]
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "base": base, "tokens": tokens, "word": words})
 
 
 def learn_formats(labelled: DataFrame, examples: int = EXAMPLES) -> list[tuple[Automaton, float]]:
@@ -63,6 +76,12 @@ def learn_formats(labelled: DataFrame, examples: int = EXAMPLES) -> list[tuple[A
     return out
 
 
+def learn_words(words: DataFrame, examples: int = EXAMPLES) -> Automaton:
+    """An automaton for ordinary words, from those ``word`` with the smallest hashes."""
+    rows = words.dropna().distinct().orderBy(F.xxhash64("word"), "word").limit(examples).collect()
+    return Automaton([r["word"] for r in rows])
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """Credentials in ``docs`` (doc_id, text), a row for every document.
 
@@ -70,17 +89,19 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     (a position in KINDS) and ``likelihood`` (learned spans only), ordered by start and
     kind. Fixed patterns are matched leftmost and without overlap per kind. Then every
     other long token is scored by automata learnt from the credentials found, and is a
-    ``learned`` span if one of them finds it as likely as its own examples. A null text
-    is empty. Without any credential to learn from, only fixed patterns count.
+    ``learned`` span if one of them finds it as likely as its own examples, and likelier
+    than an automaton learnt from ordinary words does. A null text is empty. Without any credential to learn from, only fixed patterns count.
     """
     found = stored(docs.select("doc_id", "text").mapInPandas(_extract, f"doc_id long, {_FOUND}"))
-    formats = docs.sparkSession.sparkContext.broadcast(learn_formats(found.select(F.inline("base"))))
+    learnt = docs.sparkSession.sparkContext.broadcast(
+        (learn_formats(found.select(F.inline("base"))), learn_words(found.select("word"))))
 
     @F.pandas_udf("array<double>")
     def judged(tokens: pd.Series) -> pd.Series:
         def best(token: str) -> float | None:
-            reached = [x for x, least in ((a.likelihood(token), least) for a, least in formats.value) if x >= least]
-            return max(reached, default=None)
+            formats, words = learnt.value
+            reached = [x for x, least in ((a.likelihood(token), least) for a, least in formats) if x >= least]
+            return max(reached) if reached and max(reached) > words.likelihood(token) else None
 
         return tokens.map(lambda own: [best(t) for t in own])
 

@@ -30,6 +30,10 @@ SCORE = 0.5
 #: Share of an item's words that must stand in the text in runs of GRAM words.
 OVERLAP = 0.6
 GRAM = 5
+#: The same for answers, which are short: one changed word must not hide them.
+ANSWER_GRAM = 2
+#: Bounds of passages and blocks held at once, so that long texts need no more memory.
+BOUNDS = 1 << 23
 #: Items in one index; more items are searched in several passes over the corpus.
 ITEMS = 20_000
 
@@ -129,14 +133,30 @@ def retrieve(words: Ragged, index: Index) -> tuple[np.ndarray, np.ndarray, np.nd
     # Strides are numbered across texts. A passage is a stride and the one after it.
     first = np.concatenate(([0], np.cumsum(np.diff(words.starts) // SEGMENT + 2)))
     stride = first[row] + (known - words.starts[row]) // SEGMENT + 1
+    span = max(BOUNDS // len(index.slack), 1)
+    found = []
+    for start in range(0, first[-1], span):
+        part = slice(*np.searchsorted(stride, (start, start + span + 1)))
+        if part.start < part.stop:
+            passage, segment, score = _scored(stride[part] - start, term[part], span, index)
+            found.append((passage + start, segment, score))
+    passage, segment, score = map(np.concatenate, zip(*found)) if found else (np.zeros(0, np.int64),) * 3
+    text = np.searchsorted(first, passage, "right") - 1
+    pairs, at = np.unique(np.stack([text, index.items[segment]]), axis=1, return_inverse=True)
+    best = np.zeros(pairs.shape[1])
+    np.maximum.at(best, at.ravel(), score)
+    return *pairs, best
+
 
+def _scored(stride: np.ndarray, term: np.ndarray, passages: int, index: Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Passage, segment and score of all that reach SCORE among the passages that start in the first strides."""
     rare, blocks = ~index.common[term], len(index.slack)
     where, block, weight = _entries(stride[rare], term[rare], index.blocks)
-    bound = np.bincount(where * blocks + block, weight, (first[-1] + 1) * blocks).reshape(-1, blocks)
+    bound = np.bincount(where * blocks + block, weight, (passages + 1) * blocks).reshape(-1, blocks)
     hopeful = bound[:-1] + bound[1:] + index.slack >= SCORE
 
     start = np.concatenate([stride - 1, stride])
-    alive = hopeful.any(axis=1)[start]
+    alive = np.append(hopeful.any(axis=1), False)[start] & (start >= 0)
     passage, term = np.divmod(np.unique(start[alive] * len(index.terms) + np.tile(term, 2)[alive]), len(index.terms))
     where, segment, weight = _entries(passage, term, index.segments)
     inside = hopeful[where, segment // BLOCK]
@@ -144,18 +164,14 @@ def retrieve(words: Ragged, index: Index) -> tuple[np.ndarray, np.ndarray, np.nd
     score = np.bincount(at, weight[inside], len(pair))
     where, segment = np.divmod(pair, len(index.items))
     good = score >= SCORE
-    text = np.searchsorted(first, where[good], "right") - 1
-    pairs, at = np.unique(np.stack([text, index.items[segment[good]]]), axis=1, return_inverse=True)
-    best = np.zeros(pairs.shape[1])
-    np.maximum.at(best, at.ravel(), score[good])
-    return *pairs, best
+    return where[good], segment[good], score[good]
 
 
-def overlap(part: np.ndarray, text: np.ndarray) -> float:
-    """Share of a part's words in runs of GRAM words (all words, if fewer) that the text holds."""
+def overlap(part: np.ndarray, text: np.ndarray, gram: int = GRAM) -> float:
+    """Share of a part's words in runs of ``gram`` words (all words, if fewer) that the text holds."""
     if not len(part):
         return 0.0
-    size = min(GRAM, len(part))
+    size = min(gram, len(part))
     runs = [shingles(Ragged(x, np.array([0, len(x)])), size).values for x in (part, text)]
     hits = np.flatnonzero(np.isin(*runs))
     return len(np.unique(hits[:, None] + np.arange(size))) / len(part)
@@ -165,7 +181,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Pairs of a document (doc_id, text) and a benchmark item (item_id, text) that it contains.
 
     Every passage of every text is searched. A retrieved item counts if at least
-    OVERLAP of its question, and of question and answer together, stands in the text.
+    OVERLAP of its question and as much of its answer, if it has one, stand in the text.
     Returns doc_id, item_id, score (of the best passage), question_overlap and
     answer_overlap. Null texts and items without a word match nothing; repeated rows
     give repeated pairs. Items are indexed ITEMS at a time, so an index stays small.
@@ -192,9 +208,8 @@ def _search(held):
                 for text, item, score in zip(*retrieve(words, index)):
                     own = words.values[words.starts[text]:words.starts[text + 1]]
                     question, answer = index.questions[item], index.answers[item]
-                    shares = overlap(question, own), overlap(answer, own)
-                    both = np.average(shares, weights=[len(question), len(answer)])
-                    if min(shares[0], both) >= OVERLAP:
+                    shares = overlap(question, own), overlap(answer, own, ANSWER_GRAM)
+                    if all(share >= OVERLAP for share, part in zip(shares, (question, answer)) if len(part)):
                         rows.append((block.first + text, index.ids[item], score, *shares))
             at, *columns = zip(*rows) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays(

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phiscope.llm.frames import table
+from phiscope.llm.frames import BROADCAST_ROWS, table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -41,10 +41,11 @@ SITE_RULES = [
 ]
 #: Patterns for addresses on no site list: pages without prose of their own.
 PATTERN_RULES = [
-    Rule("login pages", "block", r"/(login|signin|signup)(/|\.|$)", [], 1, False),
+    *[Rule(f"{word} pages", "block", rf"/{word}(/|\.|$)", [word], 1, False) for word in ("login", "signin", "signup")],
     Rule("calendar pages", "block", r"/calendar/[0-9]{4}/", ["calendar"], 1, False),
     Rule("printer versions", "block", r"/print/", ["print"], 1, False),
-    Rule("archives and media", "block", r"\.(zip|gz|exe|mp3|mp4|jpe?g|png)$", [], 1, False),
+    *[Rule(f"{ending} files", "block", rf"\.{ending}$", [ending], 1, False)
+      for ending in ("zip", "gz", "exe", "mp3", "mp4", "jpg", "jpeg", "png")],
 ]
 
 
@@ -76,7 +77,9 @@ def judge(pages: DataFrame, rules: list[Rule], default: str = "allow") -> DataFr
               r.rank, r.listed) for r in rules]
     index = pages.sparkSession.createDataFrame(
         filed, "token string, name string, verdict string, pattern string, rank int, listed boolean")
-    keys = F.array_union(used, F.array(F.lit("")))
+    if len(rules) <= BROADCAST_ROWS:
+        index = F.broadcast(index)
+    keys = used if all(r.literals for r in rules) else F.array_union(used, F.array(F.lit("")))
     fetched = urls.select("url", "address", F.explode(keys).alias("token")).join(index, "token")
     matching = fetched.where(F.expr("address rlike pattern"))
     order = F.struct("rank", F.col("verdict") == "block", "name")

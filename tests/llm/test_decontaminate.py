@@ -1,11 +1,14 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from phiscope.llm import decontaminate as d
 from phiscope.llm.words import hash_words, text_blocks
 
 
-def test_pruned_search_retrieves_what_scoring_everything_does(prose):
+@pytest.mark.parametrize("bounds", [1, 100, d.BOUNDS])
+def test_pruned_search_retrieves_what_scoring_everything_does(prose, monkeypatch, bounds):
+    monkeypatch.setattr(d, "BOUNDS", bounds)
     items = [(i, prose(20 + 3 * i, "abc") + ". " + prose(4, "abc")) for i in range(30)]
     index = d.build_index(items)
     texts = [prose(n, "abc") for n in (1, 50, 400)] + ["", prose(70) + " " + items[3][1] + " " + prose(90), items[29][1]]
@@ -41,4 +44,7 @@ def test_leaks_are_found_and_clean_documents_stay(spark, prose):
     assert {(r.doc_id, r.item_id) for r in d.find_leaks(docs, tests).collect()} == {(2, 1), (3, 2), (None, 5)}
     assert sorted(r.text or "" for r in d.without_leaks(docs, tests).collect()) == sorted(
         r.text or "" for i, r in enumerate(docs.collect()) if i not in (1, 2, 7))
+    question = items[6][1].split(". ")[0]
+    alone = spark.createDataFrame([(7, prose(40) + " " + question + ". " + prose(60))], "doc_id long, text string")
+    assert d.find_leaks(alone, tests).count() == 0  # the answer is not there
     assert d.find_leaks(docs, tests.limit(0)).count() == 0 and d.find_leaks(docs.limit(0), tests).count() == 0
