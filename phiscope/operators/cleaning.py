@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import accumulate
 from typing import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -12,6 +13,11 @@ from pyspark.sql import types as T
 from phiscope.functions.text import is_blank_name, normalize_category, trim_ws
 from phiscope.sources.tables import FEATURE_SETS
 
+#: Rows that are sorted to show a page.
+PAGE_ROWS = 100_000
+#: Ranges of the order column that are counted at once.
+PAGE_RANGES = 10_000
+
 
 def select_features(df: DataFrame, feature_set: str = "Size", key: str = "id") -> DataFrame:
     """Key plus a named feature set, cast to double and renamed f1..fN."""
@@ -121,8 +127,29 @@ def sort_rows(df: DataFrame) -> DataFrame:
 
 def page_rows(df: DataFrame, page: int = 0, size: int = 10, order: str = "id",
               columns: Sequence[str] = ("id", "filename", "name", "status", "golden_score")) -> DataFrame:
-    """Rows ``page·size .. page·size + size − 1`` under a stable order."""
-    return df.select(*columns).orderBy(order).offset(page * size).limit(size)
+    """Rows ``page·size .. page·size + size − 1`` by the whole-number column ``order``, nulls first.
+
+    Early pages come from a top-k sort. For later ones, counts per id range tell where
+    the page lies, so that only the rows around it are sorted.
+    """
+    first, last, skipped = page * size, (page + 1) * size, 0
+    if last > PAGE_ROWS:
+        low, high = df.agg(F.min(order), F.max(order)).first()
+        at = F.coalesce(order, F.lit((low or 0) - 1))
+        low, high = (low or 0) - 1, high or 0
+        while high - low >= PAGE_RANGES:
+            width = (high - low) // PAGE_RANGES + 1
+            part = F.call_function("div", at - F.lit(low), F.lit(width))
+            counts = sorted(df.where(at.between(low, high)).groupBy(part).count().collect())
+            ends = list(accumulate((n for _, n in counts), initial=skipped))
+            held = [i for i in range(len(counts)) if ends[i] < last and ends[i + 1] > first]
+            if not held:
+                return df.select(*columns).limit(0)
+            low, high, skipped = low + counts[held[0]][0] * width, low + (counts[held[-1]][0] + 1) * width - 1, ends[held[0]]
+            if ends[held[-1] + 1] - skipped <= PAGE_ROWS or len(held) == len(counts):
+                break
+        df = df.where(at.between(low, high))
+    return df.orderBy(order).select(*columns).offset(first - skipped).limit(size)
 
 
 def melt(df: DataFrame, ids: Sequence[str], values: Sequence[str],

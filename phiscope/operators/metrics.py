@@ -100,16 +100,9 @@ def roc_points(df: DataFrame, by: Sequence[str], label: str, score: str) -> Data
     run = running_totals(grouped, by, "score", ["pos", "neg"])
     totals = grouped.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).checkpoint(eager=True)
     run = run.join(sized(totals, totals.count()), list(by)).where((F.col("P") > 0) & (F.col("N") > 0))
-    run = run.select(*by, "step", "score", F.col("cum_pos").alias("tp"), F.col("cum_neg").alias("fp"), "P", "N")
-    prev = run.select(*by, (F.col("step") + 1).alias("step"), F.col("tp").alias("tp_prev"),
-                      F.col("fp").alias("fp_prev"))
-    nxt = run.select(*by, (F.col("step") - 1).alias("step"), F.col("tp").alias("tp_next"),
-                     F.col("fp").alias("fp_next"))
-    keys = list(by) + ["step"]
-    linked = run.join(prev, keys, "left").join(nxt, keys, "left")
-    collinear = ((F.col("tp") - F.col("tp_prev")) == (F.col("tp_next") - F.col("tp"))) & \
-                ((F.col("fp") - F.col("fp_prev")) == (F.col("fp_next") - F.col("fp")))
-    kept = linked.where(F.col("tp_prev").isNull() | F.col("tp_next").isNull() | ~collinear)
+    same = (F.col("pos") == F.col("next_pos")) & (F.col("neg") == F.col("next_neg"))
+    collinear = (F.col("step") > 0) & F.coalesce(same, F.lit(False))
+    kept = run.where(~collinear).withColumnsRenamed({"cum_pos": "tp", "cum_neg": "fp"})
     origin = totals.where((F.col("P") > 0) & (F.col("N") > 0)).select(
         *by, F.lit(float("inf")).alias("score"), F.lit(0).cast("long").alias("tp"),
         F.lit(0).cast("long").alias("fp"), "P", "N")

@@ -1,9 +1,9 @@
 """Running totals in a global order without a one-task window.
 
-A window partitioned only by a class key puts a whole class in one task. Here
-rows are first cut into value ranges from a sketch; each range is summed in
-its own window task, and the totals of earlier ranges (a table of groups ×
-ranges) are added as offsets.
+A window partitioned only by a class key puts a whole class in one task. Here rows
+are sorted into Spark's own ranges, whose number grows with the table. Each range is
+summed by itself; a table with one row per group and range adds the totals of the
+earlier ranges and passes on the first row of the next.
 """
 
 from __future__ import annotations
@@ -13,44 +13,31 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from phiscope.operators.sides import sized
-
-#: Value ranges per group.
-RANGES = 64
-
 
 def running_totals(df: DataFrame, by: Sequence[str], order: str, sums: Sequence[str],
-                   descending: bool = True, ranges: int = RANGES) -> DataFrame:
-    """Add inclusive running sums of ``sums`` and a 0-based ``step`` per group.
+                   descending: bool = True) -> DataFrame:
+    """Add to each row its 0-based ``step`` in its group, and for each column of ``sums`` two more.
 
-    ``df`` must hold one row per (group, ``order`` value). Rows are ordered by
-    ``order`` (descending by default) within each group.
+    ``cum_<column>`` is the sum up to and with this row, ``next_<column>`` the following
+    row's value (null in the last row). ``df`` must hold one row per (group, ``order``
+    value). Rows are ordered by ``order`` (descending by default) within each group.
     """
-    fracs = [i / ranges for i in range(1, ranges)]
-    groups = list(by)
-    keyed = df if groups else df.withColumn("_g", F.lit(0))
-    gcols = groups or ["_g"]
-    splits = keyed.groupBy(*gcols).agg(F.percentile_approx(order, fracs, 1000).alias("_splits"))
-    splits = splits.checkpoint(eager=True)
-    size = splits.count() * ranges
-    if descending:
-        bucket = F.size(F.filter("_splits", lambda s: s > F.col(order)))
-    else:
-        bucket = F.size(F.filter("_splits", lambda s: s < F.col(order)))
-    bucketed = keyed.join(sized(splits, size), gcols).withColumn("_bucket", bucket).drop("_splits")
-    bucketed = bucketed.checkpoint(eager=True)
-    totals = bucketed.groupBy(*gcols, "_bucket").agg(
-        F.count(F.lit(1)).alias("_rows"), *[F.sum(c).alias(f"_t_{c}") for c in sums])
-    prior = Window.partitionBy(*gcols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*gcols, "_bucket",
-                            F.coalesce(F.sum("_rows").over(prior), F.lit(0)).alias("_o_rows"),
-                            *[F.coalesce(F.sum(f"_t_{c}").over(prior), F.lit(0)).alias(f"_o_{c}") for c in sums])
     ordering = F.col(order).desc() if descending else F.col(order).asc()
-    inner = Window.partitionBy(*gcols, "_bucket").orderBy(ordering).rowsBetween(Window.unboundedPreceding, 0)
-    out = bucketed.join(sized(offsets, size), gcols + ["_bucket"])
-    out = out.withColumn("step", F.col("_o_rows") + F.row_number().over(
-        Window.partitionBy(*gcols, "_bucket").orderBy(ordering)) - 1)
-    for c in sums:
-        out = out.withColumn(f"cum_{c}", F.col(f"_o_{c}") + F.sum(c).over(inner))
-    drop = ["_bucket", "_o_rows"] + [f"_o_{c}" for c in sums] + ([] if groups else ["_g"])
-    return out.drop(*drop)
+    ranged = df.orderBy(*by, ordering).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    keys = [*by, "_range"]
+    first = (F.max_by if descending else F.min_by)(F.struct(*sums), order)
+    totals = ranged.groupBy(*keys).agg(F.count("*").alias("_rows"), first.alias("_first"),
+                                       *[F.sum(c).alias(f"_sum_{c}") for c in sums])
+    ranges = Window.partitionBy(*by).orderBy("_range")
+    earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, F.lead("_first").over(ranges).alias("_following"), *[
+        F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_before{c}") for c in ("_rows", *(f"_sum_{c}" for c in sums))])
+
+    within = Window.partitionBy(*keys).orderBy(ordering)
+    local = ranged.withColumns({"step": F.row_number().over(within) - 1} | {
+        f"cum_{c}": F.sum(c).over(within.rowsBetween(Window.unboundedPreceding, 0)) for c in sums} | {
+        f"next_{c}": F.lead(c).over(within) for c in sums})
+    return local.join(offsets, keys).select(
+        *df.columns, (F.col("step") + F.col("_before_rows")).alias("step"),
+        *[(F.col(f"cum_{c}") + F.col(f"_before_sum_{c}")).alias(f"cum_{c}") for c in sums],
+        *[F.coalesce(f"next_{c}", f"_following.{c}").alias(f"next_{c}") for c in sums])
