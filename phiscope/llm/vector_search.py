@@ -96,7 +96,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, block: int = BLOCK)
 
     left = dealt(rows, "across", across, "down", down, ("vec_ids", "vectors"))
     right = dealt(rows.where("asks"), "down", down, "across", across, ("query_ids", "queries"))
-    pairs = left.join(right.withColumnsRenamed({"across": "a", "down": "d"}),
+    # A block is joined once per block of the other side: far more than its table, and too much to broadcast.
+    pairs = left.join(right.withColumnsRenamed({"across": "a", "down": "d"}).hint("merge"),
                       (F.col("across") == F.col("a")) & (F.col("down") == F.col("d")))
     found = pairs.select("vec_ids", "vectors", "query_ids", "queries").mapInPandas(
         _search(k), "query_id long, vec_id long, score long")

@@ -28,3 +28,10 @@ def test_few_candidates_no_queries_and_scaling(spark):
     assert df.first().vector == [384, -1] and df.where("vector is null").count() == 3
     assert top_k(df, F.col("vec_id") == 0).collect() == [(0, 1, 4, 384 * 512)]
     assert top_k(df, F.lit(False)).count() == 0 and top_k(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_blocks_are_not_broadcast(spark):
+    df = spark.range(400).selectExpr("id vec_id", "array(id, 400 - id) vector")
+    found = top_k(df, F.col("vec_id") % 50 == 0, block=50)
+    assert len(found.collect()) == 40
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
