@@ -7,11 +7,9 @@ through Arrow's file systems (local or shared mounts, HDFS, S3, GCS).
 
 from __future__ import annotations
 
-import struct
 from collections.abc import Iterator
 from functools import reduce
 from io import BufferedReader
-from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
@@ -20,12 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from phiscope.session import ensure_checkpoint_dir
-from phiscope.sources.images import SOF_MARKERS
+from phiscope.sources.images import image_size
 
 #: Bytes fetched at once when a header is read.
 BUFFER = 16 * 1024
 _ENTRY = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "length": pa.int64(), "modified_us": pa.int64()})
-_SIZE = pa.schema({"path": pa.string(), "format": pa.string(), "width": pa.int64(), "height": pa.int64()})
+_SIZE = pa.schema({"path": pa.string(), "format": pa.string(), "width": pa.int32(), "height": pa.int32()})
 
 
 def _list_folders(root: str):
@@ -58,56 +56,6 @@ def list_tree(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.union, levels)
 
 
-def image_size(file: BinaryIO) -> tuple[str, int, int] | None:
-    """Format, width and height from a file's headers, however far in they lie; None if it is no readable image."""
-    def read(at: int, layout: str) -> tuple:
-        file.seek(at)
-        return struct.unpack(layout, file.read(struct.calcsize(layout)))
-
-    try:
-        file.seek(0)
-        start = file.read(16)
-        if start.startswith(b"\x89PNG\r\n\x1a\n") and start[12:] == b"IHDR":
-            found = "png", *read(16, ">II")
-        elif start.startswith(b"\xff\xd8"):
-            found = "jpeg", *_jpeg_size(read)
-        elif start.startswith(b"BM"):
-            width, height = read(18, "<ii")
-            found = "bmp", width, abs(height)
-        elif start.startswith((b"II*\0", b"MM\0*")):
-            found = "tiff", *_tiff_size(read, "<" if start[:1] == b"I" else ">")
-        elif start.startswith(b"RIFF") and start[8:] == b"WEBPVP8 ":
-            found = "webp", *(side & 0x3FFF for side in read(26, "<HH"))
-        else:
-            return None
-    except struct.error:  # the file ends before its size
-        return None
-    return found if min(found[1:]) > 0 else None
-
-
-def _jpeg_size(read) -> tuple[int, int]:
-    at = 2
-    while True:
-        lead, marker, length = read(at, ">BBH")
-        if lead != 0xFF:
-            return 0, 0
-        if marker in SOF_MARKERS:
-            height, width = read(at + 5, ">HH")
-            return width, height
-        at += 2 + length
-
-
-def _tiff_size(read, order: str) -> tuple[int, int]:
-    (directory,) = read(4, order + "I")
-    (entries,) = read(directory, order + "H")
-    sides = {}
-    for at in range(directory + 2, directory + 2 + 12 * entries, 12):
-        tag, kind = read(at, order + "HH")
-        if tag in (256, 257) and kind in (3, 4):
-            sides.setdefault(tag, read(at + 8, order + {3: "H", 4: "I"}[kind])[0])
-    return sides.get(256, 0), sides.get(257, 0)
-
-
 def read_sizes(photos: DataFrame, root: str) -> DataFrame:
     """The format, width and height of each photo ``path`` below ``root``; nulls if it is unreadable."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,8 +67,4 @@ def read_sizes(photos: DataFrame, root: str) -> DataFrame:
                     rows.append(dict(zip(_SIZE.names, (path, *(image_size(file) or (None, None, None))))))
             yield pa.RecordBatch.from_pylist(rows, _SIZE)
 
-    sizes = photos.select("path").mapInArrow(run, from_arrow_schema(_SIZE))
-    # A side beyond the range of an int is no image size.
-    sane = F.greatest("width", "height") < 2**31
-    return sizes.select("path", F.when(sane, F.col("format")).alias("format"),
-                        *[F.when(sane, F.col(c)).cast("int").alias(c) for c in ("width", "height")])
+    return photos.select("path").mapInArrow(run, from_arrow_schema(_SIZE))

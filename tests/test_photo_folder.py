@@ -5,7 +5,7 @@ from io import BytesIO
 
 import pytest
 
-from phiscope.sources import photo_folder
+from phiscope.sources import images, photo_folder
 
 
 def segment(marker, body):
@@ -52,3 +52,15 @@ def test_tree_is_listed_at_every_depth(spark, tmp_path):
     sizes = {r.path: r[1:] for r in photo_folder.read_sizes(listed, root).collect()}
     assert sizes.pop("/a b/c/_MG_1.JPG") == ("jpeg", 40, 30)
     assert set(sizes.values()) == {(None, None, None)}
+
+
+def test_sides_beyond_an_int_make_a_file_unreadable(spark):
+    entries = struct.pack("<HHHII", 9, 256, 4, 1, 40) + struct.pack("<HHII", 257, 4, 1, 30)
+    heads = {"/huge.png": b"\x89PNG\r\n\x1a\n\0\0\0\rIHDR" + struct.pack(">II", 2**32 - 1, 30),
+             "/huge.bmp": b"BM" + bytes(16) + struct.pack("<iI", 40, 2**31),
+             "/far.tiff": b"II*\0" + struct.pack("<I", 2**32 - 1), "/none.jpg": None,
+             "/cut.tiff": b"II*\0" + struct.pack("<I", 8) + entries}
+    listing = spark.createDataFrame(list(heads.items()), "path string, head binary")
+    found = {r.path: r[1:] for r in images.image_probe(listing).collect()}
+    assert found.pop("/cut.tiff") == ("tiff", 40, 30, True)
+    assert len(found) == 4 and set(found.values()) == {(None, None, None, False)}
