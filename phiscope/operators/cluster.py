@@ -5,7 +5,8 @@ over the points, tasks assign theirs for every active problem and send only the
 sums of each cluster's members. Centres are a few numbers per problem and travel
 with the task. k-means++ seeding picks each next centre with probability ∝ D² by
 an exponential race on a hashed uniform, so it is exact, seeded and needs one pass
-per centre.
+per centre. Restarts over a large table run on small cells, each weighing as much as
+its points; the best run of every k then goes on over the points themselves.
 
 Silhouettes need every pairwise distance. Points are cut into blocks; each
 (query block, target block) pair meets in one cogrouped NumPy call that sums
@@ -29,6 +30,11 @@ from pyspark.sql import types as T
 TOLERANCE = 1e-9
 ROUGH_TOLERANCE = 1e-3
 RESTARTS = 10
+#: Points up to which restarts use them one by one, and the least number of cells that stand for more.
+FEW_POINTS = 50_000
+ENOUGH_CELLS = 10_000
+#: Edge of a cell, in standard deviations.
+CELL = 1 / 8
 #: Points that are compared with all centres at once.
 STEP = 8192
 
@@ -58,13 +64,13 @@ def _nearest(d: list[Column]) -> tuple[Column, Column]:
     return idx, m
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Ids and coordinates of bounded runs of points."""
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids, coordinates and weights of bounded runs of points."""
     for batch in batches:
         ids = batch.column("id").to_numpy()
         z = batch.column("z").flatten().to_numpy().reshape(len(ids), -1) if len(ids) else np.zeros((0, 1))
         for i in range(0, len(ids), STEP):
-            yield ids[i:i + STEP], z[i:i + STEP]
+            yield ids[i:i + STEP], z[i:i + STEP], batch.column("weight").to_numpy()[i:i + STEP]
 
 
 def _squares(z: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -84,13 +90,15 @@ def _uniform(ids: np.ndarray, *salt: int) -> np.ndarray:
 def _first_to_arrive(batches: Iterator[pa.RecordBatch], problems: dict, centres: dict, step: int) -> Iterator[pa.RecordBatch]:
     """A task's winner of each problem's race for the next centre."""
     best: dict = {}
-    for ids, z in _blocks(batches):
+    for ids, z, weight in _blocks(batches):
         for p, (_, seed) in problems.items():
             time = _uniform(ids, seed, p, step)
             if step:
                 apart = _squares(z, np.array(centres[p])).min(axis=1)
                 with np.errstate(divide="ignore"):
-                    time = -np.log(time) / apart
+                    time = -np.log(time) / (apart * weight)
+            else:
+                time = -np.log1p(-time) / weight
             i = np.lexsort((ids, time))[0]
             best[p] = min(best.get(p, (np.inf, np.inf, [])), (time[i], ids[i], z[i].tolist()))
     columns = [list(c) for c in zip(*[(p, t, z) for p, (t, _, z) in best.items() if z])] or [[], [], []]
@@ -98,12 +106,36 @@ def _first_to_arrive(batches: Iterator[pa.RecordBatch], problems: dict, centres:
                                       pa.array(columns[2], pa.list_(pa.float64()))], ["pid", "time", "z"])
 
 
+def weighted(points: DataFrame) -> DataFrame:
+    return points.select("id", "z", F.col("weight") if "weight" in points.columns else F.lit(1.0).alias("weight"))
+
+
+def cells(points: DataFrame) -> DataFrame:
+    """The means of the points in small cells, weighing as much as these points; few points stay as they are.
+
+    Where most points share few cells, these are cut finer, down to single positions.
+    """
+    if points.count() <= FEW_POINTS:
+        return points
+    dims = len(points.select("z").first()["z"])
+    edge = CELL
+    while True:
+        place = F.transform("z", lambda v: F.floor(v / edge)) if edge > 1e-9 else F.col("z")
+        found = points.groupBy(place.alias("place")).agg(
+            F.min("id").alias("id"), F.array(*[F.avg(F.col("z")[i]) for i in range(dims)]).alias("z"),
+            F.count("*").cast("double").alias("weight")).drop("place").persist()
+        if edge <= 1e-9 or found.count() >= ENOUGH_CELLS:
+            return found
+        found.unpersist()
+        edge /= 16
+
+
 def kmeans_plus_plus(points: DataFrame, problems: dict) -> dict:
     """Seeded k-means++ centres for each problem ``{pid: (k, seed)}``."""
     centres: dict = {p: [] for p in problems}
     for step in range(max(k for k, _ in problems.values())):
         active = {p: (k, seed) for p, (k, seed) in problems.items() if k > step}
-        first = points.select("id", "z").mapInArrow(
+        first = weighted(points).mapInArrow(
             lambda batches, n=step: _first_to_arrive(batches, active, centres, n), "pid int, time double, z array<double>")
         for r in first.groupBy("pid").agg(F.min(F.struct("time", "z")).alias("first")).collect():
             centres[r["pid"]].append(list(r["first"]["z"]))
@@ -114,12 +146,12 @@ def _member_sums(batches: Iterator[pa.RecordBatch], state: dict) -> Iterator[pa.
     """Per problem and cluster: number, squared distances and coordinate sums of a task's points."""
     centres = {p: np.array(cs) for p, cs in state.items()}
     total = {p: np.zeros((len(cs), 2 + cs.shape[1])) for p, cs in centres.items()}
-    for _, z in _blocks(batches):
+    for _, z, weight in _blocks(batches):
         for p, cs in centres.items():
             d2 = _squares(z, cs)
             own = d2.argmin(axis=1)
-            for i, part in enumerate((None, d2[np.arange(len(z)), own], *z.T)):
-                total[p][:, i] += np.bincount(own, part, len(cs))
+            for i, part in enumerate((1, d2[np.arange(len(z)), own], *z.T)):
+                total[p][:, i] += np.bincount(own, weight * part, len(cs))
     rows = [(p, j, row.tolist()) for p, sums in total.items() for j, row in enumerate(sums) if row[0]]
     columns = [list(c) for c in zip(*rows)] or [[], [], []]
     yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), pa.array(columns[1], pa.int32()),
@@ -137,7 +169,7 @@ def lloyd(points: DataFrame, centres: dict, tol: float = TOLERANCE, trace: list
     result: dict = {}
     active = list(state)
     while active:
-        sums = points.select("id", "z").mapInArrow(
+        sums = weighted(points).mapInArrow(
             lambda batches, now={p: state[p] for p in active}: _member_sums(batches, now),
             "pid int, cluster int, sums array<double>")
         grouped: dict = {p: {} for p in active}
@@ -181,8 +213,8 @@ def best_runs(results: dict, problems: dict) -> dict:
 def fit(points: DataFrame, ks: Sequence[int], restarts: int = RESTARTS, seed: int = 123) -> dict:
     """Best-of-``restarts`` k-means per k on (id, z) points: ``{k: (centres, inertia)}``.
 
-    Restarts run until their centres hardly move; only the best one of each k is
-    carried on until every centre is the mean of its members. No points, no fits.
+    Restarts run over :func:`cells` until their centres hardly move; only the best one of each k
+    is carried on, over all points, until every centre is the mean of its members. No points, no fits.
     """
     if points.isEmpty():
         return {}
@@ -190,8 +222,8 @@ def fit(points: DataFrame, ks: Sequence[int], restarts: int = RESTARTS, seed: in
     for k in ks:
         for r in range(restarts):
             problems[len(problems)] = (k, seed * 1000 + r)
-    seeds = kmeans_plus_plus(points, problems)
-    rough = best_runs(lloyd(points, seeds, ROUGH_TOLERANCE), problems)
+    summary = cells(points)
+    rough = best_runs(lloyd(summary, kmeans_plus_plus(summary, problems), ROUGH_TOLERANCE), problems)
     final = lloyd(points, {k: centres for k, (centres, _) in rough.items()})
     return {k: (order_centres(centres), inertia) for k, (centres, inertia, _) in final.items()}
 

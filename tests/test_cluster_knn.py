@@ -102,3 +102,18 @@ def test_rare_groups_meet_only_close_rows_of_others(spark, monkeypatch):
     shift = np.array([0.01, 0, 0, 0, 0, 0, 0])
     assert found == {int(i): np.argsort(np.linalg.norm(x - x[i] - shift, axis=1), kind="stable")[:9].tolist() for i in asked}
     assert sum(met) < 0.75 * len(asked) * len(x)
+
+
+def test_restarts_on_cells_reach_the_inertia_of_those_on_points(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    z = np.concatenate([rng.normal(size=(3000, 2)) + centre for centre in ((0, 0), (4, 1), (1, 5))] + [[[900.0, 0]]])
+    points = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(z)], "id long, z array<double>").persist()
+    exact = cluster.fit(points, [4], restarts=3)[4]
+    monkeypatch.setattr(cluster, "FEW_POINTS", 1000)
+    monkeypatch.setattr(cluster, "ENOUGH_CELLS", 500)
+    summary = cluster.cells(points)
+    assert 500 <= summary.count() < 4500 and summary.agg(F.sum("weight")).first()[0] == len(z)
+    centres, inertia = cluster.fit(points, [4], restarts=3)[4]
+    near = ((z[:, None] - np.array(centres)) ** 2).sum(axis=2).argmin(axis=1)
+    assert np.allclose(centres, [z[near == c].mean(axis=0) for c in range(4)])
+    assert inertia <= exact[1] * 1.01
