@@ -6,11 +6,11 @@ of a grid search), so many searches share one Spark job.
 1. Training rows that agree in all but the first ``grid_dims`` features (such as
    the indicators of race and gender) form a group. Each group has a grid of its
    own on the first features, with about ``CELL_TARGET`` rows in a cell.
-2. A query row has a reach. It visits the groups that are closer than that in the
-   other features, and there the 27 cells around its own, in cells as wide as the
-   rest of the reach. Cells are split into chunks of at most ``CHUNK`` training rows
-   and ``CHUNK`` query rows (hot cells are salted by id hash), and a cogrouped NumPy
-   kernel keeps each query row's k nearest per chunk.
+2. A query row has a reach, at first a quarter of a cell. It visits the groups that
+   are closer than that in the other features, and there the cells that its reach
+   touches: mostly its own and few others. Cells are split into chunks of at most
+   ``CHUNK`` training rows and ``CHUNK`` query rows (hot cells are salted by id hash),
+   and a cogrouped NumPy kernel keeps each query row's k nearest per chunk.
 3. A query row whose k-th distance is below its reach has its exact answer. The
    others search again with the k-th distance found so far as their reach, which
    settles them, or with a longer one if they met too few rows. So a row of a rare
@@ -23,7 +23,6 @@ the smaller training id.
 from __future__ import annotations
 
 from functools import reduce
-from itertools import product
 from typing import Sequence
 
 import numpy as np
@@ -32,8 +31,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from phiscope.session import kept
+
 #: Training rows per grid cell the width aims at.
-CELL_TARGET = 128
+CELL_TARGET = 1024
 #: Most training (and query) rows in one kernel call.
 CHUNK = 2048
 #: Query rows per NumPy distance block inside a kernel call.
@@ -46,6 +47,7 @@ NEIGHBOURS = T.StructType([
     T.StructField("dist", T.DoubleType()),
     T.StructField("cls", T.IntegerType()),
 ])
+_NEAR = "array<struct<dist:double,tid:bigint,cls:int>>"
 
 
 def _topk_kernel(k: int, dims: int):
@@ -59,14 +61,18 @@ def _topk_kernel(k: int, dims: int):
         cls = train["cls"].to_numpy(dtype=np.int32)
         xq = query[cols].to_numpy(dtype=np.float64)
         qid = query["qid"].to_numpy(dtype=np.int64)
+        gap, reach, home = (query[c].to_numpy() for c in ("gap", "reach", "home"))
         problem = int(query["problem"].iloc[0])
         kk = min(k, len(tid))
         out_q, out_t, out_d, out_c = [], [], [], []
         for s in range(0, len(qid), QUERY_BLOCK):
-            diff = xq[s:s + QUERY_BLOCK, None, :] - xt[None, :, :]
-            d = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
+            own = slice(s, s + QUERY_BLOCK)
+            d = np.sqrt(sum(((xq[own, i, None] - xt[:, i]) ** 2 for i in range(dims)), gap[own, None] ** 2))
             # Everything up to the k-th distance, ties included; then the first k of each row.
-            row, at = np.nonzero(d <= np.partition(d, kk - 1, axis=1)[:, kk - 1:kk])
+            # Outside a row's own cell only what lies within its reach can count.
+            limit = np.partition(d, kk - 1, axis=1)[:, kk - 1]
+            limit = np.where(home[own], limit, np.minimum(limit, reach[own]))
+            row, at = np.nonzero(d <= limit[:, None])
             order = np.lexsort((tid[at], d[row, at], row))
             row, at = row[order], at[order]
             first = np.arange(len(row)) - np.searchsorted(row, row) < kk
@@ -85,10 +91,6 @@ def _np_type(field: T.StructField):
     return {"IntegerType": "int32", "LongType": "int64", "DoubleType": "float64"}[type(field.dataType).__name__]
 
 
-def _cells(dims: int, width: Column) -> dict[str, Column]:
-    return {f"_c{i}": F.floor(F.col("x")[i] / width).cast("long") for i in range(dims)}
-
-
 def _chunks(counts: DataFrame, keys: Sequence[str], n_col: str, name: str) -> DataFrame:
     return counts.select(*keys, F.greatest(F.lit(1), F.ceil(F.col(n_col) / CHUNK)).cast("int").alias(name))
 
@@ -96,18 +98,19 @@ def _chunks(counts: DataFrame, keys: Sequence[str], n_col: str, name: str) -> Da
 def _search(train: DataFrame, query: DataFrame, keys: Sequence[str], k: int, dims: int) -> DataFrame:
     """Top-k per query row within groups sharing ``keys``, chunked to bounded sizes.
 
-    ``train``: (*keys, tid, cls, x); ``query``: (*keys, qid, x); ``keys`` start with problem.
+    ``train``: (*keys, tid, cls, x); ``query``: (*keys, qid, x, gap, reach, home); ``keys`` start with
+    problem. ``gap`` is the distance in features other than x, and ``home`` marks a query row's own cell.
     """
     train, query = fresh_columns(train), fresh_columns(query)
     xs = [F.col("x")[i].alias(f"x{i}") for i in range(dims)]
     tcount = train.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nt"))
     qcount = query.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nq"))
-    sizes = _chunks(tcount, keys, "_nt", "_st").join(_chunks(qcount, keys, "_nq", "_sq"), list(keys))
+    sizes = kept(_chunks(tcount, keys, "_nt", "_st").join(_chunks(qcount, keys, "_nq", "_sq"), list(keys)), "cells")
     t = train.join(sizes, list(keys)).select(
         *keys, "tid", "cls", *xs, F.pmod(F.xxhash64("tid"), F.col("_st")).cast("int").alias("_ct"),
         F.explode(F.sequence(F.lit(0), F.col("_sq") - 1)).alias("_cq"))
     q = query.join(sizes, list(keys)).select(
-        *keys, "qid", *xs, F.pmod(F.xxhash64("qid"), F.col("_sq")).cast("int").alias("_cq"),
+        *keys, "qid", *xs, "gap", "reach", "home", F.pmod(F.xxhash64("qid"), F.col("_sq")).cast("int").alias("_cq"),
         F.explode(F.sequence(F.lit(0), F.col("_st") - 1)).alias("_ct"))
     group = list(keys) + ["_ct", "_cq"]  # of equal types on both sides, or equal keys hash to different tasks
     return t.groupBy(*group).cogroup(q.groupBy(*group)).applyInPandas(_topk_kernel(k, dims), NEIGHBOURS)
@@ -118,22 +121,16 @@ def fresh_columns(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c).alias(c) for c in df.columns])
 
 
-def _best(cands: DataFrame, k: int) -> DataFrame:
-    w = Window.partitionBy("problem", "qid").orderBy("dist", "tid")
-    ranked = cands.withColumn("rank", F.row_number().over(w))
-    return ranked.where(F.col("rank") <= k)
-
-
 def _groups(train: DataFrame, query: DataFrame, k: int, grid_dims: int) -> tuple[DataFrame, DataFrame]:
     """The groups of training rows, and how far each is from each group of query rows.
 
     ``groups``: (problem, rest, group, _n, _w), with the width ``_w`` of a cell. ``gaps``: (problem, rest,
     group, _w, gap, total, start), where k rows are no further than ``start`` in the features ``rest``,
-    plus a cell.
+    plus a quarter of a cell.
     """
     size = F.pow(F.lit(64.0 * CELL_TARGET) / F.col("_n"), F.lit(1.0 / grid_dims))
-    groups = train.groupBy("problem", "rest").agg(F.count(F.lit(1)).alias("_n")).select(
-        "*", size.alias("_w"), F.monotonically_increasing_id().alias("group")).checkpoint(eager=True)
+    groups = kept(train.groupBy("problem", "rest").agg(F.count(F.lit(1)).alias("_n")).select(
+        "*", size.alias("_w"), F.monotonically_increasing_id().alias("group")), "groups")
     apart = F.zip_with("rest", "other", lambda a, b: (a - b) * (a - b))
     gap = F.sqrt(F.aggregate(apart, F.lit(0.0), lambda total, d: total + d))
     gaps = query.select("problem", "rest").distinct().join(
@@ -144,70 +141,90 @@ def _groups(train: DataFrame, query: DataFrame, k: int, grid_dims: int) -> tuple
     gaps = gaps.withColumn("_needed", needed)
     # the cells of the largest group needed, as those of small groups span most of the table
     furthest, cell = (f(F.when(F.col("_needed"), F.col(c))).over(every) for f, c in ((F.max, "gap"), (F.min, "_w")))
-    gaps = gaps.withColumns({"total": F.sum("_n").over(every), "start": F.sqrt(furthest * furthest + cell * cell)})
-    return groups, gaps.select("problem", "rest", "group", "_w", "gap", "total", "start").checkpoint(eager=True)
+    gaps = gaps.withColumns({"total": F.sum("_n").over(every), "start": F.sqrt(furthest * furthest + cell * cell / 16)})
+    return groups, kept(gaps.select("problem", "rest", "group", "_w", "gap", "total", "start"), "gaps")
 
 
-def nearest(train: DataFrame, query: DataFrame, k: int, grid_dims: int = 3, exact: bool = True) -> DataFrame:
-    """The k nearest training rows of every query row, per problem.
+def nearest_lists(train: DataFrame, query: DataFrame, k: int, grid_dims: int = 3, exact: bool = True) -> DataFrame:
+    """The k nearest training rows of every query row, per problem, as one list for each.
 
     ``train``: (problem, tid, cls, x array<double>); ``query``: (problem, qid, x). Features beyond
-    the first ``grid_dims`` should take few combinations of values. Returns (problem, qid, tid, dist,
-    cls, rank 1..k). With ``exact=False`` the first search that finds k candidates decides. A problem
-    with fewer than k training rows gives them all; one without any gives no rows.
+    the first ``grid_dims`` should take few combinations of values. Returns (problem, qid, near), where
+    ``near`` holds (dist, tid, cls), nearest first. With ``exact=False`` the first search that finds k
+    candidates decides. A problem with fewer than k training rows gives them all; one without any gives no rows.
     """
     spark = train.sparkSession
     one = train.select("x").first()
     if one is None:
-        return spark.createDataFrame([], T.StructType([*NEIGHBOURS.fields, T.StructField("rank", T.IntegerType())]))
-    rest = F.slice("x", grid_dims + 1, max(len(one["x"]) - grid_dims, 0)).alias("rest")
+        return spark.createDataFrame([], f"problem int, qid long, near {_NEAR}")
+    grid_dims = min(grid_dims, len(one["x"]))
+    parts = [F.slice("x", 1, grid_dims).alias("x"),
+             F.slice("x", grid_dims + 1, max(len(one["x"]) - grid_dims, 0)).alias("rest")]
     # Both sides often come from one frame; fresh aliases keep their columns apart.
-    train, query = fresh_columns(train).select("*", rest), fresh_columns(query).select("*", rest)
+    train = fresh_columns(train).select("problem", "tid", "cls", *parts)
+    query = fresh_columns(query).select("problem", "qid", *parts)
     groups, gaps = _groups(train, query, k, grid_dims)
-    train = train.join(groups.select("problem", "rest", "group", "_w"), ["problem", "rest"]).drop("rest").checkpoint(eager=True)
+    train = kept(train.join(groups.select("problem", "rest", "group", "_w"), ["problem", "rest"]).drop("rest"), "grouped")
     cells = [f"_c{i}" for i in range(grid_dims)]
-    near = [F.array(*map(F.lit, shift)) for shift in product((-1, 0, 1), repeat=grid_dims)]
     # Cells of level n are 2^n times as wide as those of level 0.
     width = F.col("_w") * F.pow(F.lit(2.0), F.col("level"))
+    places = [F.col("x")[i] / width for i in range(grid_dims)]
     left = F.sqrt(F.col("reach") * F.col("reach") - F.col("gap") * F.col("gap"))
     starts = gaps.groupBy("problem", "rest").agg(F.first("start").alias("reach"), F.first("total").alias("total"))
-    waiting = query.join(starts, ["problem", "rest"]).checkpoint(eager=True)
+    waiting = query.join(starts, ["problem", "rest"])
     settled = []
     while True:
         q = waiting.join(gaps.select("problem", "rest", "group", "_w", "gap"), ["problem", "rest"]).where("gap < reach")
-        q = q.withColumn("level", F.greatest(F.lit(0), F.ceil(F.log2(left / F.col("_w")))).cast("long")).select(
-            "problem", "group", "level", "qid", "x", "_w").checkpoint(eager=True)
-        t = train.join(fresh_columns(q.select("problem", "group", "level").distinct()), ["problem", "group"])
-        t = t.withColumns(_cells(grid_dims, width)).drop("_w")
-        q = q.withColumns(_cells(grid_dims, width)).drop("_w").withColumn("_o", F.explode(F.array(*near)))
-        q = q.withColumns({c: F.col(c) + F.col("_o")[i] for i, c in enumerate(cells)}).drop("_o")
-        found = _best(_search(t, q, ["problem", "group", "level", *cells], k, len(one["x"])), k).checkpoint(eager=True)
-
-        stats = found.groupBy("problem", "qid").agg(F.count(F.lit(1)).alias("_found"), F.max("dist").alias("_kth"))
-        state = waiting.join(stats, ["problem", "qid"], "left")
-        enough = F.coalesce(F.col("_found") >= k, F.lit(False))
-        final = F.coalesce(F.col("_found") == F.col("total"), F.lit(False)) | (
-            enough & ((F.col("_kth") < F.col("reach")) if exact else F.lit(True)))
-        further = F.when(enough, F.col("_kth") * (1 + 1e-9)).otherwise(F.col("reach") * 4)
-        waiting = state.where(~final).select("problem", "rest", "qid", "x", further.alias("reach"), "total").checkpoint(eager=True)
-        settled.append(found.join(waiting.select("problem", "qid"), ["problem", "qid"], "left_anti"))
+        q = q.withColumn("level", F.greatest(F.lit(0), F.ceil(F.log2(left / F.col("_w")))).cast("long"))
+        levels = kept(q.select("problem", "group", "level").distinct(), "levels")
+        t = train.join(levels, ["problem", "group"]).withColumns(
+            {c: F.floor(at).cast("long") for c, at in zip(cells, places)}).drop("_w")
+        q = q.withColumn("home", F.lit(True))
+        for c, at in zip(cells, places):
+            inside, far = at - F.floor(at), left / width + 1e-9
+            touched = F.array_compact(F.array(F.when(inside <= far, -1), F.lit(0), F.when(1 - inside <= far, 1)))
+            q = q.withColumn("_o", F.explode(touched)).withColumns(
+                {c: F.floor(at).cast("long") + F.col("_o"), "home": F.col("home") & (F.col("_o") == 0)})
+        q = q.select("problem", "group", "level", *cells, "qid", "x", "gap", "reach", "home")
+        found = _search(t, q, ["problem", "group", "level", *cells], k, grid_dims).groupBy("problem", "qid").agg(
+            F.slice(F.array_sort(F.collect_list(F.struct("dist", "tid", "cls"))), 1, k).alias("near"))
+
+        number = F.coalesce(F.size("near"), F.lit(0))
+        furthest = F.element_at("near", -1)["dist"]
+        final = (number == F.col("total")) | ((number >= k) & ((furthest < F.col("reach")) if exact else F.lit(True)))
+        state = kept(waiting.join(found, ["problem", "qid"], "left").withColumn("final", final), "neighbours")
+        settled.append(state.where("final").select("problem", "qid", "near"))
+        further = F.when(F.size("near") >= k, furthest * (1 + 1e-9)).otherwise(F.col("reach") * 4)
+        waiting = state.where("not final").select("problem", "rest", "qid", "x", further.alias("reach"), "total")
         if waiting.isEmpty():
             return reduce(DataFrame.unionByName, settled)
 
 
-def vote(neighbours: DataFrame, k: int, n_classes: int) -> DataFrame:
-    """Distance-weighted vote of the first k neighbours of each query row.
+def nearest(train: DataFrame, query: DataFrame, k: int, grid_dims: int = 3, exact: bool = True) -> DataFrame:
+    """As :func:`nearest_lists`, with a row for each neighbour: (problem, qid, tid, dist, cls, rank 1..k)."""
+    lists = nearest_lists(train, query, k, grid_dims, exact)
+    return lists.select("problem", "qid", F.posexplode("near").alias("at", "one")).select(
+        "problem", "qid", "one.tid", "one.dist", "one.cls", (F.col("at") + 1).alias("rank"))
+
+
+def winner(near: str, k: int, n_classes: int) -> Column:
+    """The class that a distance-weighted vote of the first k neighbours in a list elects.
 
     Weight 1/distance; if any of the k is at distance 0, only those vote with
-    equal weight. Ties go to the smaller class. Returns (problem, qid, predicted).
+    equal weight. Ties go to the smaller class.
     """
-    top = neighbours.where(F.col("rank") <= k)
-    agg = top.groupBy("problem", "qid").agg(
-        F.max((F.col("dist") == 0).cast("int")).alias("_zero"),
-        *[F.sum(F.when((F.col("cls") == c) & (F.col("dist") > 0), 1.0 / F.col("dist"))).alias(f"_w{c}") for c in range(n_classes)],
-        *[F.sum(F.when((F.col("cls") == c) & (F.col("dist") == 0), 1.0)).alias(f"_z{c}") for c in range(n_classes)])
-    weights = [F.when(F.col("_zero") == 1, F.coalesce(F.col(f"_z{c}"), F.lit(0.0)))
-               .otherwise(F.coalesce(F.col(f"_w{c}"), F.lit(0.0))) for c in range(n_classes)]
-    arr = F.array(*weights)
-    pred = (F.array_position(arr, F.array_max(arr)) - 1).cast("int")
-    return agg.select("problem", "qid", pred.alias("predicted"))
+    exact = F.col(near)[0]["dist"] == 0
+
+    def weight(c: int) -> Column:
+        return F.aggregate(F.slice(near, 1, k), F.lit(0.0), lambda total, one: total + F.when(
+            one["cls"] != c, 0.0).when(exact, (one["dist"] == 0).cast("double")).otherwise(1.0 / one["dist"]))
+
+    weights = F.array(*map(weight, range(n_classes)))
+    return (F.array_position(weights, F.array_max(weights)) - 1).cast("int")
+
+
+def vote(neighbours: DataFrame, k: int, n_classes: int) -> DataFrame:
+    """The :func:`winner` for each query row of :func:`nearest`. Returns (problem, qid, predicted)."""
+    lists = neighbours.where(F.col("rank") <= k).groupBy("problem", "qid").agg(
+        F.array_sort(F.collect_list(F.struct("dist", "tid", "cls"))).alias("near"))
+    return lists.select("problem", "qid", winner("near", k, n_classes).alias("predicted"))

@@ -117,3 +117,19 @@ def test_restarts_on_cells_reach_the_inertia_of_those_on_points(spark, monkeypat
     near = ((z[:, None] - np.array(centres)) ** 2).sum(axis=2).argmin(axis=1)
     assert np.allclose(centres, [z[near == c].mean(axis=0) for c in range(4)])
     assert inertia <= exact[1] * 1.01
+
+
+def test_queries_visit_few_cells(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    rows = spark.createDataFrame([(0, i, 0, v.tolist()) for i, v in enumerate(rng.random((20_000, 3)) * 4)],
+                                 "problem int, tid long, cls int, x array<double>")
+    sent = []
+    search = knn._search
+
+    def counted(t, q, *rest):
+        sent.append(q.count())
+        return search(t, q, *rest)
+
+    monkeypatch.setattr(knn, "_search", counted)
+    assert knn.nearest_lists(rows, rows.select("problem", F.col("tid").alias("qid"), "x"), 5).count() == 20_000
+    assert sum(sent) < 5 * 20_000
