@@ -19,6 +19,7 @@ from phiscope.operators import features, knn
 from phiscope.operators import splits as split_ops
 from phiscope.operators.metrics import balanced_accuracy_value
 from phiscope.plans.cohorts import tercile_rows
+from phiscope.session import kept
 from phiscope.sources.tables import measurements
 
 SEED = 42
@@ -52,7 +53,7 @@ def _neighbours(feats: DataFrame, k: int, exact: bool = True) -> DataFrame:
         F.lit(0).alias("problem"), F.col("id").alias("tid"), F.col("class").alias("cls"), F.col("features").alias("x"))
     query = feats.where(F.col("split") == "test").select(
         F.lit(0).alias("problem"), F.col("id").alias("qid"), F.col("features").alias("x"))
-    return knn.nearest(train, query, k, exact=exact)
+    return knn.nearest_lists(train, query, k, exact=exact)
 
 
 def classify(spark: SparkSession, base_dir: str, k: int = 5, strategy: str = "mean",
@@ -60,7 +61,7 @@ def classify(spark: SparkSession, base_dir: str, k: int = 5, strategy: str = "me
     """Predicted tercile of every test row from its k nearest training rows."""
     rows = split_rows(spark, base_dir)
     feats = preprocessed(rows, strategy).checkpoint(eager=True)
-    pred = knn.vote(_neighbours(feats, k, exact), k, CLASSES)
+    pred = _neighbours(feats, k, exact).withColumn("predicted", knn.winner("near", k, CLASSES))
     test = feats.where(F.col("split") == "test").select("id", F.col("class").alias("actual"))
     return test.join(pred.select(F.col("qid").alias("id"), "predicted"), "id", "left")
 
@@ -89,17 +90,15 @@ def grid_scores(rows: DataFrame, seed: int = SEED) -> list[tuple]:
     for f in feats[1:]:
         allf = allf.unionByName(f)
     allf = allf.select(F.col("_set").cast("int").alias("problem"), "id", "class", "features", "_role")
-    allf = allf.checkpoint(eager=True)
+    allf = kept(allf, "fold_features")
     t = allf.where(F.col("_role") == "train").select("problem", F.col("id").alias("tid"),
                                                      F.col("class").alias("cls"), F.col("features").alias("x"))
     q = allf.where(F.col("_role") == "test").select("problem", F.col("id").alias("qid"), F.col("features").alias("x"))
-    neigh = knn.nearest(t, q, max(K_GRID)).checkpoint(eager=True)
     truth = allf.where(F.col("_role") == "test").select("problem", F.col("id").alias("qid"), F.col("class").alias("truth"))
-    preds = None
-    for k in K_GRID:
-        p = knn.vote(neigh, k, CLASSES).withColumn("k", F.lit(k))
-        preds = p if preds is None else preds.unionByName(p)
-    counts = preds.join(knn.fresh_columns(truth), ["problem", "qid"]).groupBy("problem", "k", "truth", "predicted").count().collect()
+    winners = F.array(*[F.struct(F.lit(k).alias("k"), knn.winner("near", k, CLASSES).alias("predicted")) for k in K_GRID])
+    preds = knn.nearest_lists(t, q, max(K_GRID)).select("problem", "qid", winners.alias("winners"))
+    counts = preds.join(knn.fresh_columns(truth), ["problem", "qid"]).select(
+        "problem", "truth", F.inline("winners")).groupBy("problem", "k", "truth", "predicted").count().collect()
     table: dict = {}
     for r in counts:
         table.setdefault((r["problem"], r["k"]), {})[(r["truth"], r["predicted"])] = r["count"]
@@ -136,11 +135,11 @@ def report(spark: SparkSession, base_dir: str, k_requested: int | None = None) -
     best_k, best_strategy = next((g[0], g[1]) for g in grid if g[5])
     k_req = best_k if k_requested is None else k_requested
     feats = preprocessed(rows, best_strategy).checkpoint(eager=True)
-    neigh = _neighbours(feats, max(best_k, k_req)).checkpoint(eager=True)
+    neigh = _neighbours(feats, max(best_k, k_req))
     truth = feats.where(F.col("split") == "test").select(F.col("id").alias("qid"), F.col("class").alias("truth"))
     out = []
     for source, k in (("best", best_k), ("requested", k_req)):
-        pred = knn.vote(neigh, k, CLASSES).join(knn.fresh_columns(truth), "qid")
+        pred = neigh.select("qid", knn.winner("near", k, CLASSES).alias("predicted")).join(knn.fresh_columns(truth), "qid")
         counts = {(r[0], r[1]): r[2] for r in pred.groupBy("truth", "predicted").count().collect()}
         n = sum(counts.values())
         acc = sum(v for (t, p), v in counts.items() if t == p) / n if n else None
