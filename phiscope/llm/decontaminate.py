@@ -32,8 +32,8 @@ OVERLAP = 0.6
 GRAM = 5
 #: The same for answers, which are short: one changed word must not hide them.
 ANSWER_GRAM = 2
-#: Bounds of passages and blocks held at once, so that long texts need no more memory.
-BOUNDS = 1 << 23
+#: Bounds of passages and blocks held at once (8 MB), so that long texts need no more memory.
+BOUNDS = 1 << 20
 #: Items in one index; more items are searched in several passes over the corpus.
 ITEMS = 20_000
 

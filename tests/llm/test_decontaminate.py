@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -33,6 +35,17 @@ def test_pruned_search_retrieves_what_scoring_everything_does(prose, monkeypatch
     assert (4, 3) in found and (5, 29) in found
 
 
+def test_search_of_a_long_text_needs_little_memory(prose):
+    index = d.build_index([(i, prose(60)) for i in range(200)])
+    block, = text_blocks(pa.array([prose(100_000)]))
+    words = hash_words(block)
+    tracemalloc.start()
+    d.retrieve(words, index)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60e6
+
+
 def test_leaks_are_found_and_clean_documents_stay(spark, prose):
     items = [(i, prose(25) + ". " + prose(12) + ".") for i in range(8)] + [(90, None), (91, "?"), (0, None)]
     edited = items[2][1].split()
