@@ -3,18 +3,13 @@
 Search runs per *problem* (a training set and its query rows, e.g. one fold
 of a grid search), so many searches share one Spark job.
 
-1. Training rows that agree in all but the first ``grid_dims`` features (such as
-   the indicators of race and gender) form a group. Each group has a grid of its
-   own on the first features, with about ``CELL_TARGET`` rows in a cell.
-2. A query row has a reach, at first a quarter of a cell. It visits the groups that
-   are closer than that in the other features, and there the cells that its reach
-   touches: mostly its own and few others. Cells are split into chunks of at most
-   ``CHUNK`` training rows and ``CHUNK`` query rows (hot cells are salted by id hash),
-   and a cogrouped NumPy kernel keeps each query row's k nearest per chunk.
-3. A query row whose k-th distance is below its reach has its exact answer. The
-   others search again with the k-th distance found so far as their reach, which
-   settles them, or with a longer one if they met too few rows. So a row of a rare
-   group meets the rows of others that are close to it, not most of the table.
+1. Space is cut into boxes with about ``BOX`` training rows each. A sample of these rows
+   only tells where to cut; every row takes part in the search.
+2. A query row goes to the box it lies in, a training row also to boxes that are closer to
+   it than their margin, which is a little more than the distance of a k-th neighbour there.
+   So each box is searched on its own, and gives one list for each of its query rows.
+3. A query row whose k-th distance is below the margin has its exact answer. The few others
+   search again, in all boxes that are closer than the k-th distance found so far.
 
 Distances are Euclidean over the whole feature vector; ties are broken by
 the smaller training id.
@@ -22,98 +17,255 @@ the smaller training id.
 
 from __future__ import annotations
 
-from functools import reduce
-from typing import Sequence
+from collections.abc import Iterator
+from typing import NamedTuple, Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from phiscope.session import kept
 
-#: Training rows per grid cell the width aims at.
-CELL_TARGET = 1024
-#: Most training (and query) rows in one kernel call.
-CHUNK = 2048
-#: Query rows per NumPy distance block inside a kernel call.
+#: Training rows in a box of a large table, and the least number in one of a small table.
+BOX = 40_000
+SMALL_BOX = 1_000
+#: Boxes that share the work on a table, if it has enough rows.
+BOXES = 64
+#: Sampled training rows for each box.
+SAMPLE = 64
+#: Training rows that are compared at once with the query rows among them, and the most such query rows.
+LEAF = 128
 QUERY_BLOCK = 256
 
-NEIGHBOURS = T.StructType([
-    T.StructField("problem", T.IntegerType()),
-    T.StructField("qid", T.LongType()),
-    T.StructField("tid", T.LongType()),
-    T.StructField("dist", T.DoubleType()),
-    T.StructField("cls", T.IntegerType()),
-])
 _NEAR = "array<struct<dist:double,tid:bigint,cls:int>>"
-
-
-def _topk_kernel(k: int, dims: int):
-    cols = [f"x{i}" for i in range(dims)]
-
-    def kernel(train: pd.DataFrame, query: pd.DataFrame) -> pd.DataFrame:
-        if train.empty or query.empty:
-            return pd.DataFrame({f.name: pd.Series(dtype=_np_type(f)) for f in NEIGHBOURS.fields})
-        xt = train[cols].to_numpy(dtype=np.float64)
-        tid = train["tid"].to_numpy(dtype=np.int64)
-        cls = train["cls"].to_numpy(dtype=np.int32)
-        xq = query[cols].to_numpy(dtype=np.float64)
-        qid = query["qid"].to_numpy(dtype=np.int64)
-        gap, reach, home = (query[c].to_numpy() for c in ("gap", "reach", "home"))
-        problem = int(query["problem"].iloc[0])
-        kk = min(k, len(tid))
-        out_q, out_t, out_d, out_c = [], [], [], []
-        for s in range(0, len(qid), QUERY_BLOCK):
-            own = slice(s, s + QUERY_BLOCK)
-            d = np.sqrt(sum(((xq[own, i, None] - xt[:, i]) ** 2 for i in range(dims)), gap[own, None] ** 2))
+_TRAIN = "box long, tid long, cls int, x array<double>"
+_QUERY = "box long, row long, problem int, qid long, x array<double>, reach double"
+_FOUND = f"row long, problem int, qid long, x array<double>, reach double, near {_NEAR}"
+
+
+class Box(NamedTuple):
+    """A part of space: cut in two at ``cut`` on ``axis``, or a box to search, if it has no parts."""
+
+    low: np.ndarray
+    high: np.ndarray
+    margin: float  # the largest of its parts
+    number: int = 0  # the first of ``slices`` numbers
+    slices: int = 1  # more than 1 where so many rows lie in one place that no cut parts them
+    axis: int = 0
+    cut: float = 0.0
+    parts: tuple = ()
+
+
+def _cut(points: np.ndarray) -> tuple[int, float] | None:
+    """Axis and place of a wide gap that parts the points, or else of the middle of their widest side."""
+    ranked = np.sort(points, axis=0)
+    spread = ranked[-1] - ranked[0] if len(points) else np.zeros(1)
+    if not spread.max() > 0:
+        return None
+    steps = np.diff(ranked, axis=0)
+    at, axis = np.unravel_index((steps / np.where(spread > 0, spread, 1)).argmax(), steps.shape)
+    if steps[at, axis] < 0.3 * spread[axis]:
+        axis = int(spread.argmax())
+        places = np.flatnonzero(steps[:, axis] > 0)
+        at = places[np.abs(places + 1 - len(points) / 2).argmin()]
+    below, above = ranked[at:at + 2, axis]
+    middle = (below + above) / 2
+    return int(axis), float(middle if below < middle else above)
+
+
+def _margin(points: np.ndarray, each: float, k: int) -> float:
+    """Somewhat more than the usual distance of a k-th neighbour, where each point stands for ``each`` rows."""
+    if len(points) < 2:
+        return 0.0
+    rank = min(4, len(points) - 1)
+    apart = np.sqrt(((points[:, None] - points) ** 2).sum(axis=2))
+    dims = max(sum(len(np.unique(side)) > 2 for side in points.T), 1)
+    return 1.4 * float(np.median(np.partition(apart, rank, axis=1)[:, rank])) * (k / (rank * each)) ** (1 / dims)
+
+
+def _divide(points: np.ndarray, each: float, size: float, k: int, low: np.ndarray, high: np.ndarray, numbers: list,
+            every: np.ndarray) -> Box:
+    """Cut space until a box holds at most ``size`` rows; ``numbers`` holds the next free number.
+
+    A margin never takes in more than twice the box's own rows, as told by ``every`` sampled row.
+    """
+    place = _cut(points) if len(points) * each > size else None
+    if place is None:
+        slices = max(int(len(points) * each / size), 1)
+        numbers[0] += slices
+        if not (np.isfinite(low).any() or np.isfinite(high).any()):
+            return Box(low, high, np.inf, numbers[0] - slices, slices)
+        widest = np.append(np.sort(_gap(low, high, every, every)), np.inf)[min(3 * len(points) + 1, len(every))]
+        return Box(low, high, max(min(_margin(points[:4 * SAMPLE], each, k), widest), 1e-6), numbers[0] - slices, slices)
+    axis, cut = place
+    left, right = high.copy(), low.copy()
+    left[axis] = right[axis] = cut
+    below = points[:, axis] < cut
+    parts = (_divide(points[below], each, size, k, low, left, numbers, every),
+             _divide(points[~below], each, size, k, right, high, numbers, every))
+    return Box(low, high, max(p.margin for p in parts), axis=axis, cut=cut, parts=parts)
+
+
+def _visits(x: np.ndarray, rows: np.ndarray, own: np.ndarray, reach: np.ndarray, box: Box, margins: bool) -> Iterator[tuple[Box, np.ndarray]]:
+    """The boxes and the rows that lie in them (``own``) or closer than the row's reach or the box's margin."""
+    limit = np.maximum(reach[rows], box.margin) if margins else reach[rows]
+    at = x[rows]
+    near = own | (_gap(box.low, box.high, at, at) < limit)
+    rows, own = rows[near], own[near]
+    if not len(rows):
+        return
+    if not box.parts:
+        yield box, rows
+        return
+    below = x[rows, box.axis] < box.cut
+    yield from _visits(x, rows, own & below, reach, box.parts[0], margins)
+    yield from _visits(x, rows, own & ~below, reach, box.parts[1], margins)
+
+
+def _matrix(column: pa.Array | pa.ChunkedArray, dims: int) -> np.ndarray:
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, dims)
+
+
+def _first_copies(x: np.ndarray, tid: np.ndarray, k: int) -> np.ndarray:
+    """Rows without those that have k copies with smaller ids: these are never among the k nearest."""
+    order = np.lexsort((tid, *x.T))
+    fresh = np.concatenate([[True], (x[order[1:]] != x[order[:-1]]).any(axis=1)])
+    start = np.maximum.accumulate(np.where(fresh, np.arange(len(order)), 0))
+    return np.sort(order[np.arange(len(order)) - start < k])
+
+
+def _sent(held, k: int, dims: int, margins: bool, visited: set | None = None):
+    """Training rows (problem, tid, cls, x) with the boxes that they go to: all, or those ``visited``."""
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            problem, tid = batch.column("problem").to_numpy(), batch.column("tid").to_numpy(zero_copy_only=False)
+            x = _matrix(batch.column("x"), dims)
+            boxes, rows = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for p in np.unique(problem):
+                own = np.flatnonzero(problem == p)
+                for box, at in _visits(x, own, np.ones(len(own), bool), np.zeros(len(x)), held.value[p], margins):
+                    if box.slices > 1:
+                        at = at[_first_copies(x[at], tid[at], k)]
+                    for number in range(box.number, box.number + box.slices):
+                        if visited is None or number in visited:
+                            boxes.append(np.full(len(at), number))
+                            rows.append(at)
+            at = pa.array(np.concatenate(rows))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(boxes)), *[batch.column(c).take(at) for c in ("tid", "cls", "x")]],
+                                             ["box", "tid", "cls", "x"])
+    return send
+
+
+def _asked(held, dims: int):
+    """Query rows (row, problem, qid, x, reach) with the boxes that they search; a reach of 0 becomes their own box's margin."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            problem, number = batch.column("problem").to_numpy(), batch.column("row").to_numpy()
+            x, reach = _matrix(batch.column("x"), dims), batch.column("reach").to_numpy()
+            boxes, rows, reaches = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
+            for p in np.unique(problem):
+                own = np.flatnonzero(problem == p)
+                for box, at in _visits(x, own, np.ones(len(own), bool), reach, held.value[p], False) if p in held.value else ():
+                    boxes.append(box.number + number[at] % box.slices)
+                    rows.append(at)
+                    reaches.append(np.where(reach[at] == 0, box.margin, reach[at]))
+            at = pa.array(np.concatenate(rows))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(boxes)), *[batch.column(c).take(at) for c in ("row", "problem", "qid", "x")],
+                 pa.array(np.concatenate(reaches))], ["box", "row", "problem", "qid", "x", "reach"])
+    return ask
+
+
+def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Distance of every row of ``a`` to every row of ``b``; features in which all agree are passed over."""
+    varied = np.flatnonzero((a != b[0]).any(axis=0) | (b != b[0]).any(axis=0))
+    total = np.zeros((len(a), len(b)))
+    for i in varied:
+        apart = a[:, i, None] - b[:, i]
+        total += apart * apart
+    return np.sqrt(total)
+
+
+def _gap(low: np.ndarray, high: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Distance between boxes from ``low`` to ``high`` and from ``start`` to ``end``."""
+    return np.sqrt((np.maximum(np.maximum(low - end, start - high), 0) ** 2).sum(axis=-1))
+
+
+def _leaves(xt: np.ndarray, xq: np.ndarray, size: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Training rows in groups of at most ``size`` that lie close together, each with the query rows among them."""
+    found, waiting = [], [(np.arange(len(xt)), np.arange(len(xq)))]
+    while waiting:
+        t, q = waiting.pop()
+        place = _cut(xt[t]) if len(t) > size else None
+        if place is None:
+            found.append((t, q))
+        else:
+            axis, cut = place
+            left, below = xt[t, axis] < cut, xq[q, axis] < cut
+            waiting += [(t[left], q[below]), (t[~left], q[~below])]
+    return found
+
+
+def nearest_rows(xt: np.ndarray, tid: np.ndarray, xq: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Query rows, training rows and distances of all k nearest pairs, in order within each query row."""
+    use = _first_copies(xt, tid, k)
+    xt, tid = xt[use], tid[use]
+    leaves = _leaves(xt, xq, max(LEAF, 2 * k))
+    low, high = (np.array([f(xt[t], axis=0) for t, _ in leaves]) for f in (np.min, np.max))
+    sizes = np.array([len(t) for t, _ in leaves])
+    bounds = np.full(len(xq), np.inf)
+    for t, queries in leaves:
+        for s in range(0, len(queries) if len(t) >= k else 0, QUERY_BLOCK):
+            q = queries[s:s + QUERY_BLOCK]
+            bounds[q] = np.partition(_distances(xq[q], xt[t]), k - 1, axis=1)[:, k - 1]
+    usual = 2 * np.median(bounds)
+    for _, queries in leaves:
+        queries = queries[np.argsort(bounds[queries])]
+        s = 0
+        while s < len(queries):
+            # Query rows with similar bounds go together; a lonely one goes alone, so that its search stays narrow.
+            near = np.searchsorted(bounds[queries], min(2 * bounds[queries[s]], usual), "right")
+            end = min(s + QUERY_BLOCK, max(near, s + 1))
+            q, bound = queries[s:end], bounds[queries[end - 1]]
+            s = end
+            if bound > usual or np.isinf(bound):
+                order = np.argsort(_gap(low, high, xq[q[0]], xq[q[0]]))
+                enough = np.searchsorted(np.cumsum(sizes[order]), k) + 1
+                d = _distances(xq[q], xt[np.concatenate([leaves[i][0] for i in order[:enough]])])
+                bound = min(bound, np.partition(d[0], k - 1)[k - 1] if d.shape[1] >= k else np.inf)
+            x = xq[q]
+            sides, reach = (x.min(axis=0), x.max(axis=0)), bound * (1 + 1e-9)
+            close = np.flatnonzero(~(_gap(low, high, *sides) > reach))
+            others = np.concatenate([leaves[i][0] for i in close])
+            others = others[~(_gap(xt[others], xt[others], *sides) > reach)]
+            d = _distances(x, xt[others])
+            last = min(k, len(others)) - 1
             # Everything up to the k-th distance, ties included; then the first k of each row.
-            # Outside a row's own cell only what lies within its reach can count.
-            limit = np.partition(d, kk - 1, axis=1)[:, kk - 1]
-            limit = np.where(home[own], limit, np.minimum(limit, reach[own]))
-            row, at = np.nonzero(d <= limit[:, None])
-            order = np.lexsort((tid[at], d[row, at], row))
+            row, at = np.nonzero(d <= np.partition(d, last, axis=1)[:, last, None])
+            order = np.lexsort((tid[others[at]], d[row, at], row))
             row, at = row[order], at[order]
-            first = np.arange(len(row)) - np.searchsorted(row, row) < kk
+            first = np.arange(len(row)) - np.searchsorted(row, row) < k
             row, at = row[first], at[first]
-            out_q.append(qid[s + row])
-            out_t.append(tid[at])
-            out_d.append(d[row, at])
-            out_c.append(cls[at])
-        return pd.DataFrame({"problem": np.full(sum(len(a) for a in out_q), problem, dtype=np.int32),
-                             "qid": np.concatenate(out_q), "tid": np.concatenate(out_t),
-                             "dist": np.concatenate(out_d), "cls": np.concatenate(out_c)})
-    return kernel
-
-
-def _np_type(field: T.StructField):
-    return {"IntegerType": "int32", "LongType": "int64", "DoubleType": "float64"}[type(field.dataType).__name__]
-
-
-def _chunks(counts: DataFrame, keys: Sequence[str], n_col: str, name: str) -> DataFrame:
-    return counts.select(*keys, F.greatest(F.lit(1), F.ceil(F.col(n_col) / CHUNK)).cast("int").alias(name))
+            yield q[row], use[others[at]], d[row, at]
 
 
 def _search(train: DataFrame, query: DataFrame, keys: Sequence[str], k: int, dims: int) -> DataFrame:
-    """Top-k per query row within groups sharing ``keys``, chunked to bounded sizes.
-
-    ``train``: (*keys, tid, cls, x); ``query``: (*keys, qid, x, gap, reach, home); ``keys`` start with
-    problem. ``gap`` is the distance in features other than x, and ``home`` marks a query row's own cell.
-    """
-    train, query = fresh_columns(train), fresh_columns(query)
-    xs = [F.col("x")[i].alias(f"x{i}") for i in range(dims)]
-    tcount = train.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nt"))
-    qcount = query.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nq"))
-    sizes = kept(_chunks(tcount, keys, "_nt", "_st").join(_chunks(qcount, keys, "_nq", "_sq"), list(keys)), "cells")
-    t = train.join(sizes, list(keys)).select(
-        *keys, "tid", "cls", *xs, F.pmod(F.xxhash64("tid"), F.col("_st")).cast("int").alias("_ct"),
-        F.explode(F.sequence(F.lit(0), F.col("_sq") - 1)).alias("_cq"))
-    q = query.join(sizes, list(keys)).select(
-        *keys, "qid", *xs, "gap", "reach", "home", F.pmod(F.xxhash64("qid"), F.col("_sq")).cast("int").alias("_cq"),
-        F.explode(F.sequence(F.lit(0), F.col("_st") - 1)).alias("_ct"))
-    group = list(keys) + ["_ct", "_cq"]  # of equal types on both sides, or equal keys hash to different tasks
-    return t.groupBy(*group).cogroup(q.groupBy(*group)).applyInPandas(_topk_kernel(k, dims), NEIGHBOURS)
+    """The k nearest training rows that share ``keys`` with a query row, as one list for each query row."""
+    def kernel(t: pa.Table, q: pa.Table) -> pa.Table:
+        tid, cls = t.column("tid").to_numpy(), t.column("cls").to_numpy()
+        pairs = [(np.zeros(0, np.int64),) * 2 + (np.zeros(0),)]
+        if len(t) and len(q):
+            pairs += nearest_rows(_matrix(t.column("x"), dims), tid, _matrix(q.column("x"), dims), k)
+        row, at, dist = map(np.concatenate, zip(*pairs))
+        order = np.argsort(row, kind="stable")
+        row, at, dist = row[order], at[order], dist[order]
+        near = pa.StructArray.from_arrays([pa.array(dist), pa.array(tid[at], pa.int64()), pa.array(cls[at], pa.int32())], ["dist", "tid", "cls"])
+        starts = np.searchsorted(row, np.arange(len(q) + 1)).astype(np.int32)
+        return q.select(["row", "problem", "qid", "x", "reach"]).append_column("near", pa.ListArray.from_arrays(starts, near))
+
+    return train.groupBy(*keys).cogroup(query.groupBy(*keys)).applyInArrow(kernel, _FOUND)
 
 
 def fresh_columns(df: DataFrame) -> DataFrame:
@@ -121,88 +273,59 @@ def fresh_columns(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c).alias(c) for c in df.columns])
 
 
-def _groups(train: DataFrame, query: DataFrame, k: int, grid_dims: int) -> tuple[DataFrame, DataFrame]:
-    """The groups of training rows, and how far each is from each group of query rows.
+def _boxes(train: DataFrame, k: int, dims: int) -> dict[int, Box]:
+    """Space cut into boxes for every problem with training rows."""
+    counts = {r[0]: r[1] for r in train.groupBy("problem").count().collect()}
+    size = min(BOX, max(sum(counts.values()) // BOXES, SMALL_BOX))
+    share = min(SAMPLE / size, 1.0)
+    drawn = F.pmod(F.xxhash64("problem", "tid"), F.lit(1_000_000)) < int(share * 1_000_000)
+    sample = train.where(drawn).select("problem", "x").toArrow()
+    problem, x, numbers, found = sample.column("problem").to_numpy(), _matrix(sample.column("x"), dims), [0], {}
+    for p, n in sorted(counts.items()):
+        own = x[problem == p] if n > size else x[:0]
+        sides = np.full(dims, np.inf)
+        found[p] = _divide(own, 1 / share, size, k, -sides, sides, numbers, own)
+    return found
 
-    ``groups``: (problem, rest, group, _n, _w), with the width ``_w`` of a cell. ``gaps``: (problem, rest,
-    group, _w, gap, total, start), where k rows are no further than ``start`` in the features ``rest``,
-    plus a quarter of a cell.
-    """
-    size = F.pow(F.lit(64.0 * CELL_TARGET) / F.col("_n"), F.lit(1.0 / grid_dims))
-    groups = kept(train.groupBy("problem", "rest").agg(F.count(F.lit(1)).alias("_n")).select(
-        "*", size.alias("_w"), F.monotonically_increasing_id().alias("group")), "groups")
-    apart = F.zip_with("rest", "other", lambda a, b: (a - b) * (a - b))
-    gap = F.sqrt(F.aggregate(apart, F.lit(0.0), lambda total, d: total + d))
-    gaps = query.select("problem", "rest").distinct().join(
-        fresh_columns(groups).withColumnRenamed("rest", "other"), "problem").withColumn("gap", gap)
-    nearer = Window.partitionBy("problem", "rest").orderBy("gap", F.desc("_n"), "group").rowsBetween(Window.unboundedPreceding, -1)
-    every = Window.partitionBy("problem", "rest")
-    needed = F.coalesce(F.sum("_n").over(nearer), F.lit(0)) < k
-    gaps = gaps.withColumn("_needed", needed)
-    # the cells of the largest group needed, as those of small groups span most of the table
-    furthest, cell = (f(F.when(F.col("_needed"), F.col(c))).over(every) for f, c in ((F.max, "gap"), (F.min, "_w")))
-    gaps = gaps.withColumns({"total": F.sum("_n").over(every), "start": F.sqrt(furthest * furthest + cell * cell / 16)})
-    return groups, kept(gaps.select("problem", "rest", "group", "_w", "gap", "total", "start"), "gaps")
-
-
-def nearest_lists(train: DataFrame, query: DataFrame, k: int, grid_dims: int = 3, exact: bool = True) -> DataFrame:
+
+def nearest_lists(train: DataFrame, query: DataFrame, k: int, exact: bool = True, answer: Column | None = None) -> DataFrame:
     """The k nearest training rows of every query row, per problem, as one list for each.
 
-    ``train``: (problem, tid, cls, x array<double>); ``query``: (problem, qid, x). Features beyond
-    the first ``grid_dims`` should take few combinations of values. Returns (problem, qid, near), where
-    ``near`` holds (dist, tid, cls), nearest first. With ``exact=False`` the first search that finds k
-    candidates decides. A problem with fewer than k training rows gives them all; one without any gives no rows.
+    ``train``: (problem, tid, cls, x array<double>); ``query``: (problem, qid, x). Returns (problem, qid,
+    near), where ``near`` holds (dist, tid, cls), nearest first. An ``answer`` computed from ``near`` is
+    returned in its place, under its own name, and the lists are not stored. With ``exact=False`` the first
+    search that finds k candidates decides. A problem with fewer than k training rows gives them all; one
+    without any gives no rows.
     """
-    spark = train.sparkSession
-    one = train.select("x").first()
-    if one is None:
-        return spark.createDataFrame([], f"problem int, qid long, near {_NEAR}")
-    grid_dims = min(grid_dims, len(one["x"]))
-    parts = [F.slice("x", 1, grid_dims).alias("x"),
-             F.slice("x", grid_dims + 1, max(len(one["x"]) - grid_dims, 0)).alias("rest")]
-    # Both sides often come from one frame; fresh aliases keep their columns apart.
-    train = fresh_columns(train).select("problem", "tid", "cls", *parts)
-    query = fresh_columns(query).select("problem", "qid", *parts)
-    groups, gaps = _groups(train, query, k, grid_dims)
-    train = kept(train.join(groups.select("problem", "rest", "group", "_w"), ["problem", "rest"]).drop("rest"), "grouped")
-    cells = [f"_c{i}" for i in range(grid_dims)]
-    # Cells of level n are 2^n times as wide as those of level 0.
-    width = F.col("_w") * F.pow(F.lit(2.0), F.col("level"))
-    places = [F.col("x")[i] / width for i in range(grid_dims)]
-    left = F.sqrt(F.col("reach") * F.col("reach") - F.col("gap") * F.col("gap"))
-    starts = gaps.groupBy("problem", "rest").agg(F.first("start").alias("reach"), F.first("total").alias("total"))
-    waiting = query.join(starts, ["problem", "rest"])
-    settled = []
-    while True:
-        q = waiting.join(gaps.select("problem", "rest", "group", "_w", "gap"), ["problem", "rest"]).where("gap < reach")
-        q = q.withColumn("level", F.greatest(F.lit(0), F.ceil(F.log2(left / F.col("_w")))).cast("long"))
-        levels = kept(q.select("problem", "group", "level").distinct(), "levels")
-        t = train.join(levels, ["problem", "group"]).withColumns(
-            {c: F.floor(at).cast("long") for c, at in zip(cells, places)}).drop("_w")
-        q = q.withColumn("home", F.lit(True))
-        for c, at in zip(cells, places):
-            inside, far = at - F.floor(at), left / width + 1e-9
-            touched = F.array_compact(F.array(F.when(inside <= far, -1), F.lit(0), F.when(1 - inside <= far, 1)))
-            q = q.withColumn("_o", F.explode(touched)).withColumns(
-                {c: F.floor(at).cast("long") + F.col("_o"), "home": F.col("home") & (F.col("_o") == 0)})
-        q = q.select("problem", "group", "level", *cells, "qid", "x", "gap", "reach", "home")
-        found = _search(t, q, ["problem", "group", "level", *cells], k, grid_dims).groupBy("problem", "qid").agg(
-            F.slice(F.array_sort(F.collect_list(F.struct("dist", "tid", "cls"))), 1, k).alias("near"))
-
-        number = F.coalesce(F.size("near"), F.lit(0))
-        furthest = F.element_at("near", -1)["dist"]
-        final = (number == F.col("total")) | ((number >= k) & ((furthest < F.col("reach")) if exact else F.lit(True)))
-        state = kept(waiting.join(found, ["problem", "qid"], "left").withColumn("final", final), "neighbours")
-        settled.append(state.where("final").select("problem", "qid", "near"))
-        further = F.when(F.size("near") >= k, furthest * (1 + 1e-9)).otherwise(F.col("reach") * 4)
-        waiting = state.where("not final").select("problem", "rest", "qid", "x", further.alias("reach"), "total")
-        if waiting.isEmpty():
-            return reduce(DataFrame.unionByName, settled)
-
-
-def nearest(train: DataFrame, query: DataFrame, k: int, grid_dims: int = 3, exact: bool = True) -> DataFrame:
+    answer = F.col("near") if answer is None else answer
+    one = train.select(F.size("x")).first()
+    dims = one[0] if one else 1
+    held = train.sparkSession.sparkContext.broadcast(_boxes(train, k, dims))
+    train = train.select("problem", "tid", "cls", "x")
+    query = query.select(F.monotonically_increasing_id().alias("row"), "problem", "qid", "x", F.lit(0.0).alias("reach"))
+    found = _search(train.mapInArrow(_sent(held, k, dims, True), _TRAIN), query.mapInArrow(_asked(held, dims), _QUERY), ["box"], k, dims)
+    furthest = F.when(F.size("near") >= k, F.element_at("near", -1)["dist"]).otherwise(F.lit(float("inf")))
+    final = (F.col("reach") == float("inf")) | (furthest < (F.col("reach") if exact else F.lit(float("inf"))))
+    state = found.select("problem", "qid", F.when(final, F.struct(answer)).alias("answer"),
+                         F.when(~final, F.struct("row", "x", (furthest * (1 + 1e-9) + 1e-300).alias("reach"))).alias("open"))
+    state = kept(state, "neighbours")
+    settled = state.where("open is null").select("problem", "qid", "answer.*")
+    waiting = state.where("open is not null").select("open.row", "problem", "qid", "open.x", "open.reach")
+    if waiting.isEmpty():
+        return settled
+    asked = kept(waiting.mapInArrow(_asked(held, dims), _QUERY), "asked")
+    visited = {r[0] for r in asked.select("box").distinct().collect()}
+    again = _search(train.mapInArrow(_sent(held, k, dims, False, visited), _TRAIN), asked, ["box"], k, dims)
+    within = F.filter("near", lambda one: one["dist"] <= F.col("reach"))
+    merged = again.select("row", "problem", "qid", within.alias("near")).groupBy("row", "problem", "qid").agg(
+        F.slice(F.array_sort(F.flatten(F.collect_list("near"))), 1, k).alias("near"))
+    return settled.unionByName(kept(merged.select("problem", "qid", F.struct(answer).alias("answer")), "neighbours").select(
+        "problem", "qid", "answer.*"))
+
+
+def nearest(train: DataFrame, query: DataFrame, k: int, exact: bool = True) -> DataFrame:
     """As :func:`nearest_lists`, with a row for each neighbour: (problem, qid, tid, dist, cls, rank 1..k)."""
-    lists = nearest_lists(train, query, k, grid_dims, exact)
+    lists = nearest_lists(train, query, k, exact)
     return lists.select("problem", "qid", F.posexplode("near").alias("at", "one")).select(
         "problem", "qid", "one.tid", "one.dist", "one.cls", (F.col("at") + 1).alias("rank"))
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phiscope.operators import features, knn
@@ -33,7 +33,7 @@ COLUMNS = ["id", "class", "face_ratio", "mouth_nose_ratio", "eye_ratio", "race",
 
 def split_rows(spark: SparkSession, base_dir: str, seed: int = SEED) -> DataFrame:
     rows = tercile_rows(measurements(spark, base_dir)).select(*COLUMNS)
-    return split_ops.stratified_split(rows, "class", TEST_FRACTION, seed).checkpoint(eager=True)
+    return kept(split_ops.stratified_split(rows, "class", TEST_FRACTION, seed), "split")
 
 
 def preprocessed(rows: DataFrame, strategy: str) -> DataFrame:
@@ -48,20 +48,20 @@ def preprocess_query(spark: SparkSession, base_dir: str, strategy: str = "mean")
     return preprocessed(split_rows(spark, base_dir), strategy).select("id", "split", "features")
 
 
-def _neighbours(feats: DataFrame, k: int, exact: bool = True) -> DataFrame:
+def _neighbours(feats: DataFrame, k: int, answer: Column, exact: bool = True) -> DataFrame:
     train = feats.where(F.col("split") == "train").select(
         F.lit(0).alias("problem"), F.col("id").alias("tid"), F.col("class").alias("cls"), F.col("features").alias("x"))
     query = feats.where(F.col("split") == "test").select(
         F.lit(0).alias("problem"), F.col("id").alias("qid"), F.col("features").alias("x"))
-    return knn.nearest_lists(train, query, k, exact=exact)
+    return knn.nearest_lists(train, query, k, exact, answer)
 
 
 def classify(spark: SparkSession, base_dir: str, k: int = 5, strategy: str = "mean",
              exact: bool = True) -> DataFrame:
     """Predicted tercile of every test row from its k nearest training rows."""
     rows = split_rows(spark, base_dir)
-    feats = preprocessed(rows, strategy).checkpoint(eager=True)
-    pred = _neighbours(feats, k, exact).withColumn("predicted", knn.winner("near", k, CLASSES))
+    feats = kept(preprocessed(rows, strategy), "features")
+    pred = _neighbours(feats, k, knn.winner("near", k, CLASSES).alias("predicted"), exact)
     test = feats.where(F.col("split") == "test").select("id", F.col("class").alias("actual"))
     return test.join(pred.select(F.col("qid").alias("id"), "predicted"), "id", "left")
 
@@ -75,7 +75,7 @@ def grid_scores(rows: DataFrame, seed: int = SEED) -> list[tuple]:
     """[(k, strategy, mean_score, std_score)] over the stratified folds of the training rows."""
     spark = rows.sparkSession
     train = split_ops.cv_folds(rows.where(F.col("split") == "train"), FOLDS, seed, by=["class"])
-    train = train.checkpoint(eager=True)
+    train = kept(train, "folds")
     others = F.filter(F.sequence(F.lit(0), F.lit(FOLDS - 1)), lambda f: f != F.col("fold"))
     sets = train.withColumn("_set", F.explode(others))
     feats = []
@@ -96,7 +96,7 @@ def grid_scores(rows: DataFrame, seed: int = SEED) -> list[tuple]:
     q = allf.where(F.col("_role") == "test").select("problem", F.col("id").alias("qid"), F.col("features").alias("x"))
     truth = allf.where(F.col("_role") == "test").select("problem", F.col("id").alias("qid"), F.col("class").alias("truth"))
     winners = F.array(*[F.struct(F.lit(k).alias("k"), knn.winner("near", k, CLASSES).alias("predicted")) for k in K_GRID])
-    preds = knn.nearest_lists(t, q, max(K_GRID)).select("problem", "qid", winners.alias("winners"))
+    preds = knn.nearest_lists(t, q, max(K_GRID), answer=winners.alias("winners"))
     counts = preds.join(knn.fresh_columns(truth), ["problem", "qid"]).select(
         "problem", "truth", F.inline("winners")).groupBy("problem", "k", "truth", "predicted").count().collect()
     table: dict = {}
@@ -134,12 +134,14 @@ def report(spark: SparkSession, base_dir: str, k_requested: int | None = None) -
     grid = ranked_grid(grid_scores(rows))
     best_k, best_strategy = next((g[0], g[1]) for g in grid if g[5])
     k_req = best_k if k_requested is None else k_requested
-    feats = preprocessed(rows, best_strategy).checkpoint(eager=True)
-    neigh = _neighbours(feats, max(best_k, k_req))
+    feats = kept(preprocessed(rows, best_strategy), "features")
+    sources = {"best": best_k, "requested": k_req}
+    winners = F.struct(*[knn.winner("near", k, CLASSES).alias(source) for source, k in sources.items()]).alias("winners")
+    neigh = _neighbours(feats, max(sources.values()), winners)
     truth = feats.where(F.col("split") == "test").select(F.col("id").alias("qid"), F.col("class").alias("truth"))
     out = []
-    for source, k in (("best", best_k), ("requested", k_req)):
-        pred = neigh.select("qid", knn.winner("near", k, CLASSES).alias("predicted")).join(knn.fresh_columns(truth), "qid")
+    for source, k in sources.items():
+        pred = neigh.select("qid", F.col(f"winners.{source}").alias("predicted")).join(knn.fresh_columns(truth), "qid")
         counts = {(r[0], r[1]): r[2] for r in pred.groupBy("truth", "predicted").count().collect()}
         n = sum(counts.values())
         acc = sum(v for (t, p), v in counts.items() if t == p) / n if n else None

@@ -133,3 +133,25 @@ def test_queries_visit_few_cells(spark, monkeypatch):
     monkeypatch.setattr(knn, "_search", counted)
     assert knn.nearest_lists(rows, rows.select("problem", F.col("tid").alias("qid"), "x"), 5).count() == 20_000
     assert sum(sent) < 5 * 20_000
+
+
+def test_searches_return_one_row_for_each_query_row(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    x = rng.random((8000, 3))
+    x[2000:5000] = x[0]  # a crowd in one place, more than a box holds
+    rows = spark.createDataFrame([(0, i, i % 3, v.tolist()) for i, v in enumerate(x)],
+                                 "problem int, tid long, cls int, x array<double>")
+    returned = []
+    search = knn._search
+
+    def counted(*given):
+        found = search(*given)
+        returned.append(found.count())
+        return found
+
+    monkeypatch.setattr(knn, "_search", counted)
+    lists = knn.nearest_lists(rows, rows.select("problem", F.col("tid").alias("qid"), "x"), 7).collect()
+    assert len(lists) == len(x) and sum(returned) < 2 * len(x)
+    near = {r["qid"]: [one["tid"] for one in r["near"]] for r in lists}
+    for i in (0, 1, 1999, 2000, 4999, 5000, 7999):
+        assert near[i] == np.argsort(np.linalg.norm(x - x[i], axis=1), kind="stable")[:7].tolist()
