@@ -294,8 +294,8 @@ def nearest_lists(train: DataFrame, query: DataFrame, k: int, exact: bool = True
     ``train``: (problem, tid, cls, x array<double>); ``query``: (problem, qid, x). Returns (problem, qid,
     near), where ``near`` holds (dist, tid, cls), nearest first. An ``answer`` computed from ``near`` is
     returned in its place, under its own name, and the lists are not stored. With ``exact=False`` the first
-    search that finds k candidates decides. A problem with fewer than k training rows gives them all; one
-    without any gives no rows.
+    search also decides where the k-th distance is up to twice the margin. A problem with fewer than k
+    training rows gives them all; one without any gives no rows.
     """
     answer = F.col("near") if answer is None else answer
     one = train.select(F.size("x")).first()
@@ -305,7 +305,7 @@ def nearest_lists(train: DataFrame, query: DataFrame, k: int, exact: bool = True
     query = query.select(F.monotonically_increasing_id().alias("row"), "problem", "qid", "x", F.lit(0.0).alias("reach"))
     found = _search(train.mapInArrow(_sent(held, k, dims, True), _TRAIN), query.mapInArrow(_asked(held, dims), _QUERY), ["box"], k, dims)
     furthest = F.when(F.size("near") >= k, F.element_at("near", -1)["dist"]).otherwise(F.lit(float("inf")))
-    final = (F.col("reach") == float("inf")) | (furthest < (F.col("reach") if exact else F.lit(float("inf"))))
+    final = (F.col("reach") == float("inf")) | (furthest < F.col("reach") * (1 if exact else 2))
     state = found.select("problem", "qid", F.when(final, F.struct(answer)).alias("answer"),
                          F.when(~final, F.struct("row", "x", (furthest * (1 + 1e-9) + 1e-300).alias("reach"))).alias("open"))
     state = kept(state, "neighbours")
