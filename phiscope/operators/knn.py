@@ -40,7 +40,7 @@ QUERY_BLOCK = 256
 
 _NEAR = "array<struct<dist:double,tid:bigint,cls:int>>"
 _TRAIN = "box long, tid long, cls int, x array<double>"
-_QUERY = "box long, row long, problem int, qid long, x array<double>, reach double"
+_QUERY = "box long, row long, problem int, qid long, x array<double>, reach double, most double"
 _FOUND = f"row long, problem int, qid long, x array<double>, reach double, near {_NEAR}"
 
 
@@ -174,7 +174,8 @@ def _asked(held, dims: int):
             at = pa.array(np.concatenate(rows))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(boxes)), *[batch.column(c).take(at) for c in ("row", "problem", "qid", "x")],
-                 pa.array(np.concatenate(reaches))], ["box", "row", "problem", "qid", "x", "reach"])
+                 pa.array(np.concatenate(reaches)), pa.array(np.where(reach == 0, np.inf, reach)).take(at)],
+                ["box", "row", "problem", "qid", "x", "reach", "most"])
     return ask
 
 
@@ -208,15 +209,20 @@ def _leaves(xt: np.ndarray, xq: np.ndarray, size: int) -> list[tuple[np.ndarray,
     return found
 
 
-def nearest_rows(xt: np.ndarray, tid: np.ndarray, xq: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Query rows, training rows and distances of all k nearest pairs, in order within each query row."""
+def nearest_rows(xt: np.ndarray, tid: np.ndarray, xq: np.ndarray, k: int,
+                 most: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Query rows, training rows and distances of all k nearest pairs, in order within each query row.
+
+    Pairs further apart than the query row's ``most`` may be left out.
+    """
     use = _first_copies(xt, tid, k)
     xt, tid = xt[use], tid[use]
     leaves = _leaves(xt, xq, max(LEAF, 2 * k))
     low, high = (np.array([f(xt[t], axis=0) for t, _ in leaves]) for f in (np.min, np.max))
     sizes = np.array([len(t) for t, _ in leaves])
-    bounds = np.full(len(xq), np.inf)
+    bounds, free = most.copy(), np.isinf(most)
     for t, queries in leaves:
+        queries = queries[free[queries]]
         for s in range(0, len(queries) if len(t) >= k else 0, QUERY_BLOCK):
             q = queries[s:s + QUERY_BLOCK]
             bounds[q] = np.partition(_distances(xq[q], xt[t]), k - 1, axis=1)[:, k - 1]
@@ -227,10 +233,10 @@ def nearest_rows(xt: np.ndarray, tid: np.ndarray, xq: np.ndarray, k: int) -> Ite
         while s < len(queries):
             # Query rows with similar bounds go together; a lonely one goes alone, so that its search stays narrow.
             near = np.searchsorted(bounds[queries], min(2 * bounds[queries[s]], usual), "right")
-            end = min(s + QUERY_BLOCK, max(near, s + 1))
+            end = min(s + QUERY_BLOCK, max(near, s + 1)) if free[queries[s:near]].all() else s + 1
             q, bound = queries[s:end], bounds[queries[end - 1]]
             s = end
-            if bound > usual or np.isinf(bound):
+            if free[q[0]] and (bound > usual or np.isinf(bound)):
                 order = np.argsort(_gap(low, high, xq[q[0]], xq[q[0]]))
                 enough = np.searchsorted(np.cumsum(sizes[order]), k) + 1
                 d = _distances(xq[q], xt[np.concatenate([leaves[i][0] for i in order[:enough]])])
@@ -238,8 +244,10 @@ def nearest_rows(xt: np.ndarray, tid: np.ndarray, xq: np.ndarray, k: int) -> Ite
             x = xq[q]
             sides, reach = (x.min(axis=0), x.max(axis=0)), bound * (1 + 1e-9)
             close = np.flatnonzero(~(_gap(low, high, *sides) > reach))
-            others = np.concatenate([leaves[i][0] for i in close])
+            others = np.concatenate([np.zeros(0, np.int64), *[leaves[i][0] for i in close]])
             others = others[~(_gap(xt[others], xt[others], *sides) > reach)]
+            if not len(others):
+                continue
             d = _distances(x, xt[others])
             last = min(k, len(others)) - 1
             # Everything up to the k-th distance, ties included; then the first k of each row.
@@ -257,7 +265,7 @@ def _search(train: DataFrame, query: DataFrame, keys: Sequence[str], k: int, dim
         tid, cls = t.column("tid").to_numpy(), t.column("cls").to_numpy()
         pairs = [(np.zeros(0, np.int64),) * 2 + (np.zeros(0),)]
         if len(t) and len(q):
-            pairs += nearest_rows(_matrix(t.column("x"), dims), tid, _matrix(q.column("x"), dims), k)
+            pairs += nearest_rows(_matrix(t.column("x"), dims), tid, _matrix(q.column("x"), dims), k, q.column("most").to_numpy())
         row, at, dist = map(np.concatenate, zip(*pairs))
         order = np.argsort(row, kind="stable")
         row, at, dist = row[order], at[order], dist[order]
