@@ -64,3 +64,17 @@ def test_toxic_words_of_unseen_texts_are_found(spark, prose, rng):
     assert out[1000] == out[1001] < toxicity.THRESHOLD <= out[1002]
     assert toxicity.fit(docs, docs.limit(0)) is None
     assert [r.score for r in toxicity.score(odd, None).collect()] == [0, 0, 0, 0]
+
+
+def test_every_labelled_text_counts(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TASK_TEXTS", 50)
+    seen = []
+    monkeypatch.setattr(toxicity, "_count", lambda *a, real=toxicity._count: seen.append(real(*a)) or seen[0])
+    docs = spark.range(0, 900, 1, 6).selectExpr(
+        "id doc_id", "concat('common w', id, repeat(' filler', 9000)) text", "int(id % 9 = 0) toxic", "if(id % 2 = 0, 'aa', 'bb') lang")
+    model = toxicity.fit(docs, docs)
+    counts = seen[0]
+    common, filler = (toxicity.encode(next(toxicity.text_blocks(toxicity.pa.array([w]))))[0][0, 0] for w in ("common", "filler"))
+    assert counts[common].tolist() == [900, 100, 450, 450]
+    assert counts[filler].tolist() == [900, 100, 450 * 9000, 450 * 9000]
+    assert len(model.thresholds) == 2
