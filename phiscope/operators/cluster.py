@@ -6,7 +6,9 @@ sums of each cluster's members. Centres are a few numbers per problem and travel
 with the task. k-means++ seeding picks each next centre with probability ∝ D² by
 an exponential race on a hashed uniform, so it is exact, seeded and needs one pass
 per centre. Restarts over a large table run on small cells, each weighing as much as
-its points; the best run of every k then goes on over the points themselves.
+its points; the best run of every k then goes on over the points themselves. There,
+points far from a border between clusters are summed once, for as long as no centre
+has moved far enough to win them, and only the others are assigned in every pass.
 
 Silhouettes need every pairwise distance. Points are cut into blocks; each
 (query block, target block) pair meets in one cogrouped NumPy call that sums
@@ -29,6 +31,12 @@ from pyspark.sql import types as T
 #: Largest move of a centre at which a run has converged, and at which restarts are compared.
 TOLERANCE = 1e-9
 ROUGH_TOLERANCE = 1e-3
+#: Largest move at which the best runs leave the cells for the points.
+CELL_TOLERANCE = 1e-5
+#: How far centres may move before all points are assigned anew; less for more than FEW_POINTS * 20.
+REACH = 0.01
+#: Points near borders up to which the driver goes over them itself.
+FEW_NEAR_BORDERS = 1_000_000
 RESTARTS = 10
 #: Points up to which restarts use them one by one, and the least number of cells that stand for more.
 FEW_POINTS = 50_000
@@ -44,15 +52,15 @@ QUERY_BLOCK = 2048
 QUERY_STEP = 256
 
 
-def standardize(df: DataFrame, columns: Sequence[str], key: str = "id") -> tuple[DataFrame, dict]:
-    """(key, z array) with population σ scaling (σ = 0 → 1), and the fitted statistics."""
+def standardize(df: DataFrame, columns: Sequence[str], key: str = "id", keep: Sequence[Column] = ()) -> tuple[DataFrame, dict]:
+    """(key, z array) with population σ scaling (σ = 0 → 1) and the columns ``keep``, and the fitted statistics."""
     aggs = []
     for c in columns:
         aggs += [F.avg(c).alias(f"{c}__m"), F.stddev_pop(c).alias(f"{c}__s")]
     row = df.agg(*aggs).first()
     stats = {c: (row[f"{c}__m"], row[f"{c}__s"] or 1.0) for c in columns}
     z = F.array(*[(F.col(c) - F.lit(stats[c][0])) / F.lit(stats[c][1]) for c in columns])
-    return df.select(key, z.alias("z")), stats
+    return df.select(key, z.alias("z"), *keep), stats
 
 
 def _nearest(d: list[Column]) -> tuple[Column, Column]:
@@ -193,6 +201,103 @@ def lloyd(points: DataFrame, centres: dict, tol: float = TOLERANCE, trace: list
     return result
 
 
+def _part(batches: Iterator[pa.RecordBatch], state: dict, reach: float) -> Iterator[pa.RecordBatch]:
+    """Points that another centre may win within ``reach`` (cluster -1), and sums of the others relative to their centres."""
+    total = {p: np.zeros((len(cs), 2 + cs.shape[1])) for p, cs in state.items()}
+    for _, z, weight in _blocks(batches):
+        for p, cs in state.items():
+            apart = np.sqrt(_squares(z, cs))
+            own, row = apart.argmin(axis=1), np.arange(len(z))
+            nearest = apart[row, own]
+            apart[row, own] = np.inf
+            sure = apart.min(axis=1) - nearest > 2.001 * reach
+            mine, away = own[sure], (z - cs[own])[sure]
+            for i, part in enumerate((1, nearest[sure] ** 2, *away.T)):
+                total[p][:, i] += np.bincount(mine, weight[sure] * part, len(cs))
+            yield _parted([p] * int((~sure).sum()), -1, weight[~sure], z[~sure])
+    for p, sums in total.items():
+        for j, row in enumerate(sums):
+            yield _parted([p], j, row[:1], row[None, 1:])
+
+
+def _parted(pids: list[int], cluster: int, weight: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    offsets = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(pids, pa.int32()), pa.array([cluster] * len(pids), pa.int32()), pa.array(weight, pa.float64()),
+         pa.ListArray.from_arrays(offsets, values.ravel())], ["pid", "cluster", "weight", "z"])
+
+
+def _border_sums(batches: Iterator[pa.RecordBatch], state: dict) -> Iterator[pa.RecordBatch]:
+    """As :func:`_member_sums`, for points that each belong to one problem."""
+    for batch in batches:
+        pids = batch.column("pid").to_numpy()
+        for p in np.unique(pids):
+            if p in state:
+                yield from _member_sums(iter([batch.filter(pa.array(pids == p))]), {int(p): state[p]})
+
+
+def settle(points: DataFrame, centres: dict, tol: float = TOLERANCE, trace: list | None = None) -> dict:
+    """The result of :func:`lloyd` with few passes over all points.
+
+    A point whose two nearest centres differ by more than twice the reach in distance stays
+    with its own while no centre has moved further than that. If the others are few,
+    only they are collected; their passes then need no jobs.
+    """
+    reach = REACH * min(1.0, FEW_POINTS * 20 / max(points.count(), 1))
+    state = {p: np.array(cs, float) for p, cs in centres.items()}
+    width = 2 + len(next(iter(state.values()))[0])
+    result: dict = {}
+    active = set(state)
+    while active:
+        start = {p: state[p] for p in active}
+        parted = weighted(points).mapInArrow(
+            lambda batches, now=start: _part(batches, now, reach), "pid int, cluster int, weight double, z array<double>").persist()
+        sure = {p: np.zeros((len(cs), width)) for p, cs in start.items()}
+        for r in parted.where("cluster >= 0").groupBy("pid", "cluster").agg(
+                F.sum("weight"), *[F.sum(F.col("z")[i]) for i in range(width - 1)]).collect():
+            sure[r[0]][r[1]] = r[2:]
+        border = parted.where("cluster < 0").select("pid", F.lit(0).alias("id"), "z", "weight")
+        few = None
+        if border.count() <= FEW_NEAR_BORDERS:
+            held = border.toArrow().combine_chunks()
+            pids = held.column("pid").to_numpy()
+            few = [b for p in active for b in held.filter(pa.array(pids == p)).combine_chunks().to_batches()]
+        moving = set(active)
+        while moving:
+            now = {p: state[p] for p in moving}
+            found = {p: np.zeros((len(state[p]), width)) for p in moving}
+            if few is not None:
+                for part in _border_sums(iter(few), now):
+                    for p, j, row in zip(*[c.to_pylist() for c in part.columns]):
+                        found[p][j] += row
+            else:
+                sums = border.mapInArrow(lambda batches, now=now: _border_sums(batches, now),
+                                         "pid int, cluster int, sums array<double>")
+                for r in sums.groupBy("pid", "cluster").agg(*[F.sum(F.col("sums")[i]) for i in range(width)]).collect():
+                    found[r[0]][r[1]] = r[2:]
+            for p in sorted(moving):
+                number, squares, away = sure[p][:, 0], sure[p][:, 1], sure[p][:, 2:]
+                moved = state[p] - start[p]
+                sizes = number + found[p][:, 0]
+                inertia = float((squares - 2 * (moved * away).sum(axis=1) + number * (moved ** 2).sum(axis=1)
+                                 + found[p][:, 1]).sum())
+                total = away + number[:, None] * start[p] + found[p][:, 2:]
+                new = np.where(sizes[:, None] > 0, total / np.maximum(sizes, 1)[:, None], state[p])
+                shift = np.abs(new - state[p]).max()
+                falling = p not in result or inertia < result[p][1] * (1 - 1e-14)
+                state[p] = new
+                result[p] = (new.tolist(), inertia, [int(n) for n in sizes])
+                if shift <= tol or not falling:
+                    active.discard(p)
+                    moving.discard(p)
+                elif np.linalg.norm(new - start[p], axis=1).max() > reach:
+                    moving.discard(p)
+        parted.unpersist()
+        if trace is not None:
+            trace.append(len(active))
+    return result
+
+
 def order_centres(centres: list) -> list:
     """Centres sorted ascending, comparing coordinates in order."""
     return sorted(centres, key=lambda c: tuple(c))
@@ -214,7 +319,7 @@ def fit(points: DataFrame, ks: Sequence[int], restarts: int = RESTARTS, seed: in
     """Best-of-``restarts`` k-means per k on (id, z) points: ``{k: (centres, inertia)}``.
 
     Restarts run over :func:`cells` until their centres hardly move; only the best one of each k
-    is carried on, over all points, until every centre is the mean of its members. No points, no fits.
+    is carried on, at last over all points, until every centre is the mean of its members. No points, no fits.
     """
     if points.isEmpty():
         return {}
@@ -224,7 +329,10 @@ def fit(points: DataFrame, ks: Sequence[int], restarts: int = RESTARTS, seed: in
             problems[len(problems)] = (k, seed * 1000 + r)
     summary = cells(points)
     rough = best_runs(lloyd(summary, kmeans_plus_plus(summary, problems), ROUGH_TOLERANCE), problems)
-    final = lloyd(points, {k: centres for k, (centres, _) in rough.items()})
+    best = {k: centres for k, (centres, _) in rough.items()}
+    if summary is not points:
+        best = {k: centres for k, (centres, _, _) in lloyd(summary, best, CELL_TOLERANCE).items()}
+    final = settle(points, best)
     return {k: (order_centres(centres), inertia) for k, (centres, inertia, _) in final.items()}
 
 

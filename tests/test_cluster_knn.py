@@ -155,3 +155,22 @@ def test_searches_return_one_row_for_each_query_row(spark, monkeypatch):
     near = {r["qid"]: [one["tid"] for one in r["near"]] for r in lists}
     for i in (0, 1, 1999, 2000, 4999, 5000, 7999):
         assert near[i] == np.argsort(np.linalg.norm(x - x[i], axis=1), kind="stable")[:7].tolist()
+
+
+@pytest.mark.parametrize("few", [0, 1_000_000])
+def test_points_far_from_borders_are_summed_once(spark, monkeypatch, few):
+    monkeypatch.setattr(cluster, "FEW_NEAR_BORDERS", few)
+    rng = np.random.default_rng(4)
+    z = rng.normal(size=(6000, 3)) * (1, 1, 0.5)
+    points = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(z)], "id long, z array<double>").persist()
+    begin = {k: z[:k].tolist() for k in (1, 3, 5)}
+    passes, full = [], []
+    want = cluster.lloyd(points, begin, trace=passes)
+    found = cluster.settle(points, {k: want[k][0] if k == 1 else (np.array(want[k][0]) + 0.004).tolist() for k in begin}, trace=full)
+    for k, (centres, inertia, sizes) in found.items():
+        near = ((z[:, None] - np.array(centres)) ** 2).sum(axis=2)
+        own = near.argmin(axis=1)
+        assert np.allclose(centres, [z[own == j].mean(axis=0) for j in range(k)], atol=1e-8)
+        assert sizes == np.bincount(own, minlength=k).tolist()
+        assert np.isclose(inertia, near.min(axis=1).sum(), rtol=1e-9) and inertia <= want[k][1] * 1.001
+    assert len(full) < 6 < len(passes)
