@@ -8,7 +8,7 @@ unscaled ratios. Clusters are numbered by ascending centre.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phiscope.functions.text import normalize_category, trim_ws
@@ -28,9 +28,9 @@ def complete(spark: SparkSession, base_dir: str) -> DataFrame:
     return measurements(spark, base_dir).where(complete_rows(CLUSTER_RATIOS))
 
 
-def scaled_points(rows: DataFrame) -> DataFrame:
+def scaled_points(rows: DataFrame, *keep: Column) -> DataFrame:
     """Standardised points, checkpointed (short lineage) and kept for the many k-means passes."""
-    points, _ = cluster.standardize(rows, CLUSTER_RATIOS)
+    points, _ = cluster.standardize(rows, CLUSTER_RATIOS, keep=keep)
     return points.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -67,9 +67,12 @@ def kmeans_elbow(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(values, "k int, inertia double")
 
 
+def unscaled() -> Column:
+    return F.array(*[F.col(c) for c in CLUSTER_RATIOS]).alias("x")
+
+
 def _raw_points(rows: DataFrame) -> DataFrame:
-    return rows.select("id", F.array(*[F.col(c) for c in CLUSTER_RATIOS]).alias("x"),
-                       F.array(*[F.col(c) for c in CLUSTER_RATIOS]).alias("z"))
+    return rows.select("id", unscaled(), unscaled().alias("z"))
 
 
 def fixed_assignment(rows: DataFrame) -> DataFrame:
@@ -98,7 +101,7 @@ def silhouette_sampled(spark: SparkSession, base_dir: str, m: int = 10000, seed:
 def cluster_count_selection(spark: SparkSession, base_dir: str) -> DataFrame:
     """Inertia for k = 1..10 and mean silhouette (unscaled ratios) for k = 2..10."""
     rows = complete(spark, base_dir)
-    points = scaled_points(rows)
+    points = scaled_points(rows, unscaled())
     values, fits = elbow_values(rows, points)
     if not fits:
         return spark.createDataFrame([], "k int, inertia double, silhouette double")
@@ -106,8 +109,7 @@ def cluster_count_selection(spark: SparkSession, base_dir: str) -> DataFrame:
     labelled = points
     for k in ks:
         labelled = cluster.assign(labelled, fits[k][0], name=f"c{k}")
-    labels = labelled.select("id", F.array(*[F.col(f"c{k}") for k in ks]).alias("labels"))
-    raw = _raw_points(rows).select("id", "x").join(labels, "id")
+    raw = labelled.select("id", "x", F.array(*[F.col(f"c{k}") for k in ks]).alias("labels"))
     sil = silhouette_sums(raw, ks).groupBy("labeling").agg((F.sum("total") / F.sum("n")).alias("s")).collect()
     by_k = {ks[r["labeling"]]: r["s"] for r in sil}
     return spark.createDataFrame([(k, inertia, by_k.get(k)) for k, inertia in values],
@@ -116,15 +118,14 @@ def cluster_count_selection(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def kmeans_centres(spark: SparkSession, base_dir: str, kmax: int = 8) -> DataFrame:
     """Size and mean ratios of every cluster for k = 2..kmax, in original units."""
-    rows = complete(spark, base_dir)
-    points = scaled_points(rows)
+    points = scaled_points(complete(spark, base_dir), *CLUSTER_RATIOS)
     fits = cluster.fit(points, list(range(2, kmax + 1)), seed=SEED)
     for k, (centres, _) in fits.items():
         points = cluster.assign(points, centres, f"in_{k}")
-    labels = points.select("id", F.explode(F.array(*[
+    labels = points.select(*CLUSTER_RATIOS, F.explode(F.array(*[
         F.struct(F.lit(k).alias("k"), F.col(f"in_{k}").alias("cluster")) for k in fits]).cast(
-            "array<struct<k:int,cluster:int>>")).alias("at")).select("id", "at.*")
-    sizes = rows.join(labels, "id").groupBy("k", "cluster").agg(
+            "array<struct<k:int,cluster:int>>")).alias("at")).select(*CLUSTER_RATIOS, "at.*")
+    sizes = labels.groupBy("k", "cluster").agg(
         F.count("*").alias("n"), *[F.avg(c).alias(c) for c in ["face_ratio", "eye_ratio", "mouth_nose_ratio"]])
     filled = sizes.groupBy("k").count().where("count = k").select("k")
     return sizes.join(filled, "k")
