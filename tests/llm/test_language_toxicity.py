@@ -78,3 +78,10 @@ def test_every_labelled_text_counts(spark, monkeypatch):
     assert counts[common].tolist() == [900, 100, 450, 450]
     assert counts[filler].tolist() == [900, 100, 450 * 9000, 450 * 9000]
     assert len(model.thresholds) == 2
+
+
+def test_only_labelled_texts_are_moved(spark):
+    docs = spark.range(2000).selectExpr("id doc_id", "concat('text ', id) text", "'aa' lang")
+    found = toxicity.coded_texts(docs, docs.where("doc_id % 20 = 0").selectExpr("doc_id", "0 toxic"))
+    assert [r.doc_id for r in found.select("doc_id").orderBy("doc_id").collect()] == list(range(0, 2000, 20))
+    assert toxicity.coded_texts(docs, docs.limit(0)).count() == 0
