@@ -67,7 +67,8 @@ def _compare(spots: DataFrame, names: DataFrame, key: str, length: int) -> tuple
     lengths = [r[0] for r in names.select(F.length("_key")).distinct().collect()]
     usable = F.filter(F.lit(lengths).cast("array<int>"), lambda n: F.col("_at") + n - 1 <= F.length("_stem"))
     pieces = spots.withColumn("_n", F.explode(usable)).withColumn("_key", F.substring("_stem", F.col("_at"), F.col("_n")))
-    found = pieces.join(names.where("not _longer"), "_key").where(
+    # Spark judges the pieces by the size of their stems, and would send them all through its driver.
+    found = pieces.join(names.where("not _longer").hint("merge"), "_key").where(
         F.substring("_stem", F.col("_at"), F.length("_needle")) == F.col("_needle"))
     left = names.where("_longer")
     onward = pieces.join(left.select("_key").distinct(), "_key", "left_semi").select(key, "_stem", "_at")

@@ -55,3 +55,12 @@ def test_random_names_and_stems(spark):
     people = [(n, word(k)) for n, k in enumerate(rng.integers(1, 14, 800))]
     photos = [(f"p{i}", word(k).lower()) for i, k in enumerate(rng.integers(0, 40, 200))]
     assert {r.path: r.name for r in matched(spark, photos, people).collect()} == brute(photos, people)
+
+
+def test_pieces_of_stems_are_never_broadcast(spark):
+    names = spark.createDataFrame([("al", 1, "Al", "", "", "")], "_needle string, roster_ord long, name string, email string, race string, gender string")
+    spots = spark.createDataFrame([("p", "al", 1)], "path string, _stem string, _at int")
+    found, _, _ = linkage._compare(spots, names, "path", 6)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    assert found.count() == 1
