@@ -22,10 +22,12 @@ from pyspark.sql import functions as F
 ORDER = 6
 #: Positions that a cube of the last level may hold.
 LARGEST = 2_000
+#: As LARGEST, times the root of the number of clusters: fewer clusters make distant cubes cheaper.
+ROOM = 250
 #: Halvings at most; outliers stretch the space, so that most rows lie in a small part of it.
 DEEPEST = 30
-#: Distances held at once.
-STEP = 4_000_000
+#: Rows and others whose distances are held at once, few enough for a processor's cache.
+STEP = (16, 4096)
 _NODES = np.cos((np.arange(ORDER) + 0.5) * np.pi / ORDER)
 _CELLS = "cell array<int>, values array<double>"
 
@@ -72,22 +74,37 @@ def _parent(cell: str) -> Column:
     return F.transform(cell, lambda c: F.shiftright(c, 1))
 
 
-def _to_neighbours(rows: DataFrame, cell: Column, dims: int, name: str) -> DataFrame:
-    """Each row once for its own and every adjacent cube."""
-    steps = (np.stack(np.meshgrid(*[[-1, 0, 1]] * dims), axis=-1).reshape(-1, dims)).tolist()
-    step = F.explode(F.array(*[F.array(*map(F.lit, s)) for s in steps]))
-    return rows.withColumn("step", step).withColumn(name, F.zip_with(cell, "step", lambda a, b: a + b)).drop("step")
+def _to_blocks(rows: DataFrame, cell: Column, dims: int) -> DataFrame:
+    """Each row once for every block ``to`` of two cubes along each edge that holds its cube or an adjacent one."""
+    steps = np.stack(np.meshgrid(*[[0, 1]] * dims), axis=-1).reshape(-1, dims).tolist()
+    beside = F.zip_with(cell, "step", lambda a, b: F.shiftright(a, 1) + b * (2 * a.bitwiseAND(F.lit(1)) - 1))
+    return rows.withColumn("step", F.explode(F.array(*[F.array(*map(F.lit, s)) for s in steps]))).withColumn(
+        "to", beside).drop("step")
 
 
-def _depth(finest: DataFrame) -> int:
-    """The first level on which no cube holds more than LARGEST of the positions counted in ``finest``."""
+def _distance_sums(x: np.ndarray, others: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Distances from each row to all others, summed with each column of weights."""
+    sums = np.zeros((len(x), weights.shape[1]))
+    for j in range(0, len(others), STEP[1]):
+        part, weight = others[j:j + STEP[1]].T.copy(), weights[j:j + STEP[1]]
+        for i in range(0, len(x), STEP[0]):
+            square = np.zeros((len(x[i:i + STEP[0]]), len(weight)))
+            for mine, theirs in zip(x[i:i + STEP[0]].T, part):
+                apart = mine[:, None] - theirs
+                square += np.multiply(apart, apart, out=apart)
+            sums[i:i + STEP[0]] += np.sqrt(square, out=square) @ weight
+    return sums
+
+
+def _depth(finest: DataFrame, largest: float) -> int:
+    """The first level on which no cube holds more than ``largest`` of the positions counted in ``finest``."""
     levels = range(0, DEEPEST + 1, 6)
     for _ in range(2):
         level = F.explode(F.array(*map(F.lit, levels)))
         counts = finest.withColumn("level", level).groupBy(
             "level", F.transform("cell", lambda c: F.call_function("shiftright", c, DEEPEST - F.col("level"))).alias("at")
         ).agg(F.sum("n").alias("n")).groupBy("level").agg(F.max("n").alias("n"))
-        fitting = min((r["level"] for r in counts.where(F.col("n") <= LARGEST).collect()), default=DEEPEST)
+        fitting = min((r["level"] for r in counts.where(F.col("n") <= largest).collect()), default=DEEPEST)
         levels = range(max(fitting - 5, 0), fitting + 1)
     return fitting
 
@@ -118,7 +135,7 @@ def silhouette_sums(points: DataFrame, ks: Sequence[int]) -> DataFrame:
         return F.zip_with("x", F.array(*map(F.lit, low.tolist())),
                           lambda a, b: F.floor((a - b) / F.lit(span) * F.lit(2 ** level)).cast("int"))
 
-    depth = _depth(places.groupBy(located(DEEPEST).alias("cell")).agg(F.count("*").alias("n")))
+    depth = _depth(places.groupBy(located(DEEPEST).alias("cell")).agg(F.count("*").alias("n")), min(LARGEST, ROOM * len(sizes) ** 0.5))
     placed = places.withColumn("cell", located(depth))
 
     def members(rows: pa.Table) -> np.ndarray:
@@ -145,32 +162,42 @@ def silhouette_sums(points: DataFrame, ks: Sequence[int]) -> DataFrame:
             to = np.array(rows.column("to")[0].as_py())
             values = _matrix(rows.column("values"), len(rows)).reshape(len(rows), -1, len(sizes))
             cells, above = _matrix(rows.column("cell"), len(rows)), rows.column("above").to_numpy()
-            coarse = values[above].sum(axis=0)
+            coarse = dict(zip(map(tuple, cells[above]), values[above]))
             cells, values = cells[~above], values[~above]
-            own = cells[(cells >> 1 == to).all(axis=1)]
-            fields = []
-            for cell in own:
-                field = _from_parent(tuple(cell & 1)) @ coarse
-                for at in np.flatnonzero(np.abs(cells - cell).max(axis=1) > 1):
-                    field += _between(tuple(cells[at] - cell)) @ values[at] * (span / 2 ** level)
-                fields.append(field)
-            return _cells(list(own), fields)
+            own = cells[(cells >> 2 == to).all(axis=1)]
+            fields = np.zeros((len(own), *values.shape[1:]))
+            if coarse:
+                for field, cell in zip(fields, own):
+                    field += _from_parent(tuple(cell & 1)) @ coarse[tuple(cell >> 1)]
+            offsets = cells - own[:, None]
+            apart = (np.abs(offsets).max(axis=2) > 1) & (np.abs((cells >> 1) - (own >> 1)[:, None]).max(axis=2) < 2)
+            at, source = np.nonzero(apart)
+            steps, which = np.unique(offsets[apart], axis=0, return_inverse=True)
+            for n, step in enumerate(steps):
+                pairs = np.flatnonzero(which.ravel() == n)
+                weights = values[source[pairs]].transpose(1, 0, 2)
+                moved = _between(tuple(step)) @ weights.reshape(len(weights), -1) * (span / 2 ** level)
+                fields[at[pairs]] += moved.reshape(weights.shape).transpose(1, 0, 2)
+            return _cells(list(own), list(fields))
         return run
 
     def judge(rows: pa.Table) -> pa.Table:
-        kind = rows.column("kind").to_numpy()
-        own, near = rows.filter(pa.array(kind == 0)), rows.filter(pa.array(kind < 2))
-        if not len(own):
-            return pa.table({n: pa.array([], t) for n, t in
-                             (("labeling", pa.int32()), ("cluster", pa.int32()), ("n", pa.int64()), ("total", pa.float64()))})
-        x, others, weights = _matrix(own.column("x"), len(own)), _matrix(near.column("x"), len(near)), members(near)
-        sums = np.zeros((len(own), len(sizes)))
-        for field in rows.filter(pa.array(kind == 2)).column("values"):
-            sums += inside(own, np.array(own.column("to")[0].as_py())) @ np.array(field.as_py()).reshape(-1, len(sizes))
-        step = max(STEP // len(others), 1)
-        for i in range(0, len(own), step):
-            square = sum((x[i:i + step, None, d] - others[:, d]) ** 2 for d in range(dims))
-            sums[i:i + step] += np.sqrt(square) @ weights
+        to, cells = np.array(rows.column("to")[0].as_py()), _matrix(rows.column("cell"), len(rows))
+        field = rows.column("field").to_numpy()
+        found = []
+        for cell in np.unique(cells[~field & (cells >> 1 == to).all(axis=1)], axis=0):
+            away = np.abs(cells - cell).max(axis=1)
+            own, near, fields = (rows.filter(pa.array(kind)) for kind in (~field & (away == 0), ~field & (away < 2), field & (away == 0)))
+            found += judge_cell(cell, own, near, fields.column("values"))
+        names = ["labeling", "cluster", "n", "total"]
+        return pa.table(dict(zip(names, map(list, zip(*found)))) or {n: [] for n in names}).cast(
+            pa.schema([("labeling", pa.int32()), ("cluster", pa.int32()), ("n", pa.int64()), ("total", pa.float64())]))
+
+    def judge_cell(cell: np.ndarray, own: pa.Table, near: pa.Table, fields: pa.ChunkedArray) -> list[tuple]:
+        x = _matrix(own.column("x"), len(own))
+        sums = _distance_sums(x, _matrix(near.column("x"), len(near)), members(near))
+        for field in fields:
+            sums += inside(own, cell) @ np.array(field.as_py()).reshape(-1, len(sizes))
         labels, copies = _matrix(own.column("labels"), len(own)), own.column("copies").to_numpy()
         found = []
         for k, (start, end) in enumerate(zip(starts, starts[1:])):
@@ -183,8 +210,7 @@ def silhouette_sums(points: DataFrame, ks: Sequence[int]) -> DataFrame:
             usable = (size[at] > 1) & np.isfinite(other) & (top > 0)
             value = np.where(usable, np.where(usable, other - within, 0) / np.where(usable, top, 1), 0) * copies
             found += [(k, int(c), int(copies[at == c].sum()), float(value[at == c].sum())) for c in np.unique(at)]
-        return pa.table(dict(zip(["labeling", "cluster", "n", "total"], map(list, zip(*found))))).cast(
-            pa.schema([("labeling", pa.int32()), ("cluster", pa.int32()), ("n", pa.int64()), ("total", pa.float64())]))
+        return found
 
     empty = F.lit(None).cast("array<double>")
     fields = None
@@ -194,14 +220,13 @@ def silhouette_sums(points: DataFrame, ks: Sequence[int]) -> DataFrame:
             finer = weights[level + 1]
             weights[level] = finer.groupBy(_parent("cell").alias("to")).applyInArrow(gather, _CELLS).checkpoint(eager=True)
         for level in range(2, depth + 1):
-            sources = _to_neighbours(weights[level], _parent("cell"), dims, "to").withColumn("above", F.lit(False))
-            sources = sources.join(weights[level].select(_parent("cell").alias("to")).distinct(), "to", "left_semi")
+            sources = _to_blocks(weights[level], _parent("cell"), dims).withColumn("above", F.lit(False))
             if fields is not None:
-                sources = sources.unionByName(fields.select(F.col("cell").alias("to"), "cell", "values", F.lit(True).alias("above")))
+                sources = sources.unionByName(fields.withColumn("to", _parent("cell")).withColumn("above", F.lit(True)))
             fields = sources.groupBy("to").applyInArrow(receive(level), _CELLS).checkpoint(eager=True)
-    rows = _to_neighbours(placed, F.col("cell"), dims, "to").select(
-        "to", F.when(F.col("to") == F.col("cell"), 0).otherwise(1).alias("kind"), "x", "labels", "copies", empty.alias("values"))
+    rows = _to_blocks(placed, F.col("cell"), dims).select(
+        "to", "cell", F.lit(False).alias("field"), "x", "labels", "copies", empty.alias("values"))
     if fields is not None:
-        rows = rows.unionByName(fields.select(F.col("cell").alias("to"), F.lit(2).alias("kind"), "values"), allowMissingColumns=True)
+        rows = rows.unionByName(fields.select(_parent("cell").alias("to"), "cell", F.lit(True).alias("field"), "values"), allowMissingColumns=True)
     return rows.groupBy("to").applyInArrow(judge, out).groupBy("labeling", "cluster").agg(
         F.sum("n").alias("n"), F.sum("total").alias("total"))

@@ -45,3 +45,15 @@ def test_no_points_and_one_place(spark):
     points = spark.createDataFrame(rows, "x array<double>, labels array<int>")
     assert {tuple(r) for r in silhouette.silhouette_sums(points, [2]).collect()} == {(0, 0, 3, 0.0), (0, 1, 2, 0.0)}
     assert silhouette.silhouette_sums(points.limit(0), [2]).count() == 0
+
+
+def test_adjacent_cubes_meet_in_few_blocks(spark):
+    cells = [[x, y, z] for x in range(4) for y in range(4) for z in range(4)]
+    rows = spark.createDataFrame([(c,) for c in cells], "cell array<int>")
+    blocks = {}
+    for r in silhouette._to_blocks(rows, rows["cell"], 3).collect():
+        blocks.setdefault(tuple(r.to), []).append(r.cell)
+    assert sum(map(len, blocks.values())) == 8 * len(cells)
+    for cell in cells:
+        adjacent = [c for c in cells if np.abs(np.subtract(c, cell)).max() < 2]
+        assert all(c in blocks[tuple(i // 2 for i in cell)] for c in adjacent)
